@@ -62,8 +62,9 @@ def branch_first_match(txns: DataFrame, rules: Sequence[Rule] | None = None) ->
     return txns.withColumn("route", route).withColumn("error", error)
 
 
-def output_value(route: Column = F.col("route")) -> Column:
+def output_value(route: Column | None = None) -> Column:
     """The frame written for a routed row: a charge or a failure frame, null otherwise."""
+    route = F.col("route") if route is None else route
     return (
         F.when(route == CHARGE, encode_frame(CHARGE_SCHEMA_ID, F.col("txn_id")))
         .when(route == FAILED, encode_frame(FAILURE_SCHEMA_ID, F.col("txn_id"), F.col("error")))
