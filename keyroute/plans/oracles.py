@@ -1,6 +1,15 @@
 """Reference SQL, in the DuckDB dialect, for queries whose result plain SQL can state.
 
-Each statement reads the landed tables as views named after them.
+Each statement lives beside the plans in ``sql/<query>.sql`` and reads the
+landed tables as views named after them. Queries that decode frames or
+repair UTF-8 have no statement here; their checks are the brute-force
+statements in the tests.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+ORACLE_SQL: dict[str, str] = {path.stem: path.read_text() for path in sorted(_SQL_DIR.glob("*.sql"))}
