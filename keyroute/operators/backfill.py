@@ -37,3 +37,18 @@ def backfill_rejects(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("txn_id").isNull()).select(
         "batch_id", "row_no", "key", F.lit(MISSING_TXN_ID).alias("reason")
     )
+
+
+def write_batches(published: DataFrame, folder: str) -> None:
+    """Write published records into a topic folder, one subfolder per backfill batch.
+
+    Only the batches present in ``published`` are replaced, so publishing a
+    batch again (a retried job, a batch loaded twice) replaces its records
+    instead of appending them a second time.
+    """
+    (
+        published.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(folder)
+    )

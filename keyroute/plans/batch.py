@@ -105,14 +105,15 @@ def route_to_broker_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish backfill requests onto an input topic folder; returns what the folder holds.
 
-    Requests without a transaction id are written to a rejects folder beside it.
+    Requests without a transaction id go to a rejects folder beside it.
     """
     run = new_run_dir(spark, "publish_backfill")
     requests = backfill.distinct_requests(read_table(spark, tables_dir, "txn_backfill"))
     backfill.backfill_rejects(requests).write.parquet(f"{run}/rejects")
-    published = backfill.publish_records(requests)
-    published.write.mode("append").parquet(f"{run}/topic")
-    return spark.read.parquet(f"{run}/topic").select("batch_id", "row_no", "out_key", "out_value")
+    backfill.write_batches(backfill.publish_records(requests), f"{run}/topic")
+    return spark.read.parquet(f"{run}/topic").select(
+        F.col("batch_id").cast("bigint"), "row_no", "out_key", "out_value"
+    )
 
 
 def backfill_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

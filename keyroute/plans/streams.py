@@ -51,7 +51,7 @@ def run_routing(
     recursive: bool = False,
 ) -> DataFrame:
     """Route everything now in ``source_dir`` under one application's checkpoint; return its output."""
-    source = stream_topic_files(spark, source_dir, file_glob, recursive=recursive)
+    source = stream_topic_files(spark, source_dir, file_glob, settings.max_files_per_trigger, recursive=recursive)
     rows = routed_rows(source, settings, strict=strict, starts=starts, unlisted=unlisted)
     run_until_caught_up(start_file_sink(rows, paths, query_name=None), WAIT_SECONDS)
     return read_routed_output(spark, paths.output)

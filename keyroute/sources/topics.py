@@ -95,3 +95,15 @@ def with_positions(records: DataFrame) -> DataFrame:
         .withColumnRenamed("offset", "src_offset")
         .withColumnRenamed("timestamp", "ts")
     )
+
+
+def write_kafka_topic(records: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
+    """Append ``key``/``value`` (and optional ``headers``) rows to a broker topic.
+
+    Rows may carry their own ``topic`` column instead of ``topic``. Needs the
+    Spark Kafka connector.
+    """
+    writer = records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    if topic:
+        writer = writer.option("topic", topic)
+    writer.save()

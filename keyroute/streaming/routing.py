@@ -49,6 +49,9 @@ class RoutingSettings:
     charge_topic: str = CHARGE_TOPIC
     failure_topic: str = FAILURE_TOPIC
     input_schema_id: int = INPUT_SCHEMA_ID
+    # Most files one micro-batch takes from a landed folder, so a backlog is
+    # worked off in bounded batches.
+    max_files_per_trigger: int = 1000
 
 
 @dataclass(frozen=True)
