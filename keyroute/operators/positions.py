@@ -173,7 +173,10 @@ def offset_resets(commits: DataFrame) -> DataFrame:
 
 def out_of_order_records(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Records created earlier than some record before them in their partition."""
-    distinct = distinct_records(records.select("partition", "offset", "timestamp"))
+    # Positions are never null; saying so up front keeps both uses of the
+    # deduplicated records identical, so Spark computes them once.
+    present = records.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    distinct = distinct_records(present.select("partition", "offset", "timestamp"))
     with_prior = prior_max(
         distinct,
         ["partition"],
