@@ -28,5 +28,7 @@ def is_near_bad_key(key_text: Column) -> Column:
     Trimming removes Unicode white space at both ends; look-alike letters from
     other scripts and combining marks are left alone, so they never match.
     """
+    bad = F.lit(BAD_KEY.decode())
     folded = F.lower(F.regexp_replace(key_text, _EDGE_WHITE_SPACE, ""))
-    return key_text.isNotNull() & (key_text != F.lit(BAD_KEY.decode())) & (folded == F.lit(BAD_KEY.decode()))
+    # The cheap substring test runs first and skips the pattern for almost every key.
+    return key_text.isNotNull() & F.lower(key_text).contains(bad) & (key_text != bad) & (folded == bad)

@@ -23,15 +23,17 @@ CHARGE_SCHEMA_ID = 205
 FAILURE_SCHEMA_ID = 206
 
 
-def transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID) -> DataFrame:
+def transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID, key_text: bool = True) -> DataFrame:
     """Decode input-topic records (batch or stream) row by row.
 
-    Returns the record position, ``key_bytes`` and its text ``key``, the raw
-    ``value``, ``txn_id``, ``decode_error``, ``ts`` and ``headers``. Copies are
-    not removed here; see :func:`distinct_transactions`.
+    Returns the record position, ``key_bytes`` and its text ``key`` (unless
+    ``key_text`` is False), the raw ``value``, ``txn_id``, ``decode_error``,
+    ``ts`` and ``headers``. Copies are not removed here; see
+    :func:`distinct_transactions`.
     """
     df = with_positions(records).withColumnRenamed("key", "key_bytes")
-    df = df.withColumn("key", utf8_text(F.col("key_bytes")))
+    if key_text:
+        df = df.withColumn("key", utf8_text(F.col("key_bytes")))
     return decode_frame(df, "value", schema_id, ["txn_id"])
 
 
@@ -41,9 +43,11 @@ def distinct_transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID)
     Records are decoded before copies are dropped. The aggregate that drops
     them then sits between the decoding and any filter on its results, so
     the optimizer filters on the decoded columns instead of copying the whole
-    decoding expression into the filter condition.
+    decoding expression into the filter condition. The key text is derived
+    after the shuffle, which then carries the key bytes only.
     """
-    return transactions(records, schema_id).dropDuplicates(["src_partition", "src_offset"])
+    decoded = transactions(records, schema_id, key_text=False).dropDuplicates(["src_partition", "src_offset"])
+    return decoded.withColumn("key", utf8_text(F.col("key_bytes")))
 
 
 def decode_transactions(records: DataFrame) -> DataFrame:

@@ -99,7 +99,10 @@ def key_cardinality_estimate(records: DataFrame, relative_sd: float = 0.01) -> D
 
 
 def near_bad_keys(txns: DataFrame) -> DataFrame:
-    """Keys that differ from ``bad`` only by edge white space or case, and so pass as charges."""
+    """Keys that differ from ``bad`` only by edge white space or case, and so pass as charges.
+
+    The key test is a filter before the shuffle, so only near keys are counted.
+    """
     return (
         txns.where(is_near_bad_key(F.col("key")))
         .groupBy("key")
