@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.keys import is_near_bad_key
 from keyroute.functions.wire import decode_frame, schema_id, utf8_text
-from keyroute.operators.decode import INPUT_SCHEMA_ID, INPUT_TOPIC, output_schema_id
+from keyroute.operators.decode import FAILURE_TOPIC, INPUT_SCHEMA_ID, INPUT_TOPIC, output_schema_id
 from keyroute.operators.routing import CHARGE, FAILED, QUARANTINE
 from keyroute.sources.topics import distinct_records
 
@@ -138,7 +138,9 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
     """Records delivered more than once: equal key and value at several offsets of one topic partition.
 
     ``records`` holds distinct records of the input and output topics. Groups
-    are found first; only one row per group is then decoded for its txn_id.
+    are found first; only one row per group is then decoded for its txn_id,
+    with the full schema of its topic, so a failure frame whose error text
+    is cut short gives no txn_id.
     """
     groups = (
         records.where(F.col("value").isNotNull())
@@ -151,7 +153,10 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
     )
     expected = F.when(F.col("topic") == INPUT_TOPIC, F.lit(INPUT_SCHEMA_ID)).otherwise(output_schema_id())
-    decoded = decode_frame(groups.withColumn("__id", expected), "value", F.col("__id"), ["txn_id"], "__err")
+    two_fields = F.col("topic") == FAILURE_TOPIC
+    decoded = decode_frame(
+        groups.withColumn("__id", expected), "value", F.col("__id"), ["txn_id", "__text"], "__err", [None, two_fields]
+    )
     return decoded.select(
         "topic", F.col("partition").alias("src_partition"), "key", "value", "copies", "first_offset", "last_offset", "txn_id"
     )

@@ -222,3 +222,17 @@ def test_capped_read_is_exact_with_many_copies(spark):
     assert got == [(0, o) for o in range(10)]
     assert reads.first_records(df, 1000).count() == 30
     assert reads.first_records(df, 0).count() == 30
+
+
+def test_repeated_failure_frame_needs_both_strings(spark):
+    from keyroute.operators.reports import repeated_deliveries
+
+    # A failure frame whose error text is cut short, delivered twice.
+    cut = brute.frame(206, "t1", "That key was BAD")[:-3]
+    rows = [(b"bad", cut, "failed-transactions", 0, o, T0, 0, None) for o in (1, 2)]
+    rows += [(b"k", brute.frame(205, "t2"), "charge-topic", 0, o, T0, 0, None) for o in (1, 2)]
+    got = repeated_deliveries(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).collect()
+    assert sorted((r["topic"], r["copies"], r["txn_id"]) for r in got) == [
+        ("charge-topic", 2, "t2"),
+        ("failed-transactions", 2, None),
+    ]
