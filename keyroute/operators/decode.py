@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyroute.functions.wire import decode_frame, utf8_text
-from keyroute.sources.topics import with_positions
+from keyroute.sources.topics import distinct_records, with_positions
 
 # Topic names and registered schema ids of the service.
 INPUT_TOPIC = "transaction-topic"
@@ -46,7 +46,7 @@ def distinct_transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID)
     decoding expression into the filter condition. The key text is derived
     after the shuffle, which then carries the key bytes only.
     """
-    decoded = transactions(records, schema_id, key_text=False).dropDuplicates(["src_partition", "src_offset"])
+    decoded = distinct_records(transactions(records, schema_id, key_text=False), ("src_partition", "src_offset"))
     return decoded.withColumn("key", utf8_text(F.col("key_bytes")))
 
 
@@ -81,7 +81,7 @@ def output_records(records: DataFrame) -> DataFrame:
 
 def distinct_output_records(records: DataFrame) -> DataFrame:
     """:func:`output_records` over distinct records, decoded before copies are dropped."""
-    return output_records(records).dropDuplicates(["topic", "src_partition", "src_offset"])
+    return distinct_records(output_records(records), ("topic", "src_partition", "src_offset"))
 
 
 def decode_sink_records(records: DataFrame) -> DataFrame:

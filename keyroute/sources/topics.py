@@ -83,9 +83,12 @@ def distinct_records(records: DataFrame, keys: Sequence[str] = ("partition", "of
 
     Copies agree on every column, so any one of them may stay. The shuffle is
     hashed on the full position, which spreads evenly however skewed the
-    record keys are.
+    record keys are. Copies are rare, so combining them before the shuffle
+    would only cost a sort of the whole input; hashing by position first
+    leaves one sort, after the shuffle, for both aggregation steps.
     """
-    return records.dropDuplicates(list(keys))
+    keys = list(keys)
+    return records.repartition(*keys).dropDuplicates(keys)
 
 
 def with_positions(records: DataFrame) -> DataFrame:
