@@ -15,7 +15,7 @@ import pytest
 from keyroute.plans import batch, streams
 from tests import brute
 
-SCALES = ["sf0.001", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module", params=SCALES)
