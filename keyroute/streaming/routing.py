@@ -31,6 +31,7 @@ from keyroute.operators.decode import (
     transactions,
 )
 from keyroute.operators.positions import from_start_offsets
+from keyroute.sources.topics import drop_stream_copies
 from keyroute.operators.routing import (
     ROUTED_COLUMNS,
     branch_first_match,
@@ -52,6 +53,8 @@ class RoutingSettings:
     # Most files one micro-batch takes from a landed folder, so a backlog is
     # worked off in bounded batches.
     max_files_per_trigger: int = 1000
+    # How long landed copies of a record are remembered; None remembers all.
+    dedupe_horizon: str | None = None
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,9 @@ def routed_rows(
 ) -> DataFrame:
     """Routed rows of an input-topic stream (or table), in the routed column layout.
 
-    ``dedupe`` drops landed copies of a record by (partition, offset); a broker
-    source delivers each offset once and can turn it off. ``strict`` is the
+    ``dedupe`` drops landed copies of a record by (partition, offset), for
+    as long as ``settings.dedupe_horizon`` says; a broker source delivers
+    each offset once and can turn it off. ``strict`` is the
     service as first built: any null or undecodable value fails the query
     instead of being quarantined. ``starts`` (src_partition, start_offset)
     skips records before each partition's start; partitions without a start
@@ -87,7 +91,7 @@ def routed_rows(
     """
     settings = settings or RoutingSettings("keyroute")
     if dedupe:
-        records = records.dropDuplicates(["partition", "offset"])
+        records = drop_stream_copies(records, settings.dedupe_horizon)
     txns = transactions(records, settings.input_schema_id)
     if starts is not None:
         txns = from_start_offsets(txns, starts, unlisted=unlisted)

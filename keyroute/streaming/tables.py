@@ -10,15 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyroute.operators.compaction import last_record_per_key
 from keyroute.operators.decode import transactions
+from keyroute.sources.topics import drop_stream_copies
 
 LANDING_COLUMNS = ("src_partition", "src_offset", "key", "value", "ts", "headers")
 SNAPSHOT_COLUMNS = ("src_partition", "key", "src_offset", "txn_id", "decode_error", "ts")
 
 
-def landing_rows(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Records as landed: position, key and value bytes, time and headers, nothing decoded."""
+def landing_rows(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
+    """Records as landed: position, key and value bytes, time and headers, nothing decoded.
+
+    Copies are dropped as in :func:`keyroute.sources.topics.drop_stream_copies`.
+    """
     if dedupe:
-        records = records.dropDuplicates(["partition", "offset"])
+        records = drop_stream_copies(records, horizon)
     return records.select(
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),

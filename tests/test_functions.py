@@ -236,3 +236,23 @@ def test_repeated_failure_frame_needs_both_strings(spark):
         ("charge-topic", 2, "t2"),
         ("failed-transactions", 2, None),
     ]
+
+
+def test_stream_copies_with_a_horizon(spark, tmp_path):
+    from keyroute.sources.topics import drop_stream_copies, stream_topic_files
+
+    rows = [(0, o, b"k", brute.frame(101, str(o))) for o in range(20)]
+    folder = str(tmp_path / "landed")
+    records(spark, rows + rows[:5]).write.parquet(f"{folder}/a")
+    records(spark, rows[5:10]).write.parquet(f"{folder}/b")
+    stream = drop_stream_copies(stream_topic_files(spark, folder, max_files_per_trigger=1, recursive=True), "1 hour")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", str(tmp_path / "cp"))
+        .trigger(availableNow=True)
+        .start(str(tmp_path / "out"))
+    )
+    query.awaitTermination(120)
+    assert query.exception() is None
+    got = sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == list(range(20))
