@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyroute.functions.wire import decode_frame, utf8_text
-from keyroute.sources.topics import distinct_records, with_positions
+from keyroute.sources.topics import with_positions
 
 # Topic names and registered schema ids of the service.
 INPUT_TOPIC = "transaction-topic"
@@ -43,10 +43,13 @@ def distinct_transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID)
     Records are decoded before copies are dropped. The aggregate that drops
     them then sits between the decoding and any filter on its results, so
     the optimizer filters on the decoded columns instead of copying the whole
-    decoding expression into the filter condition. The key text is derived
-    after the shuffle, which then carries the key bytes only.
+    decoding expression into the filter condition. Records are hashed by
+    position first, so decoding runs after the shuffle in as many tasks as
+    it has partitions, and the aggregate reuses that partitioning. The key
+    text is derived last.
     """
-    decoded = distinct_records(transactions(records, schema_id, key_text=False), ("src_partition", "src_offset"))
+    spread = records.repartition("partition", "offset")
+    decoded = transactions(spread, schema_id, key_text=False).dropDuplicates(["src_partition", "src_offset"])
     return decoded.withColumn("key", utf8_text(F.col("key_bytes")))
 
 
@@ -80,8 +83,9 @@ def output_records(records: DataFrame) -> DataFrame:
 
 
 def distinct_output_records(records: DataFrame) -> DataFrame:
-    """:func:`output_records` over distinct records, decoded before copies are dropped."""
-    return distinct_records(output_records(records), ("topic", "src_partition", "src_offset"))
+    """:func:`output_records` over distinct records, decoded after hashing by position and before copies are dropped."""
+    spread = records.repartition("topic", "partition", "offset")
+    return output_records(spread).dropDuplicates(["topic", "src_partition", "src_offset"])
 
 
 def decode_sink_records(records: DataFrame) -> DataFrame:
