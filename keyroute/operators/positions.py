@@ -81,6 +81,48 @@ def timestamp_start_offsets(records: DataFrame, since) -> DataFrame:
     )
 
 
+# Most topic partitions a start-position table may hold; a topic has one row
+# per partition, so this bound is what makes collecting it safe.
+MAX_TOPIC_PARTITIONS = 100_000
+
+
+def collect_start_offsets(starts: DataFrame) -> dict[int, int]:
+    """Start positions as {partition: offset}, fixed at the moment the job starts.
+
+    A start table holds one row per topic partition, so it is small by
+    construction; larger input is refused rather than pulled to the driver.
+    """
+    rows = starts.select("src_partition", "start_offset").limit(MAX_TOPIC_PARTITIONS + 1).collect()
+    if len(rows) > MAX_TOPIC_PARTITIONS:
+        raise ValueError(f"more than {MAX_TOPIC_PARTITIONS} start positions; expected one per topic partition")
+    return {int(r["src_partition"]): int(r["start_offset"]) for r in rows}
+
+
+def after_start_offsets(rows: DataFrame, starts: dict[int, int], unlisted: str = "all") -> DataFrame:
+    """Rows at or after their partition's start offset, from fixed start positions.
+
+    A narrow filter with the positions as a literal map: no join, no shuffle,
+    and the same positions for every micro-batch of a stream. ``unlisted``
+    as in :func:`from_start_offsets`.
+    """
+    if unlisted not in ("all", "none"):
+        raise ValueError(f"unlisted must be 'all' or 'none', not {unlisted!r}")
+    if not starts:
+        return rows if unlisted == "all" else rows.where(F.lit(False))
+    pairs = [F.lit(v) for item in sorted(starts.items()) for v in (item[0], item[1])]
+    start = F.element_at(F.create_map(*pairs), F.col("src_partition").cast("int"))
+    if unlisted == "all":
+        return rows.where(start.isNull() | (F.col("src_offset") >= start))
+    return rows.where(F.col("src_offset") >= start)
+
+
+def kafka_starting_offsets(topic: str, starts: dict[int, int]) -> str:
+    """Start positions as the JSON a broker source takes for ``startingOffsets``."""
+    import json
+
+    return json.dumps({topic: {str(p): o for p, o in sorted(starts.items())}})
+
+
 def from_start_offsets(rows: DataFrame, starts: DataFrame, unlisted: str = "all") -> DataFrame:
     """Rows at or after their partition's start offset.
 

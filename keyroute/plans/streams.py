@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyroute.operators.positions import group_start_offsets, timestamp_start_offsets
+from keyroute.operators.positions import collect_start_offsets, group_start_offsets, timestamp_start_offsets
 from keyroute.operators.decode import INPUT_TOPIC
 from keyroute.plans.batch import LEGACY_GROUP, REPLAY_FROM, input_records
 from keyroute.session import new_run_dir
@@ -45,7 +45,7 @@ def run_routing(
     paths: JobPaths,
     settings: RoutingSettings,
     strict: bool = False,
-    starts: DataFrame | None = None,
+    starts: dict[int, int] | None = None,
     unlisted: str = "all",
     file_glob: str | None = INPUT_FILE,
     recursive: bool = False,
@@ -85,16 +85,24 @@ def replay_routing_new_application(spark: SparkSession, tables_dir: str) -> Data
 
 
 def route_from_group_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take over from the legacy consumer group at its last committed positions."""
-    starts = group_start_offsets(read_table(spark, tables_dir, "group_offsets"), LEGACY_GROUP, INPUT_TOPIC)
+    """Take over from the legacy consumer group at its last committed positions.
+
+    The positions are read once, when the job starts, so commits the old
+    group makes afterwards don't move them.
+    """
+    commits = read_table(spark, tables_dir, "group_offsets")
+    starts = collect_start_offsets(group_start_offsets(commits, LEGACY_GROUP, INPUT_TOPIC))
     settings = RoutingSettings("txn-router-takeover")
     paths = JobPaths.for_application(new_run_dir(spark, "route_from_group_offsets"), settings.application_id)
     return run_routing(spark, tables_dir, paths, settings, starts=starts, unlisted="all")
 
 
 def replay_from_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay routing from the first record at or after a point in time, per partition."""
-    starts = timestamp_start_offsets(input_records(spark, tables_dir), REPLAY_FROM)
+    """Replay routing from the first record at or after a point in time, per partition.
+
+    The start offsets are found once, by one aggregation over the table.
+    """
+    starts = collect_start_offsets(timestamp_start_offsets(input_records(spark, tables_dir), REPLAY_FROM))
     settings = RoutingSettings("txn-router-from-time")
     paths = JobPaths.for_application(new_run_dir(spark, "replay_from_timestamp"), settings.application_id)
     return run_routing(spark, tables_dir, paths, settings, starts=starts, unlisted="none")

@@ -30,7 +30,7 @@ from keyroute.operators.decode import (
     INPUT_TOPIC,
     transactions,
 )
-from keyroute.operators.positions import from_start_offsets
+from keyroute.operators.positions import after_start_offsets, from_start_offsets
 from keyroute.sources.topics import drop_stream_copies
 from keyroute.operators.routing import (
     ROUTED_COLUMNS,
@@ -75,7 +75,7 @@ def routed_rows(
     settings: RoutingSettings | None = None,
     strict: bool = False,
     dedupe: bool = True,
-    starts: DataFrame | None = None,
+    starts: DataFrame | dict[int, int] | None = None,
     unlisted: str = "all",
 ) -> DataFrame:
     """Routed rows of an input-topic stream (or table), in the routed column layout.
@@ -84,8 +84,9 @@ def routed_rows(
     as long as ``settings.dedupe_horizon`` says; a broker source delivers
     each offset once and can turn it off. ``strict`` is the
     service as first built: any null or undecodable value fails the query
-    instead of being quarantined. ``starts`` (src_partition, start_offset)
-    skips records before each partition's start; partitions without a start
+    instead of being quarantined. ``starts`` (a {partition: offset} map, or
+    a table of src_partition, start_offset) skips records before each
+    partition's start; partitions without a start
     are read from their earliest record, or skipped when ``unlisted`` is
     ``none``.
     """
@@ -93,7 +94,9 @@ def routed_rows(
     if dedupe:
         records = drop_stream_copies(records, settings.dedupe_horizon)
     txns = transactions(records, settings.input_schema_id)
-    if starts is not None:
+    if isinstance(starts, dict):
+        txns = after_start_offsets(txns, starts, unlisted=unlisted)
+    elif starts is not None:
         txns = from_start_offsets(txns, starts, unlisted=unlisted)
     if strict:
         routed = branch_first_match(require_decodable(txns)).withColumn("out_value", output_value())
@@ -180,15 +183,20 @@ def start_broker_routing(
     checkpoint: str,
     quarantine_topic: str | None = "transaction-quarantine",
     producer_options: dict[str, str] | None = None,
+    starts: dict[int, int] | None = None,
 ) -> StreamingQuery:
     """Route the live input topic to the charge and failure topics.
 
     Delivery is at least once: a batch retried after a failure may write its
-    records again. Needs the Spark Kafka connector.
+    records again. A new checkpoint starts at ``starts`` ({partition: offset},
+    e.g. a consumer group's commits) or else at the earliest record. Needs
+    the Spark Kafka connector.
     """
+    from keyroute.operators.positions import kafka_starting_offsets
     from keyroute.sources.topics import stream_kafka_topic
 
-    source = stream_kafka_topic(spark, bootstrap_servers, settings.input_topic)
+    offsets = kafka_starting_offsets(settings.input_topic, starts) if starts else "earliest"
+    source = stream_kafka_topic(spark, bootstrap_servers, settings.input_topic, offsets)
     writer = (
         broker_stream(source, settings, quarantine_topic)
         .writeStream.format("kafka")

@@ -256,3 +256,17 @@ def test_stream_copies_with_a_horizon(spark, tmp_path):
     assert query.exception() is None
     got = sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == list(range(20))
+
+
+def test_fixed_start_positions(spark):
+    rows = [(p, o, b"k", brute.frame(101, "x")) for p in (0, 1, 2) for o in range(5)]
+    txns = transactions(records(spark, rows))
+    starts = {0: 3, 1: 9}
+    keep_all = positions.after_start_offsets(txns, starts, "all").collect()
+    assert sorted((r["src_partition"], r["src_offset"]) for r in keep_all) == [(0, 3), (0, 4)] + [
+        (2, o) for o in range(5)
+    ]
+    listed = positions.after_start_offsets(txns, starts, "none").collect()
+    assert sorted((r["src_partition"], r["src_offset"]) for r in listed) == [(0, 3), (0, 4)]
+    assert positions.after_start_offsets(txns, {}, "none").count() == 0
+    assert positions.kafka_starting_offsets("t", {1: 9, 0: 3}) == '{"t": {"0": 3, "1": 9}}'
