@@ -270,3 +270,12 @@ def test_fixed_start_positions(spark):
     assert sorted((r["src_partition"], r["src_offset"]) for r in listed) == [(0, 3), (0, 4)]
     assert positions.after_start_offsets(txns, {}, "none").count() == 0
     assert positions.kafka_starting_offsets("t", {1: 9, 0: 3}) == '{"t": {"0": 3, "1": 9}}'
+
+
+def test_capped_read_across_partitions(spark):
+    rows = [(p, o, b"k", brute.frame(101, f"{p}-{o}")) for p in (2, 0, 5) for o in range(0, 12, 3)]
+    df = records(spark, rows + rows[:4] * 3)
+    got = [(r["partition"], r["offset"]) for r in reads.first_records(df, 6).orderBy("partition", "offset").collect()]
+    assert got == [(0, 0), (0, 3), (0, 6), (0, 9), (2, 0), (2, 3)]
+    assert reads.first_records(df, 12).count() == 12
+    assert reads.first_records(df, 13).count() == 12
