@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyroute.operators import backfill, compaction, decode, lines, positions, reads, reports, routing
 from keyroute.session import new_run_dir
+from keyroute.sources.lines import write_text_lines
 from keyroute.sources.tables import read_table, table_path
 from keyroute.sources.topics import distinct_records, read_topic_table
 from keyroute.streaming.routing import RoutingSettings, broker_records, read_routed_output, routed_rows
@@ -133,13 +134,21 @@ def ingest_lines_error_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def export_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The input topic as ``key:{"txn_id":...}`` lines."""
-    return lines.transaction_lines(_txns(spark, tables_dir))
+    """The input topic as ``key:{"txn_id":...}`` lines, also written as text files.
+
+    The files go to a fresh folder, one subfolder per input partition; the
+    returned rows keep each line's position.
+    """
+    dumped = lines.transaction_lines(_txns(spark, tables_dir))
+    write_text_lines(dumped, new_run_dir(spark, "export_keyed_lines"), by="src_partition")
+    return dumped
 
 
 def export_output_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The charge and failure topics as ``key:json`` lines."""
-    return lines.output_lines(decode.distinct_output_records(output_topic_records(spark, tables_dir)))
+    """The charge and failure topics as ``key:json`` lines, also written as one text folder per topic."""
+    dumped = lines.output_lines(decode.distinct_output_records(output_topic_records(spark, tables_dir)))
+    write_text_lines(dumped, new_run_dir(spark, "export_output_lines"), by="topic")
+    return dumped
 
 
 def batch_read_capped(spark: SparkSession, tables_dir: str) -> DataFrame:

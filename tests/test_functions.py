@@ -279,3 +279,19 @@ def test_capped_read_across_partitions(spark):
     assert got == [(0, 0), (0, 3), (0, 6), (0, 9), (2, 0), (2, 3)]
     assert reads.first_records(df, 12).count() == 12
     assert reads.first_records(df, 13).count() == 12
+
+
+def test_text_line_files_round_trip(spark, tmp_path, data_root):
+    import os
+
+    from keyroute.operators.lines import parse_lines
+    from keyroute.sources.lines import read_text_lines, write_text_lines
+
+    table = spark.read.parquet(os.path.join(data_root, "odd", "txn_lines.parquet"))
+    folder = str(tmp_path / "dropped")
+    write_text_lines(table, folder, by="file_name")
+    back = read_text_lines(spark, folder)
+    assert back.count() == table.count()
+    want = sorted((tuple(r) for r in parse_lines(table).select("key", "txn_id", "parse_error").collect()), key=repr)
+    got = sorted((tuple(r) for r in parse_lines(back).select("key", "txn_id", "parse_error").collect()), key=repr)
+    assert got == want
