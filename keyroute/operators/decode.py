@@ -8,7 +8,7 @@ null fields and a ``decode_error`` naming the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyroute.functions.wire import decode_frame, utf8_text
@@ -60,7 +60,7 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     )
 
 
-def output_schema_id(topic: str = "topic") -> F.Column:
+def output_schema_id(topic: str = "topic") -> Column:
     """The schema id each output topic must carry; null on other topics."""
     return (
         F.when(F.col(topic) == CHARGE_TOPIC, F.lit(CHARGE_SCHEMA_ID))
@@ -78,8 +78,7 @@ def output_records(records: DataFrame) -> DataFrame:
     df = with_positions(records).withColumnRenamed("key", "key_bytes")
     df = df.withColumn("key", utf8_text(F.col("key_bytes")))
     is_failure = F.col("topic") == FAILURE_TOPIC
-    decoded = decode_frame(df, "value", output_schema_id(), ["txn_id", "error"], present=[None, is_failure])
-    return decoded
+    return decode_frame(df, "value", output_schema_id(), ["txn_id", "error"], present=[None, is_failure])
 
 
 def distinct_output_records(records: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from keyroute.sources.topics import drop_stream_copies
 
 LANDING_COLUMNS = ("src_partition", "src_offset", "key", "value", "ts", "headers")
 SNAPSHOT_COLUMNS = ("src_partition", "key", "src_offset", "txn_id", "decode_error", "ts")
+# What a stored snapshot version holds per key: its last record, tombstones included.
+_STORED_COLUMNS = ("partition", "key", "offset", "value", "timestamp")
 
 
 def landing_rows(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
@@ -65,12 +67,16 @@ class KeySnapshot:
         return self.spark.read.parquet(self._version_path(batch_id))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of topic records into version ``batch_id``."""
-        latest = last_record_per_key(batch)
+        """Merge one micro-batch of topic records into version ``batch_id``.
+
+        The previous version and the batch's records go through one
+        aggregation, combined map-side, that keeps the greatest offset per key.
+        """
+        rows = batch.select(*_STORED_COLUMNS)
         previous = self._stored(batch_id - 1)
-        merged = latest if previous is None else latest.unionByName(previous)
-        merged = last_record_per_key(merged)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        if previous is not None:
+            rows = rows.unionByName(previous.select(*_STORED_COLUMNS))
+        last_record_per_key(rows).write.mode("overwrite").parquet(self._version_path(batch_id))
 
     def current(self) -> DataFrame:
         """The snapshot as of the last merged batch: one decoded row per live key."""
