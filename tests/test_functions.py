@@ -295,3 +295,33 @@ def test_text_line_files_round_trip(spark, tmp_path, data_root):
     want = sorted((tuple(r) for r in parse_lines(table).select("key", "txn_id", "parse_error").collect()), key=repr)
     got = sorted((tuple(r) for r in parse_lines(back).select("key", "txn_id", "parse_error").collect()), key=repr)
     assert got == want
+
+
+def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
+    from keyroute.sources.topics import stream_topic_files
+    from keyroute.streaming.tables import KeySnapshot, start_key_snapshot
+
+    def tx(o, k, t):
+        return (0, o, k, None if t is None else brute.frame(101, t))
+
+    batches = [
+        [tx(5, b"a", "a5"), tx(2, b"b", "b2"), tx(9, b"c", None)],
+        [tx(1, b"a", "a1"), tx(3, b"b", None), tx(4, b"c", "c4"), tx(6, None, "n6")],
+        [tx(7, b"b", "b7"), tx(2, b"b", "b2"), tx(8, b"d", None), tx(10, b"a", None), tx(11, b"a", "a11")],
+    ]
+    landed = tmp_path / "landed"
+    snapshot = KeySnapshot(spark, str(tmp_path / "snapshot"))
+
+    def run():
+        source = stream_topic_files(spark, str(landed), max_files_per_trigger=1, recursive=True)
+        query = start_key_snapshot(source, snapshot, str(tmp_path / "cp"))
+        query.awaitTermination(120)
+        assert query.exception() is None
+
+    for i, rows in enumerate(batches[:2]):
+        records(spark, rows).coalesce(1).write.parquet(str(landed / f"b{i}"))
+    run()
+    records(spark, batches[2]).coalesce(1).write.parquet(str(landed / "b2"))
+    run()
+    got = sorted((bytes(r["key"]), r["src_offset"], r["txn_id"]) for r in snapshot.current().collect())
+    assert got == [(b"a", 11, "a11"), (b"b", 7, "b7")]
