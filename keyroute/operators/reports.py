@@ -63,15 +63,16 @@ def hourly_route_counts(routed: DataFrame) -> DataFrame:
 def hot_keys_top_k(txns: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with most distinct records and their share of all records.
 
-    Ranked by records descending, then key bytes ascending. The share's
-    divisor counts null keys too; it is a scalar subquery, not a join.
+    Ranked by records descending, then key bytes ascending. One count per
+    key, the null key included, feeds both the ranking and the share's
+    divisor (a scalar subquery over the same counts, not a join).
     """
-    per_key = txns.where(F.col("key_bytes").isNotNull()).groupBy("key_bytes").agg(F.count(F.lit(1)).alias("records"))
-    total = txns.agg(F.count(F.lit(1)))
-    top = per_key.orderBy(F.col("records").desc(), F.col("key_bytes").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("records").desc(), F.col("key_bytes").asc()))
+    per_key = txns.groupBy("key_bytes").agg(F.count(F.lit(1)).alias("records"))
+    total = per_key.agg(F.sum("records"))
+    order = [F.col("records").desc(), F.col("key_bytes").asc()]
+    top = per_key.where(F.col("key_bytes").isNotNull()).orderBy(*order).limit(k)
     return top.select(
-        rank.cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("key_bytes").alias("key"),
         utf8_text(F.col("key_bytes")).alias("key_text"),
         "records",
