@@ -28,6 +28,7 @@ from keyroute.operators.decode import (
     FAILURE_TOPIC,
     INPUT_SCHEMA_ID,
     INPUT_TOPIC,
+    distinct_transactions,
     transactions,
 )
 from keyroute.operators.positions import after_start_offsets, from_start_offsets
@@ -91,9 +92,12 @@ def routed_rows(
     ``none``.
     """
     settings = settings or RoutingSettings("keyroute")
-    if dedupe:
-        records = drop_stream_copies(records, settings.dedupe_horizon)
-    txns = transactions(records, settings.input_schema_id)
+    if not dedupe:
+        txns = transactions(records, settings.input_schema_id)
+    elif records.isStreaming:
+        txns = transactions(drop_stream_copies(records, settings.dedupe_horizon), settings.input_schema_id)
+    else:
+        txns = distinct_transactions(records, settings.input_schema_id)
     if isinstance(starts, dict):
         txns = after_start_offsets(txns, starts, unlisted=unlisted)
     elif starts is not None:
