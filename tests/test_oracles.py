@@ -25,7 +25,7 @@ def norm(v):
     return v
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, data_root, scale, name):
     tables = os.path.join(data_root, scale)
