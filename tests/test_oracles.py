@@ -12,7 +12,7 @@ import pytest
 from keyroute.plans import batch
 from keyroute.plans.oracles import ORACLE_SQL
 
-TABLES = ["txn_records", "sink_records", "txn_backfill", "group_offsets", "schema_versions"]
+TABLES = ["txn_records", "sink_records", "txn_lines", "txn_backfill", "group_offsets", "schema_versions"]
 
 
 def norm(v):
