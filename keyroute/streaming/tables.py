@@ -50,12 +50,15 @@ class KeySnapshot:
     greater offset. Tombstones stay in the stored versions so that an older
     record arriving later can't bring a deleted key back; readers drop them.
     A replayed batch rewrites its own version from the same inputs, so rows
-    never regress. Null-key records are ignored.
+    never regress. Null-key records are ignored. Only the newest
+    ``keep_versions`` versions written by this object are kept.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 3):
         self.spark = spark
         self.root = root
+        self.keep_versions = keep_versions
+        self._written: set[int] = set()
 
     def _version_path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"version={batch_id}")
@@ -77,6 +80,21 @@ class KeySnapshot:
         if previous is not None:
             rows = rows.unionByName(previous.select(*_STORED_COLUMNS))
         last_record_per_key(rows).write.mode("overwrite").parquet(self._version_path(batch_id))
+        self._written.add(batch_id)
+        self._retire(batch_id - self.keep_versions)
+
+    def _retire(self, batch_id: int) -> None:
+        """Delete an old version, but only one this object wrote itself.
+
+        Versions from earlier runs are left alone; the newest few stay for
+        readers that are still on them and for a replayed batch.
+        """
+        if batch_id not in self._written:
+            return
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._version_path(batch_id))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written.discard(batch_id)
 
     def current(self) -> DataFrame:
         """The snapshot as of the last merged batch: one decoded row per live key."""

@@ -325,3 +325,16 @@ def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
     run()
     got = sorted((bytes(r["key"]), r["src_offset"], r["txn_id"]) for r in snapshot.current().collect())
     assert got == [(b"a", 11, "a11"), (b"b", 7, "b7")]
+
+
+def test_key_snapshot_keeps_only_recent_versions(spark, tmp_path):
+    import os
+
+    from keyroute.streaming.tables import KeySnapshot
+
+    snapshot = KeySnapshot(spark, str(tmp_path / "snap"), keep_versions=2)
+    for batch_id in range(5):
+        rows = records(spark, [(0, batch_id, b"k", brute.frame(101, f"t{batch_id}"))])
+        snapshot.merge(rows, batch_id)
+    assert sorted(os.listdir(tmp_path / "snap")) == ["version=3", "version=4"]
+    assert [r["txn_id"] for r in snapshot.current().collect()] == ["t4"]
