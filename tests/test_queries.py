@@ -372,3 +372,20 @@ def test_landing(spark, tables):
         got_headers = None if g["headers"] is None else [(h["key"], bytes(h["value"])) for h in g["headers"]]
         want_headers = None if r["headers"] is None else [(h["key"], bytes(h["value"])) for h in r["headers"]]
         assert got_headers == want_headers
+
+
+def test_broker_records(spark, tables):
+    t = brute.txns(tables)
+    want = Counter()
+    for pos, (key, txn_id, route, error, value, _ts) in brute.routed(tables).items():
+        kb = t[pos]["key_bytes"]
+        if route == "quarantine":
+            want[("transaction-quarantine", kb, t[pos]["value"], (("decode_error", error.encode()),))] += 1
+        else:
+            topic = "charge-topic" if route == "charge" else "failed-transactions"
+            want[(topic, kb, value, None)] += 1
+    got = Counter()
+    for r in batch.route_to_broker_topics(spark, tables).collect():
+        headers = None if r["headers"] is None else tuple((h["key"], bytes(h["value"])) for h in r["headers"])
+        got[(r["topic"], norm(r["key"]), norm(r["value"]), headers)] += 1
+    assert got == want
