@@ -86,7 +86,7 @@ def test_encode_then_decode_round_trips(spark, texts):
     assert [bytes(r["value"]) for r in got] == [brute.frame(206, t, t + "!") for t in texts]
 
 
-def test_reference_cases_and_key_edges(spark):
+def test_charge_and_failure_cases_and_key_edges(spark):
     lulz = brute.frame(101, "lulz")
     rows = [
         (0, 0, b"good", lulz),
@@ -338,3 +338,28 @@ def test_key_snapshot_keeps_only_recent_versions(spark, tmp_path):
         snapshot.merge(rows, batch_id)
     assert sorted(os.listdir(tmp_path / "snap")) == ["version=3", "version=4"]
     assert [r["txn_id"] for r in snapshot.current().collect()] == ["t4"]
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=3), min_size=12, max_size=12), st.randoms(use_true_random=False))
+def test_stream_matches_batch_for_any_split(spark, tmp_path_factory, assignment, rnd):
+    from keyroute.sources.topics import stream_topic_files
+    from keyroute.streaming.routing import JobPaths, RoutingSettings, read_routed_output, routed_rows
+    from keyroute.streaming.routing import run_until_caught_up, start_file_sink
+
+    keys = [b"bad", b"good", None, b"BAD", b""]
+    rows = [(o % 3, o, rnd.choice(keys), rnd.choice([brute.frame(101, f"t{o}"), None, b"\x01"])) for o in range(12)]
+    # Each record lands in the file its assignment names; some also land a second time.
+    files = [[r for r, a in zip(rows, assignment) if a == i] for i in range(4)]
+    files[rnd.randrange(4)] += rnd.sample(rows, 3)
+    root = tmp_path_factory.mktemp("split")
+    for i, part in enumerate(files):
+        if part:
+            records(spark, part).coalesce(1).write.parquet(str(root / "landed" / f"f{i}"))
+    settings = RoutingSettings("split", max_files_per_trigger=1)
+    paths = JobPaths.for_application(str(root / "apps"), "split")
+    source = stream_topic_files(spark, str(root / "landed"), max_files_per_trigger=1, recursive=True)
+    run_until_caught_up(start_file_sink(routed_rows(source, settings), paths), 120)
+    streamed = sorted(tuple(r) for r in read_routed_output(spark, paths.output).select("src_offset", "route", "error").collect())
+    batched = sorted(tuple(r) for r in routed_rows(records(spark, rows), settings).select("src_offset", "route", "error").collect())
+    assert streamed == batched
