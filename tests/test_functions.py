@@ -363,3 +363,21 @@ def test_stream_matches_batch_for_any_split(spark, tmp_path_factory, assignment,
     streamed = sorted(tuple(r) for r in read_routed_output(spark, paths.output).select("src_offset", "route", "error").collect())
     batched = sorted(tuple(r) for r in routed_rows(records(spark, rows), settings).select("src_offset", "route", "error").collect())
     assert streamed == batched
+
+
+def test_service_routes_a_landed_folder(spark, tmp_path, data_root):
+    import os
+    import shutil
+
+    from keyroute.streaming import service
+
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    shutil.copy(os.path.join(data_root, "sf0.001", "txn_records.parquet"), landed / "part-0.parquet")
+    args = ["--application-id", "svc", "--input", str(landed), "--output-root", str(tmp_path / "out"), "--available-now"]
+    assert service.main(args) == 0
+    got = spark.read.parquet(str(tmp_path / "out" / "svc" / "output"))
+    want = brute.routed(os.path.join(data_root, "sf0.001"))
+    assert sorted((r["src_partition"], r["src_offset"], r["route"]) for r in got.collect()) == sorted(
+        (p, o, v[2]) for (p, o), v in want.items()
+    )
