@@ -22,6 +22,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 8) -> dict[str, str]:
+    """Shuffle sizing for an input of ``input_bytes``: about ``partition_bytes`` per shuffle partition.
+
+    Adaptive execution starts from that many partitions and coalesces small
+    ones, splits skewed ones, and targets the same size for both, so tasks
+    fit executor memory at any scale. Input splits stay at 128 MB.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+    }
+
+
 def build_session(app_name: str = "keyroute", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``master`` only for local runs."""
     builder = SparkSession.builder.appName(app_name)

@@ -20,7 +20,7 @@ import argparse
 import os
 import sys
 
-from keyroute.session import build_session, shared_root
+from keyroute.session import build_session, shared_root, sizing_conf
 from keyroute.sources.topics import stream_topic_files
 from keyroute.streaming.routing import (
     JobPaths,
@@ -51,6 +51,12 @@ def parse_settings(argv: list[str] | None = None) -> argparse.Namespace:
         default=None,
         help="shuffle partitions, fixed for the checkpoint's state at its first start",
     )
+    parser.add_argument(
+        "--input-bytes",
+        type=int,
+        default=None,
+        help="expected bytes per micro-batch, to size shuffle partitions at about 256 MB each",
+    )
     parser.add_argument("--master", default=None)
     return parser.parse_args(argv)
 
@@ -64,7 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         failure_topic=args.failure_topic,
         dedupe_horizon=args.dedupe_horizon,
     )
-    conf = {"spark.sql.shuffle.partitions": str(args.state_partitions)} if args.state_partitions else None
+    conf = sizing_conf(args.input_bytes) if args.input_bytes else {}
+    if args.state_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(args.state_partitions)
     spark = build_session(f"keyroute-{settings.application_id}", args.master, conf)
     root = args.output_root or os.path.join(shared_root(spark), "keyroute", "service")
     paths = JobPaths.for_application(root, settings.application_id)

@@ -381,3 +381,13 @@ def test_service_routes_a_landed_folder(spark, tmp_path, data_root):
     assert sorted((r["src_partition"], r["src_offset"], r["route"]) for r in got.collect()) == sorted(
         (p, o, v[2]) for (p, o), v in want.items()
     )
+
+
+def test_sizing_conf():
+    from keyroute.session import sizing_conf
+
+    small = sizing_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = sizing_conf(100 << 40)
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 << 20)
