@@ -34,6 +34,9 @@ from keyroute.operators.decode import (
 from keyroute.operators.positions import after_start_offsets, from_start_offsets
 from keyroute.sources.topics import drop_stream_copies
 from keyroute.operators.routing import (
+    CHARGE,
+    FAILED,
+    QUARANTINE,
     ROUTED_COLUMNS,
     branch_first_match,
     output_value,
@@ -162,16 +165,19 @@ def broker_records(routed: DataFrame, settings: RoutingSettings, quarantine_topi
     records go, unchanged, to ``quarantine_topic`` with their decode error in a
     header, or nowhere when it is None.
     """
+    route = F.col("route")
     topic = (
-        F.when(F.col("route") == "charge", F.lit(settings.charge_topic))
-        .when(F.col("route") == "failed", F.lit(settings.failure_topic))
-        .when(F.col("route") == "quarantine", F.lit(quarantine_topic))
+        F.when(route == CHARGE, F.lit(settings.charge_topic))
+        .when(route == FAILED, F.lit(settings.failure_topic))
+        .when(route == QUARANTINE, F.lit(quarantine_topic))
     )
     error_header = F.array(F.struct(F.lit("decode_error").alias("key"), F.col("error").cast("binary").alias("value")))
-    value = F.when(F.col("route") == "quarantine", F.col("value")).otherwise(F.col("out_value"))
-    headers = F.when(F.col("route") == "quarantine", error_header)
-    return routed.select(topic.alias("topic"), F.col("key_bytes").alias("key"), value.alias("value"), headers.alias("headers")) \
-        .where(F.col("topic").isNotNull())
+    value = F.when(route == QUARANTINE, F.col("value")).otherwise(F.col("out_value"))
+    headers = F.when(route == QUARANTINE, error_header)
+    shaped = routed.select(
+        topic.alias("topic"), F.col("key_bytes").alias("key"), value.alias("value"), headers.alias("headers")
+    )
+    return shaped.where(F.col("topic").isNotNull())
 
 
 def broker_stream(records: DataFrame, settings: RoutingSettings, quarantine_topic: str | None) -> DataFrame:
