@@ -13,3 +13,6 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 ORACLE_SQL: dict[str, str] = {path.stem: path.read_text() for path in sorted(_SQL_DIR.glob("*.sql"))}
+
+# The snapshot merged from the input stream ends equal to the batch snapshot.
+ORACLE_SQL["upsert_key_snapshot_stream"] = ORACLE_SQL["compact_topic_snapshot"]

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from keyroute.plans import batch
+from keyroute.plans import batch, streams
 from keyroute.plans.oracles import ORACLE_SQL
 
 TABLES = ["txn_records", "sink_records", "txn_lines", "txn_backfill", "group_offsets", "schema_versions"]
@@ -36,7 +36,8 @@ def test_query_matches_reference_sql(spark, data_root, scale, name):
     cursor = con.execute(ORACLE_SQL[name])
     cols = [d[0] for d in cursor.description]
     want = sorted((tuple(norm(v) for v in row) for row in cursor.fetchall()), key=repr)
-    df = getattr(batch, name)(spark, tables).select(*cols)
+    plan = getattr(batch, name, None) or getattr(streams, name)
+    df = plan(spark, tables).select(*cols)
     got = sorted((tuple(norm(v) for v in row) for row in df.collect()), key=repr)
     assert len(got) == len(want)
     for g, w in zip(got, want):
