@@ -18,8 +18,14 @@ MISSING_TXN_ID = "missing_txn_id"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per (batch_id, row_no)."""
-    return requests.dropDuplicates(["batch_id", "row_no"])
+    """One row per (batch_id, row_no).
+
+    Requests are range-partitioned on (batch_id, row_no), which also serves
+    the copy removal: each batch lands in a few neighbouring tasks, so
+    writing one folder per batch makes few files, and a very large batch is
+    still split across tasks.
+    """
+    return requests.repartitionByRange("batch_id", "row_no").dropDuplicates(["batch_id", "row_no"])
 
 
 def publish_records(requests: DataFrame, schema_id: int = INPUT_SCHEMA_ID) -> DataFrame:

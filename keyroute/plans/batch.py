@@ -136,18 +136,22 @@ def ingest_lines_error_summary(spark: SparkSession, tables_dir: str) -> DataFram
 def export_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The input topic as ``key:{"txn_id":...}`` lines, also written as text files.
 
-    The files go to a fresh folder, one subfolder per input partition; the
-    returned rows keep each line's position.
+    The files go to a fresh folder, one subfolder per input partition, lines
+    in offset order; range partitioning keeps each partition in a few
+    neighbouring tasks, so few files are written. The returned rows keep each
+    line's position.
     """
     dumped = lines.transaction_lines(_txns(spark, tables_dir))
-    write_text_lines(dumped, new_run_dir(spark, "export_keyed_lines"), by="src_partition")
+    ordered = dumped.repartitionByRange("src_partition", "src_offset")
+    write_text_lines(ordered, new_run_dir(spark, "export_keyed_lines"), by="src_partition")
     return dumped
 
 
 def export_output_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The charge and failure topics as ``key:json`` lines, also written as one text folder per topic."""
     dumped = lines.output_lines(decode.distinct_output_records(output_topic_records(spark, tables_dir)))
-    write_text_lines(dumped, new_run_dir(spark, "export_output_lines"), by="topic")
+    ordered = dumped.repartitionByRange("topic", "src_partition", "src_offset")
+    write_text_lines(ordered, new_run_dir(spark, "export_output_lines"), by="topic")
     return dumped
 
 
