@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.keys import is_near_bad_key
 from keyroute.functions.wire import decode_frame, schema_id, utf8_text
-from keyroute.operators.decode import FAILURE_TOPIC, INPUT_SCHEMA_ID, INPUT_TOPIC, output_schema_id
+from keyroute.operators.decode import FAILURE_TOPIC, INPUT_SCHEMA_ID, output_schema_id
 from keyroute.operators.routing import CHARGE, FAILED, QUARANTINE
 from keyroute.sources.topics import distinct_records
 
@@ -135,17 +135,19 @@ def double_charge_candidates(charges: DataFrame) -> DataFrame:
     )
 
 
-def repeated_deliveries(records: DataFrame) -> DataFrame:
+def repeated_deliveries(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Records delivered more than once: equal key and value at several offsets of one topic partition.
 
-    ``records`` holds distinct records of the input and output topics. Groups
-    are found first; only one row per group is then decoded for its txn_id,
-    with the full schema of its topic, so a failure frame whose error text
-    is cut short gives no txn_id.
+    ``inputs`` and ``outputs`` hold distinct records of the input topic and
+    of the output topics. Groups are found first; only one row per group is
+    then decoded for its txn_id: input records as transactions, output
+    records with the full schema of their topic, so a failure frame whose
+    error text is cut short gives no txn_id.
     """
+    tagged = inputs.withColumn("__input", F.lit(True)).unionByName(outputs.withColumn("__input", F.lit(False)))
     groups = (
-        records.where(F.col("value").isNotNull())
-        .groupBy("topic", "partition", "key", "value")
+        tagged.where(F.col("value").isNotNull())
+        .groupBy("__input", "topic", "partition", "key", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("offset").alias("first_offset"),
@@ -153,8 +155,8 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
-    expected = F.when(F.col("topic") == INPUT_TOPIC, F.lit(INPUT_SCHEMA_ID)).otherwise(output_schema_id())
-    two_fields = F.col("topic") == FAILURE_TOPIC
+    expected = F.when(F.col("__input"), F.lit(INPUT_SCHEMA_ID)).otherwise(output_schema_id())
+    two_fields = ~F.col("__input") & (F.col("topic") == FAILURE_TOPIC)
     decoded = decode_frame(
         groups.withColumn("__id", expected), "value", F.col("__id"), ["txn_id", "__text"], "__err", [None, two_fields]
     )

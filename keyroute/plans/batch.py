@@ -183,8 +183,11 @@ def deleted_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered more than once on the input and output topics."""
-    both = input_records(spark, tables_dir).unionByName(output_topic_records(spark, tables_dir))
-    return reports.repeated_deliveries(distinct_records(both, ("topic", "partition", "offset")))
+    position = ("topic", "partition", "offset")
+    return reports.repeated_deliveries(
+        distinct_records(input_records(spark, tables_dir), position),
+        distinct_records(output_topic_records(spark, tables_dir), position),
+    )
 
 
 def double_charge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

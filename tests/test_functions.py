@@ -231,10 +231,14 @@ def test_repeated_failure_frame_needs_both_strings(spark):
     cut = brute.frame(206, "t1", "That key was BAD")[:-3]
     rows = [(b"bad", cut, "failed-transactions", 0, o, T0, 0, None) for o in (1, 2)]
     rows += [(b"k", brute.frame(205, "t2"), "charge-topic", 0, o, T0, 0, None) for o in (1, 2)]
-    got = repeated_deliveries(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).collect()
+    outputs = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    # Input records decode as transactions whatever their topic field says.
+    inputs = records(spark, [(3, o, b"k", brute.frame(101, "t3")) for o in (4, 5)]).withColumn("topic", F.lit("other"))
+    got = repeated_deliveries(inputs, outputs).collect()
     assert sorted((r["topic"], r["copies"], r["txn_id"]) for r in got) == [
         ("charge-topic", 2, "t2"),
         ("failed-transactions", 2, None),
+        ("other", 2, "t3"),
     ]
 
 
