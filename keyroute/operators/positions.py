@@ -28,59 +28,30 @@ def prior_max(
     value_col: Column,
     block_col: Column,
     out_col: str,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` among earlier rows of the same partition.
 
     Rows are ordered by ``order_col``, which must be unique within a
-    partition; ``block_col`` must not decrease along that order. Null when no
-    earlier row exists.
+    partition (after dropping copies by ``distinct_on``, if given);
+    ``block_col`` must not decrease along that order. Null when no earlier
+    row exists. Rows are hashed once by partition and block: the copy
+    removal, the window within each block and the per-block maxima all use
+    that one shuffle, and only the small per-block summary is shuffled again.
     """
     blk = "__blk"
-    df = df.withColumn(blk, block_col)
-    per_block = df.groupBy(*partition_cols, blk).agg(F.max(value_col).alias("__bmax"))
+    spread = df.withColumn(blk, block_col).repartition(*partition_cols, blk)
+    if distinct_on:
+        spread = spread.dropDuplicates([*partition_cols, blk, *distinct_on])
+    per_block = spread.groupBy(*partition_cols, blk).agg(F.max(value_col).alias("__bmax"))
     earlier_blocks = Window.partitionBy(*partition_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(*partition_cols, blk, F.max("__bmax").over(earlier_blocks).alias("__before"))
     earlier_rows = Window.partitionBy(*partition_cols, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    rows = df.withColumn("__within", F.max(value_col).over(earlier_rows))
+    rows = spread.withColumn("__within", F.max(value_col).over(earlier_rows))
     joined = rows.join(per_block, [*partition_cols, blk], "left")
     return joined.withColumn(out_col, F.greatest("__within", "__before")).drop(blk, "__within", "__before")
 
 
-def latest_commits(commits: DataFrame) -> DataFrame:
-    """The latest commit per (group_id, topic, partition): greatest committed_at, then commit_id."""
-    last = F.max_by(
-        F.struct("committed_offset", "committed_at", "commit_id"), F.struct("committed_at", "commit_id")
-    ).alias("__last")
-    return commits.groupBy("group_id", "topic", "partition").agg(last).select(
-        "group_id", "topic", "partition", "__last.committed_offset", "__last.committed_at", "__last.commit_id"
-    )
-
-
-def group_start_offsets(commits: DataFrame, group_id: str, topic: str) -> DataFrame:
-    """Per partition, where a consumer group resumes: the offset of its latest commit.
-
-    A commit that moved backward still counts; partitions without commits
-    are absent. Returns (src_partition, start_offset).
-    """
-    own = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
-    return latest_commits(own).select(
-        F.col("partition").alias("src_partition"), F.col("committed_offset").alias("start_offset")
-    )
-
-
-def timestamp_start_offsets(records: DataFrame, since) -> DataFrame:
-    """Per partition, the first offset whose timestamp is at or after ``since``.
-
-    Partitions with no such record are absent. Returns (src_partition, start_offset).
-    """
-    return (
-        records.where(F.col("timestamp") >= F.lit(since))
-        .groupBy("partition")
-        .agg(F.min("offset").alias("start_offset"))
-        .withColumnRenamed("partition", "src_partition")
-    )
-
-
 # Most topic partitions a start-position table may hold; a topic has one row
 # per partition, so this bound is what makes collecting it safe.
 MAX_TOPIC_PARTITIONS = 100_000
@@ -194,8 +165,13 @@ def offset_resets(commits: DataFrame) -> DataFrame:
     """
     order = F.struct("committed_at", "commit_id")
     value = F.struct("committed_at", "commit_id", "committed_offset")
+    # The grouping columns are never null; saying so up front keeps both
+    # uses of the commits identical, so Spark reads and shuffles them once.
+    present = commits.where(
+        F.col("group_id").isNotNull() & F.col("topic").isNotNull() & F.col("partition").isNotNull()
+    )
     with_prev = prior_max(
-        commits,
+        present,
         ["group_id", "topic", "partition"],
         order,
         value,
@@ -216,16 +192,16 @@ def offset_resets(commits: DataFrame) -> DataFrame:
 def out_of_order_records(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Records created earlier than some record before them in their partition."""
     # Positions are never null; saying so up front keeps both uses of the
-    # deduplicated records identical, so Spark computes them once.
+    # records identical, so Spark reads and shuffles them once.
     present = records.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
-    distinct = distinct_records(present.select("partition", "offset", "timestamp"))
     with_prior = prior_max(
-        distinct,
+        present.select("partition", "offset", "timestamp"),
         ["partition"],
         F.col("offset"),
         F.col("timestamp"),
         F.floor(F.col("offset") / block_size),
         "max_prior_ts",
+        distinct_on=["offset"],
     )
     late = with_prior.where(F.col("timestamp") < F.col("max_prior_ts"))
     return late.select(
