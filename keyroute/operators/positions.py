@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyroute.sources.topics import distinct_records
 
 DEFAULT_BLOCK_SIZE = 1 << 16
 
@@ -153,16 +152,26 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size:
 
     ``lag_records`` counts distinct records at or after the committed offset;
     ``offset_lag`` is the distance to one past the last offset, at least 0.
-    Records are counted per block of offsets, so only the block holding a
-    commit is scanned record by record.
+    Positions are hashed once by partition and block of offsets: copies are
+    dropped there, records are counted per block without another shuffle,
+    and only the block holding a commit is scanned record by record.
     """
     latest = latest_commits(commits.where(F.col("topic") == topic)).select(
         "group_id", "partition", "committed_offset"
     )
-    positions = distinct_records(records.select("partition", "offset"))
-    positions = positions.withColumn("__blk", F.floor(F.col("offset") / block_size))
-    ends = positions.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    per_block = positions.groupBy("partition", "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    # Positions are never null; saying so up front keeps both uses of them
+    # identical, so Spark reads and shuffles them once.
+    present = records.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    positions = (
+        present.select("partition", "offset")
+        .withColumn("__blk", F.floor(F.col("offset") / block_size))
+        .repartition("partition", "__blk")
+        .dropDuplicates(["partition", "__blk", "offset"])
+    )
+    per_block = positions.groupBy("partition", "__blk").agg(
+        F.count(F.lit(1)).alias("__n"), F.max("offset").alias("__last")
+    )
+    ends = per_block.groupBy("partition").agg((F.max("__last") + 1).alias("end_offset"))
     marked = latest.withColumn("__cblk", F.floor(F.col("committed_offset") / block_size))
     later_blocks = (
         marked.join(per_block, "partition")
