@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 DEFAULT_BLOCK_SIZE = 1 << 16
 
 
