@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyroute.functions.keys import is_bad_key, is_near_bad_key
+from keyroute.functions.wire import utf8_text
 from keyroute.operators import backfill, compaction, decode, lines, positions, reads, reports, routing
 from keyroute.session import new_run_dir
 from keyroute.sources.lines import write_text_lines
@@ -75,10 +77,15 @@ def to_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failures: decodable transactions whose key is exactly ``bad``, with the error text."""
-    return routing.to_failures(_routed(spark, tables_dir)).select(
-        "src_partition", "src_offset", "key", "txn_id", "error"
-    )
+    """Failures: decodable transactions whose key is exactly ``bad``, with the error text.
+
+    The key test needs only the key bytes and copies share them, so it runs
+    at the scan, before any shuffle; only failing records are deduplicated
+    and decoded.
+    """
+    bad = input_records(spark, tables_dir).where(is_bad_key(F.col("key")))
+    routed = routing.route_transactions(decode.distinct_transactions(bad))
+    return routing.to_failures(routed).select("src_partition", "src_offset", "key", "txn_id", "error")
 
 
 def route_transactions_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +215,13 @@ def reconcile_legacy_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_bad_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys that look like ``bad`` but pass the exact rule."""
-    return reports.near_bad_keys(_txns(spark, tables_dir))
+    """Keys that look like ``bad`` but pass the exact rule.
+
+    The key test runs before the shuffle, so only records with such keys
+    are deduplicated and decoded.
+    """
+    near = input_records(spark, tables_dir).where(is_near_bad_key(utf8_text(F.col("key"))))
+    return reports.near_bad_keys(decode.distinct_transactions(near))
 
 
 def hot_keys_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
