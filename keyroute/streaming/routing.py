@@ -32,7 +32,6 @@ from keyroute.operators.decode import (
     transactions,
 )
 from keyroute.operators.positions import after_start_offsets, from_start_offsets
-from keyroute.sources.topics import drop_stream_copies
 from keyroute.operators.routing import (
     CHARGE,
     FAILED,
@@ -43,6 +42,7 @@ from keyroute.operators.routing import (
     require_decodable,
     route_transactions,
 )
+from keyroute.sources.topics import drop_stream_copies
 
 
 @dataclass(frozen=True)
@@ -84,15 +84,15 @@ def routed_rows(
 ) -> DataFrame:
     """Routed rows of an input-topic stream (or table), in the routed column layout.
 
-    ``dedupe`` drops landed copies of a record by (partition, offset), for
-    as long as ``settings.dedupe_horizon`` says; a broker source delivers
-    each offset once and can turn it off. ``strict`` is the
-    service as first built: any null or undecodable value fails the query
-    instead of being quarantined. ``starts`` (a {partition: offset} map, or
-    a table of src_partition, start_offset) skips records before each
-    partition's start; partitions without a start
-    are read from their earliest record, or skipped when ``unlisted`` is
-    ``none``.
+    ``dedupe`` drops landed copies of a record by (partition, offset): on a
+    stream for as long as ``settings.dedupe_horizon`` says, on a table by
+    one shuffle hashed on the position. A broker source delivers each offset
+    once and can turn it off. ``strict`` is the service as first built: any
+    null or undecodable value fails the query instead of being quarantined.
+    ``starts`` (a {partition: offset} map, or a table of src_partition,
+    start_offset) skips records before each partition's start; partitions
+    without a start are read from their earliest record, or skipped when
+    ``unlisted`` is ``none``.
     """
     settings = settings or RoutingSettings("keyroute")
     if not dedupe:
