@@ -3,7 +3,10 @@
 Each function takes a session and the folder holding the tables
 (``txn_records``, ``sink_records``, ``txn_lines``, ``txn_backfill``,
 ``group_offsets``, ``schema_versions``, one ``<name>.parquet`` each) and
-returns a DataFrame; nothing is collected.
+returns a DataFrame. Jobs whose work is to produce files (batch routing,
+backfill publishing, text exports) write them to a fresh folder under the
+session's checkpoint folder. No query pulls table data to the driver; the
+capped read only probes a bounded number of positions.
 """
 
 from __future__ import annotations
@@ -28,10 +31,12 @@ CAPPED_READ_ROWS = 100
 
 
 def input_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed input topic, ``txn_records``, as it is: copies included."""
     return read_topic_table(spark, table_path(tables_dir, "txn_records"))
 
 
 def output_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed charge and failure topics, ``sink_records``, as they are."""
     return read_topic_table(spark, table_path(tables_dir, "sink_records"))
 
 
