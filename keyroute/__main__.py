@@ -17,12 +17,18 @@ from keyroute.plans import batch, streams
 from keyroute.session import build_session
 
 
+# Functions of (spark, tables_dir) in the plans that read a table rather than answer a query.
+_TABLE_READERS = {"input_records", "output_topic_records"}
+
+
 def available() -> dict:
+    """Every query function of the plans, by name."""
     found = {}
     for module in (batch, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "tables_dir"] and not name.startswith("_"):
+            is_query = params == ["spark", "tables_dir"] and not name.startswith("_") and name not in _TABLE_READERS
+            if fn.__module__ == module.__name__ and is_query:
                 found[name] = fn
     return found
 
