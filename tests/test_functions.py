@@ -49,6 +49,7 @@ def test_varint_boundaries(spark):
     assert got == ["7E", "8001", "FE7F", "808001", "00"]
 
 
+# Frames corrupted on purpose, made up for the test.
 @pytest.mark.parametrize(
     "hexvalue, error",
     [
@@ -70,7 +71,7 @@ def test_decode_errors(spark, hexvalue, error):
 
 
 def test_decode_ignores_trailing_bytes_and_repairs_utf8(spark):
-    # 0xFF is not valid UTF-8 and becomes U+FFFD.
+    # A frame made up for the test: 0xFF is not valid UTF-8 and becomes U+FFFD.
     df = spark.createDataFrame([("000000000104FF61AABB",)], "h string").select(F.unhex("h").alias("value"))
     row = decode_frame(df, "value", 1, ["txn_id"]).collect()[0]
     assert (row["txn_id"], row["decode_error"]) == ("�a", None)
@@ -87,6 +88,7 @@ def test_encode_then_decode_round_trips(spark, texts):
 
 
 def test_charge_and_failure_cases_and_key_edges(spark):
+    # Keys and ids made up for the test.
     lulz = brute.frame(101, "lulz")
     rows = [
         (0, 0, b"good", lulz),
@@ -129,6 +131,7 @@ def test_routing_plan_stays_narrow_and_in_the_jvm(spark):
     assert "Python" not in text and "ArrowEval" not in text
 
 
+# Dropped lines made up for the test, broken ones included on purpose.
 @pytest.mark.parametrize(
     "line, expected",
     [
@@ -351,6 +354,7 @@ def test_stream_matches_batch_for_any_split(spark, tmp_path_factory, assignment,
     from keyroute.streaming.routing import JobPaths, RoutingSettings, read_routed_output, routed_rows
     from keyroute.streaming.routing import run_until_caught_up, start_file_sink
 
+    # Keys and values made up for the test; b"\x01" is a deliberately short frame.
     keys = [b"bad", b"good", None, b"BAD", b""]
     rows = [(o % 3, o, rnd.choice(keys), rnd.choice([brute.frame(101, f"t{o}"), None, b"\x01"])) for o in range(12)]
     # Each record lands in the file its assignment names; some also land a second time.
