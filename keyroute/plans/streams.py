@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyroute.operators.positions import collect_start_offsets, group_start_offsets, timestamp_start_offsets
 from keyroute.operators.decode import INPUT_TOPIC
 from keyroute.plans.batch import LEGACY_GROUP, REPLAY_FROM, input_records
-from keyroute.session import new_run_dir
+from keyroute.session import new_run_dir, scoped_conf, state_partitions
 from keyroute.sources.tables import read_table
 from keyroute.sources.topics import stream_topic_files
 from keyroute.streaming import lines as line_streams
@@ -53,10 +53,17 @@ def run_routing(
     """Route everything now in ``source_dir`` under one application's checkpoint; return its output."""
     source = stream_topic_files(spark, source_dir, file_glob, settings.max_files_per_trigger, recursive=recursive)
     rows = routed_rows(source, settings, strict=strict, starts=starts, unlisted=unlisted)
-    run_until_caught_up(start_file_sink(rows, paths, query_name=None), WAIT_SECONDS)
+    with _stream_sizing(spark):
+        query = start_file_sink(rows, paths, query_name=None)
+    run_until_caught_up(query, WAIT_SECONDS)
     return read_routed_output(spark, paths.output)
 
 
+def _stream_sizing(spark: SparkSession):
+    """Start a stateful stream with as many state partitions as the cluster has room for."""
+    return scoped_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions(spark))})
+
+
 def route_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the input topic, route and quarantine, and write every output from one read."""
     settings = RoutingSettings("txn-router")
@@ -120,7 +127,9 @@ def stream_source_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the input topic as a raw table, read as a stream from its earliest record."""
     run = new_run_dir(spark, "stream_source_landing")
     rows = landing_rows(stream_topic_files(spark, tables_dir, INPUT_FILE))
-    run_until_caught_up(start_landing(rows, f"{run}/table", f"{run}/checkpoint"), WAIT_SECONDS)
+    with _stream_sizing(spark):
+        query = start_landing(rows, f"{run}/table", f"{run}/checkpoint")
+    run_until_caught_up(query, WAIT_SECONDS)
     return spark.read.parquet(f"{run}/table").select(*LANDING_COLUMNS)
 
 

@@ -6,6 +6,8 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,33 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(shared_root(spark), "keyroute", job, f"{stamp}-{uuid.uuid4().hex[:12]}")
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Shuffle partitions for a new stateful stream: twice the cluster's cores, at least 8.
+
+    A stream fixes this number in its checkpoint when it first starts, and
+    adaptive execution can't change it later, so it follows the cluster
+    rather than a batch-tuned session setting.
+    """
+    return max(8, 2 * spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Set session settings for the duration of a block, then put the old values back.
+
+    A streaming query copies the session's settings when it starts, so
+    starting it inside the block is enough.
+    """
+    old = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -20,7 +20,7 @@ import argparse
 import os
 import sys
 
-from keyroute.session import build_session, shared_root, sizing_conf
+from keyroute.session import build_session, shared_root, sizing_conf, state_partitions
 from keyroute.sources.topics import stream_topic_files
 from keyroute.streaming.routing import (
     JobPaths,
@@ -49,7 +49,7 @@ def parse_settings(argv: list[str] | None = None) -> argparse.Namespace:
         "--state-partitions",
         type=int,
         default=None,
-        help="shuffle partitions, fixed for the checkpoint's state at its first start",
+        help="shuffle partitions, fixed for the checkpoint's state at its first start (default: twice the cores)",
     )
     parser.add_argument(
         "--input-bytes",
@@ -71,9 +71,9 @@ def main(argv: list[str] | None = None) -> int:
         dedupe_horizon=args.dedupe_horizon,
     )
     conf = sizing_conf(args.input_bytes) if args.input_bytes else {}
-    if args.state_partitions:
-        conf["spark.sql.shuffle.partitions"] = str(args.state_partitions)
     spark = build_session(f"keyroute-{settings.application_id}", args.master, conf)
+    partitions = args.state_partitions or state_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     root = args.output_root or os.path.join(shared_root(spark), "keyroute", "service")
     paths = JobPaths.for_application(root, settings.application_id)
     if args.bootstrap_servers:

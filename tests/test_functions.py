@@ -399,3 +399,13 @@ def test_sizing_conf():
     big = sizing_conf(100 << 40)
     assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
     assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 << 20)
+
+
+def test_scoped_conf_restores_the_session(spark):
+    from keyroute.session import scoped_conf, state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert state_partitions(spark) >= 8
