@@ -60,7 +60,7 @@ def run_routing(
 
 
 def _stream_sizing(spark: SparkSession):
-    """Start a stateful stream with as many state partitions as the cluster has room for."""
+    """Start a stream with state and shuffle partitions sized to the cluster, not to the session's batch setting."""
     return scoped_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions(spark))})
 
 
@@ -138,5 +138,7 @@ def upsert_key_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_dir(spark, "upsert_key_snapshot_stream")
     snapshot = KeySnapshot(spark, f"{run}/snapshot")
     source = stream_topic_files(spark, tables_dir, INPUT_FILE)
-    run_until_caught_up(start_key_snapshot(source, snapshot, f"{run}/checkpoint"), WAIT_SECONDS)
+    with _stream_sizing(spark):
+        query = start_key_snapshot(source, snapshot, f"{run}/checkpoint")
+    run_until_caught_up(query, WAIT_SECONDS)
     return snapshot.current()
