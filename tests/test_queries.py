@@ -389,3 +389,20 @@ def test_broker_records(spark, tables):
         headers = None if r["headers"] is None else tuple((h["key"], bytes(h["value"])) for h in r["headers"])
         got[(r["topic"], norm(r["key"]), norm(r["value"]), headers)] += 1
     assert got == want
+
+
+def test_export_then_import_round_trips(spark, tables):
+    """Exported lines parse back to the same key and id, for keys the line format can carry."""
+    from keyroute.operators.lines import parse_lines
+
+    exported = batch.export_keyed_lines(spark, tables)
+    parsed = {
+        (r["src_partition"], r["src_offset"]): (r["key"], r["txn_id"], r["parse_error"])
+        for r in parse_lines(exported).select("src_partition", "src_offset", "key", "txn_id", "parse_error").collect()
+    }
+    for pos, t in brute.txns(tables).items():
+        key = t["key"]
+        if t["decode_error"] is None and key is not None and ":" not in key and "\n" not in key and "\r" not in key:
+            if key.startswith("﻿"):
+                continue
+            assert parsed[pos] == (key, t["txn_id"], None), pos
