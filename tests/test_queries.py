@@ -402,7 +402,6 @@ def test_export_then_import_round_trips(spark, tables):
     }
     for pos, t in brute.txns(tables).items():
         key = t["key"]
-        if t["decode_error"] is None and key is not None and ":" not in key and "\n" not in key and "\r" not in key:
-            if key.startswith("﻿"):
-                continue
+        carried = key is not None and not any(c in key for c in ":\n\r") and not key.startswith("\ufeff")
+        if t["decode_error"] is None and carried:
             assert parsed[pos] == (key, t["txn_id"], None), pos
