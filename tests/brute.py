@@ -11,14 +11,14 @@ import datetime as dt
 import json
 import math
 import os
-import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
 BAD_MESSAGE = "That key was BAD"
 IDS = {"transaction-topic": 101, "charge-topic": 205, "failed-transactions": 206}
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0                　"
+# Characters with the Unicode White_Space property.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def load(tables_dir: str, name: str) -> list[dict]:
@@ -145,7 +145,7 @@ def sink(tables_dir):
 
 def parse_line(line: str):
     """(key, txn_id, parse_error) of one text line."""
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]
@@ -237,10 +237,3 @@ def close(a, b, rel=1e-9):
 
 def line_of(key_text, payload: str) -> str:
     return ("null" if key_text is None else key_text) + ":" + payload
-
-
-def is_float(x):
-    return isinstance(x, float)
-
-
-WS_RE = re.compile(f"[{re.escape(WHITE_SPACE)}]")

@@ -147,7 +147,7 @@ def test_routing_plan_stays_narrow_and_in_the_jvm(spark):
         ('k:{"TXN_ID": "x"}', (None, None, "missing_txn_id")),
         ('k:{"txn_id": "x"} trailing', (None, None, "bad_json")),
         ('k:["x"]', (None, None, "bad_json")),
-        ("﻿bom:{\"txn_id\": \"x\"}\r", ("bom", "x", None)),
+        ("\ufeffbom:{\"txn_id\": \"x\"}\r", ("bom", "x", None)),
         (' pad : { "txn_id" : "y", "extra": 1 } ', (" pad ", "y", None)),
         ('null:{"txn_id": "\\u00e9\\n"}', ("null", "é\n", None)),
         ("   ", (None, None, "no_separator")),
