@@ -171,7 +171,7 @@ def test_json_object_escapes(spark):
 
 
 def test_near_bad_keys(spark):
-    keys = ["bad", " bad", "BAD", "Bad\t", "　bAd ", "bаd", "bad́", "ba d", None, "", "bad\x1c"]
+    keys = ["bad", " bad", "BAD", "Bad\t", "\u3000bAd\xa0", "b\u0430d", "bad\u0301", "ba d", None, "", "bad\x1c"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = [r[0] for r in df.select(is_near_bad_key(F.col("k"))).collect()]
     assert got == [False, True, True, True, True, False, False, False, False, False, False]
