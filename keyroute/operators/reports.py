@@ -71,6 +71,7 @@ def hot_keys_top_k(txns: DataFrame, k: int = 10) -> DataFrame:
     total = per_key.agg(F.sum("records"))
     order = [F.col("records").desc(), F.col("key_bytes").asc()]
     top = per_key.where(F.col("key_bytes").isNotNull()).orderBy(*order).limit(k)
+    # The ranking window has no partition, but it only ever sees the k rows kept above.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("key_bytes").alias("key"),
