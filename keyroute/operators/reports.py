@@ -29,13 +29,19 @@ def decode_error_summary(txns: DataFrame) -> DataFrame:
 def schema_id_usage(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Records per (topic, schema id in the frame header), with the registered subject.
 
-    ``records`` holds distinct records of any topics. Frames shorter than a
-    header or with a non-zero magic byte are left out. The registry is joined
-    after aggregation, so it meets one row per (topic, schema id).
+    ``records`` holds records of any topics, copies included; each
+    (topic, partition, offset) counts once. Frames shorter than a header or
+    with a non-zero magic byte are left out. The schema id is read before
+    copies are dropped (copies share their bytes), so that shuffle carries
+    four bytes per record instead of the frame. The registry is joined after
+    aggregation, so it meets one row per (topic, schema id).
     """
+    position = ("topic", "partition", "offset")
+    framed = records.select(*position, schema_id(F.col("value")).alias("schema_id")).where(
+        F.col("schema_id").isNotNull()
+    )
     counted = (
-        records.select("topic", schema_id(F.col("value")).alias("schema_id"))
-        .where(F.col("schema_id").isNotNull())
+        distinct_records(framed, position)
         .groupBy("topic", "schema_id")
         .agg(F.count(F.lit(1)).alias("records"))
     )

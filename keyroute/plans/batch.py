@@ -252,8 +252,7 @@ def decode_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_id_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic and frame schema id, with the registered subject."""
     both = input_records(spark, tables_dir).unionByName(output_topic_records(spark, tables_dir))
-    distinct = distinct_records(both, ("topic", "partition", "offset"))
-    return reports.schema_id_usage(distinct, read_table(spark, tables_dir, "schema_versions"))
+    return reports.schema_id_usage(both, read_table(spark, tables_dir, "schema_versions"))
 
 
 def routing_counts_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
