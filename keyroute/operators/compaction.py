@@ -56,13 +56,17 @@ def deleted_keys(records: DataFrame) -> DataFrame:
     """Keys whose last record is a tombstone, with how many records came before it.
 
     Counting earlier records needs distinct records, so copies are removed
-    first by position; the per-key count and last record are then combined
-    map-side.
+    first by position. Only whether a value is null matters here, so the
+    records shrink to a flag before that shuffle; the per-key count and last
+    record are then combined map-side.
     """
-    keyed = distinct_records(records.where(F.col("key").isNotNull()))
-    last = F.max_by(F.struct("offset", "value", "timestamp"), F.col("offset")).alias("__last")
-    per_key = keyed.groupBy("partition", "key").agg(last, F.count(F.lit(1)).alias("__n"))
-    return per_key.where(F.col("__last.value").isNull()).select(
+    keyed = records.where(F.col("key").isNotNull()).select(
+        "partition", "key", "offset", "timestamp", F.col("value").isNull().alias("tombstone")
+    )
+    distinct = distinct_records(keyed)
+    last = F.max_by(F.struct("offset", "tombstone", "timestamp"), F.col("offset")).alias("__last")
+    per_key = distinct.groupBy("partition", "key").agg(last, F.count(F.lit(1)).alias("__n"))
+    return per_key.where(F.col("__last.tombstone")).select(
         F.col("partition").alias("src_partition"),
         "key",
         utf8_text(F.col("key")).alias("key_text"),
