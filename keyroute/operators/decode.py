@@ -43,14 +43,15 @@ def distinct_transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID)
     Records are decoded before copies are dropped. The aggregate that drops
     them then sits between the decoding and any filter on its results, so
     the optimizer filters on the decoded columns instead of copying the whole
-    decoding expression into the filter condition. Records are hashed by
-    position first, so decoding runs after the shuffle in as many tasks as
-    it has partitions, and the aggregate reuses that partitioning. The key
-    text is derived last.
+    decoding expression into the filter condition. Decoding runs at the
+    scan, so the shuffle by position carries only the decoded columns a
+    query uses (a report of decode errors shuffles no frames), and the
+    aggregate reuses that partitioning. The key text is derived last.
     """
-    spread = records.repartition("partition", "offset")
-    decoded = transactions(spread, schema_id, key_text=False).dropDuplicates(["src_partition", "src_offset"])
-    return decoded.withColumn("key", utf8_text(F.col("key_bytes")))
+    decoded = transactions(records, schema_id, key_text=False)
+    spread = decoded.repartition("src_partition", "src_offset")
+    distinct = spread.dropDuplicates(["src_partition", "src_offset"])
+    return distinct.withColumn("key", utf8_text(F.col("key_bytes")))
 
 
 def decode_transactions(records: DataFrame) -> DataFrame:
@@ -82,9 +83,9 @@ def output_records(records: DataFrame) -> DataFrame:
 
 
 def distinct_output_records(records: DataFrame) -> DataFrame:
-    """:func:`output_records` over distinct records, decoded after hashing by position and before copies are dropped."""
-    spread = records.repartition("topic", "partition", "offset")
-    return output_records(spread).dropDuplicates(["topic", "src_partition", "src_offset"])
+    """:func:`output_records` over distinct records, decoded at the scan, before copies are dropped."""
+    spread = output_records(records).repartition("topic", "src_partition", "src_offset")
+    return spread.dropDuplicates(["topic", "src_partition", "src_offset"])
 
 
 def decode_sink_records(records: DataFrame) -> DataFrame:
