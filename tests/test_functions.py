@@ -409,3 +409,18 @@ def test_scoped_conf_restores_the_session(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert state_partitions(spark) >= 8
+
+
+def test_first_matching_rule_wins(spark):
+    from keyroute.operators.routing import Rule, branch_first_match
+
+    # Keys made up for the test: short keys meet the first rule, "bad" only the second.
+    rows = [(0, 0, b"bad", brute.frame(101, "a")), (0, 1, b"", brute.frame(101, "b")), (0, 2, b"ok", brute.frame(101, "c"))]
+    txns = transactions(records(spark, rows))
+    rules = [
+        Rule(F.octet_length(F.col("key_bytes")) < 3, "key too short"),
+        Rule(F.col("key_bytes") == F.lit(bytearray(b"bad")), "That key was BAD"),
+    ]
+    got = [(r["route"], r["error"]) for r in branch_first_match(txns, rules).orderBy("src_offset").collect()]
+    assert got == [("failed", "That key was BAD"), ("failed", "key too short"), ("failed", "key too short")]
+    assert [r["route"] for r in branch_first_match(txns, []).collect()] == ["charge"] * 3
