@@ -37,6 +37,11 @@ def parse_settings(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--input-topic", default=RoutingSettings.input_topic)
     parser.add_argument("--charge-topic", default=RoutingSettings.charge_topic)
     parser.add_argument("--failure-topic", default=RoutingSettings.failure_topic)
+    parser.add_argument(
+        "--quarantine-topic",
+        default="transaction-quarantine",
+        help="broker topic for undecodable records, sent unchanged with their decode error in a header",
+    )
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="landed topic folder to stream")
     source.add_argument("--bootstrap-servers", help="brokers to read and write topics on")
@@ -77,7 +82,9 @@ def main(argv: list[str] | None = None) -> int:
     root = args.output_root or os.path.join(shared_root(spark), "keyroute", "service")
     paths = JobPaths.for_application(root, settings.application_id)
     if args.bootstrap_servers:
-        query = start_broker_routing(spark, args.bootstrap_servers, settings, paths.checkpoint)
+        query = start_broker_routing(
+            spark, args.bootstrap_servers, settings, paths.checkpoint, quarantine_topic=args.quarantine_topic
+        )
     else:
         source = stream_topic_files(spark, args.input, max_files_per_trigger=settings.max_files_per_trigger)
         rows = routed_rows(source, settings, strict=args.strict)
