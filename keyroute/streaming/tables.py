@@ -14,6 +14,9 @@ from keyroute.sources.topics import drop_stream_copies
 
 LANDING_COLUMNS = ("src_partition", "src_offset", "key", "value", "ts", "headers")
 SNAPSHOT_COLUMNS = ("src_partition", "key", "src_offset", "txn_id", "decode_error", "ts")
+SNAPSHOT_SCHEMA = (
+    "src_partition INT, key BINARY, src_offset BIGINT, txn_id STRING, decode_error STRING, ts TIMESTAMP"
+)
 # What a stored snapshot version holds per key: its last record, tombstones included.
 _STORED_COLUMNS = ("partition", "key", "offset", "value", "timestamp")
 
@@ -91,13 +94,20 @@ class KeySnapshot:
         """
         if batch_id not in self._written:
             return
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._version_path(batch_id))
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, fs = self._hadoop_path(self._version_path(batch_id))
+        fs.delete(path, True)
         self._written.discard(batch_id)
 
+    def _hadoop_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def current(self) -> DataFrame:
-        """The snapshot as of the last merged batch: one decoded row per live key."""
+        """The snapshot as of the last merged batch: one decoded row per live key; empty before any batch."""
+        path, fs = self._hadoop_path(self.root)
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
         stored = self.spark.read.parquet(self.root)
         newest = stored.agg(F.max("version"))
         live = stored.where(F.col("version") == newest.scalar()).where(F.col("value").isNotNull())

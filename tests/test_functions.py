@@ -424,3 +424,10 @@ def test_first_matching_rule_wins(spark):
     got = [(r["route"], r["error"]) for r in branch_first_match(txns, rules).orderBy("src_offset").collect()]
     assert got == [("failed", "That key was BAD"), ("failed", "key too short"), ("failed", "key too short")]
     assert [r["route"] for r in branch_first_match(txns, []).collect()] == ["charge"] * 3
+
+
+def test_key_snapshot_is_empty_before_any_batch(spark, tmp_path):
+    from keyroute.streaming.tables import SNAPSHOT_COLUMNS, KeySnapshot
+
+    empty = KeySnapshot(spark, str(tmp_path / "never-written")).current()
+    assert empty.count() == 0 and tuple(empty.columns) == SNAPSHOT_COLUMNS
