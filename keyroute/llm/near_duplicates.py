@@ -26,26 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyroute.llm.components import components
+from keyroute.llm.slots import packed, shared_table, slots
 from keyroute.llm.tables import map_batches, stored
-from keyroute.llm.words import hash_shingles, hash_words, mix, smaller_batches
+from keyroute.llm.words import hash_shingles, hash_words, smaller_batches
 
 SKETCH_SIZE = 64
 
-# Counters of values, or flags of documents, that all tasks share: 4 MB, whatever the input.
-_TABLE = 1 << 20
-
-
-def _slots(values: np.ndarray) -> np.ndarray:
-    return (mix(values) >> np.uint64(44)).astype(np.int64)
-
-
-def _packed(column: pa.Array) -> np.ndarray:
-    """The 64-bit values in a column of packed hashes or of ids."""
-    if pa.types.is_integer(column.type):
-        return column.drop_null().to_numpy().view(np.uint64)
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
-
-
 def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, content, sketch): the size of each document's set, a digest of it, and its smallest hashes."""
 
@@ -64,19 +50,6 @@ def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), sketch, "doc_id BIGINT, n_shingles BIGINT, content BINARY, sketch BINARY")
 
 
-def _shared_table(rows: DataFrame) -> np.ndarray:
-    """How many of the values in the only column of ``rows`` fall on each slot of one table for all tasks."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(_TABLE, np.uint32)
-        for batch in batches:
-            table += np.bincount(_slots(_packed(batch.column(0))), minlength=_TABLE).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()])], ["table"])
-
-    tables = map_batches(rows, count, "table BINARY").rdd.map(lambda row: np.frombuffer(row[0], np.uint32))
-    return tables.treeReduce(lambda one, other: one + other)
-
-
 def _listed(size: int, similarity: float, whole: bool) -> int:
     """How many of its rarest values list a set or a sketch, so that it meets every similar one.
 
@@ -98,16 +71,16 @@ def _inverted_lists(sets: DataFrame, column: str, similarity: float) -> DataFram
     that its values are common. How common a value is only decides the order,
     so counts that share a slot cost time but no result.
     """
-    counts = sets.sparkSession.sparkContext.broadcast(_shared_table(sets.select(column)))
+    counts = sets.sparkSession.sparkContext.broadcast(shared_table(sets.select(column)))
     whole = column == "shingles"
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("n_shingles").to_pylist()
             values, ranks, lengths = [np.zeros(0, np.uint64)], [], []
-            for size, packed in zip(sizes, batch.column(column).to_pylist()):
-                own = np.frombuffer(packed, np.uint64)
-                found = counts.value[_slots(own)]
+            for size, hashes in zip(sizes, batch.column(column).to_pylist()):
+                own = np.frombuffer(hashes, np.uint64)
+                found = counts.value[slots(own)]
                 values.append(own[np.lexsort((own, found))[: _listed(size, similarity, whole)]])
                 lengths.append(len(values[-1]))
                 ranks.append(-int(np.log2(found).mean() * 1000))
@@ -158,15 +131,15 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     A table of flags keeps nearly all other documents from being hashed and
     moved; the join then drops those that share a flag by chance.
     """
-    flags = documents.sparkSession.sparkContext.broadcast(_shared_table(wanted) > 0)
+    flags = documents.sparkSession.sparkContext.broadcast(shared_table(wanted) > 0)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _packed(batch.column("doc_id").fill_null(0))
-            for part in smaller_batches([batch.filter(pa.array(flags.value[_slots(ids)]))], "text"):
+            ids = packed(batch.column("doc_id").fill_null(0))
+            for part in smaller_batches([batch.filter(pa.array(flags.value[slots(ids)]))], "text"):
                 hashes, bounds = hash_words(part.column("text"))
                 sets = [hash_shingles(hashes[a:b], words).tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-                sizes = [len(packed) // 8 for packed in sets]
+                sizes = [len(hashes) // 8 for hashes in sets]
                 columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingles"])
 

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyroute.llm import byte_bpe, near_duplicates, quality_rules, source_mixing, spot_signatures, token_counts, token_shards, url_filter
+from keyroute.llm import (
+    byte_bpe,
+    chat_roles,
+    language_model,
+    near_duplicates,
+    quality_rules,
+    source_mixing,
+    spot_signatures,
+    token_counts,
+    token_shards,
+    url_filter,
+)
 from keyroute.llm.tables import stored
 from keyroute.session import new_run_dir
 from keyroute.sources.tables import read_table
@@ -52,6 +63,11 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, similarity=0.85)
 
 
+def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the roles of every conversation's turns and render them."""
+    return chat_roles.format_chats(read_table(spark, tables_dir, "conversations"))
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count every document's tokens, and flag those that exceed a context of 2,048."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -72,6 +88,14 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a language model that has seen nine tenths of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = language_model.score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document, and compare it with an edited version and with the next document."""
     found = spot_signatures.fingerprint_edits(read_table(spark, tables_dir, "documents"))

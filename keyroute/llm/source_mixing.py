@@ -51,13 +51,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, rounds:
     sum to the share ``budget`` of all tokens as far as no document has to be
     repeated: probabilities stay at most 1, and what a full cell can't give is
     taken from others in the same margin. It ends when no share is off by more
-    than ``tolerance``, or after ``rounds``.
+    than ``tolerance``, when five more rounds hardly help, as with targets that
+    can't be met together, or after ``rounds``.
     """
     for margin, target in targets.items():
         wanted = target.select(F.col(margin).alias("value"), F.col("target").alias(f"{margin}_target"))
         cells = cells.join(wanted, F.col(margin).eqNullSafe(F.col("value")), "left").drop("value").fillna(0.0, f"{margin}_target")
     everything = F.sum("tokens").over(Window.partitionBy())
     cells = stored(cells.withColumn("wanted", budget * everything).withColumn("probability", F.lit(float(budget))), "cells")
+    worst = float("inf")
     for first in range(0, rounds, 5):
         for _ in range(5):
             for margin in targets:
@@ -69,7 +71,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, rounds:
             F.abs(F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(m)) / F.col("wanted") - F.col(f"{m}_target"))
             for m in targets
         ])
-        if (cells.select(off.alias("off")).agg(F.max("off")).first()[0] or 0.0) <= tolerance:
+        before, worst = worst, cells.select(off.alias("off")).agg(F.max("off")).first()[0] or 0.0
+        if worst <= tolerance or worst > 0.9 * before:
             break
     return cells
 
