@@ -32,6 +32,10 @@ from keyroute.llm.words import hash_shingles, hash_words, smaller_batches
 
 SKETCH_SIZE = 64
 
+# Similar documents meet in at least this many lists, unless they are very short.
+# A quoted passage brings others together in fewer.
+MEETINGS = 8
+
 def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, content, sketch): the size of each document's set, a digest of it, and its smallest hashes."""
 
@@ -50,22 +54,26 @@ def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), sketch, "doc_id BIGINT, n_shingles BIGINT, content BINARY, sketch BINARY")
 
 
-def _listed(size: int, similarity: float, whole: bool) -> int:
-    """How many of its rarest values list a set or a sketch, so that it meets every similar one.
+def _listed(size: int, similarity: float, whole: bool) -> tuple[int, int]:
+    """How many of its rarest values list a set or a sketch, and in how many lists it then meets every similar one.
 
     Of a set's values, at least the share ``similarity`` is in any similar
     set. Where sketches don't hold whole sets, the shared part of a sketch
     varies by chance; six standard deviations are allowed for.
     """
-    kept = size if whole else min(size, SKETCH_SIZE)
+    if whole:
+        return size - math.ceil(similarity * size - 1e-9) + 1, 1
+    kept = min(size, SKETCH_SIZE)
     shared = similarity * kept
-    if kept < size or not whole and size > similarity * SKETCH_SIZE:
+    if size > similarity * SKETCH_SIZE:
         shared -= 6 * math.sqrt(kept * similarity * (1 - similarity))
-    return min(kept, kept - math.ceil(shared - 1e-9) + 1)
+    shared = max(1, math.ceil(shared - 1e-9))
+    meetings = min(MEETINGS, shared)
+    return kept - shared + meetings, meetings
 
 
 def _inverted_lists(sets: DataFrame, column: str, similarity: float) -> DataFrame:
-    """Each document under its rarest values: (value, doc_id, size, place, rank).
+    """Each document under its rarest values: (value, doc_id, size, place, rank, meetings).
 
     ``place`` counts its values from the rarest, from 1; a low ``rank`` means
     that its values are common. How common a value is only decides the order,
@@ -77,22 +85,24 @@ def _inverted_lists(sets: DataFrame, column: str, similarity: float) -> DataFram
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("n_shingles").to_pylist()
-            values, ranks, lengths = [np.zeros(0, np.uint64)], [], []
+            values, ranks, lengths, meetings = [np.zeros(0, np.uint64)], [], [], []
             for size, hashes in zip(sizes, batch.column(column).to_pylist()):
                 own = np.frombuffer(hashes, np.uint64)
                 found = counts.value[slots(own)]
-                values.append(own[np.lexsort((own, found))[: _listed(size, similarity, whole)]])
-                lengths.append(len(values[-1]))
+                length, least = _listed(size, similarity, whole)
+                values.append(own[np.lexsort((own, found))[:length]])
+                lengths.append(length)
+                meetings.append(least)
                 ranks.append(-int(np.log2(found).mean() * 1000))
             of = np.repeat(np.arange(len(batch)), lengths)
             place = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + 1
             columns = [
                 pa.array(np.concatenate(values).view(np.int64)), batch.column("doc_id").take(pa.array(of)),
-                pa.array(np.array(sizes)[of]), pa.array(place), pa.array(np.array(ranks)[of]),
+                pa.array(np.array(sizes)[of]), pa.array(place), pa.array(np.array(ranks)[of]), pa.array(np.array(meetings)[of]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["value", "doc_id", "size", "place", "rank"])
+            yield pa.RecordBatch.from_arrays(columns, ["value", "doc_id", "size", "place", "rank", "meetings"])
 
-    schema = "value BIGINT, doc_id BIGINT, size BIGINT, place BIGINT, rank BIGINT"
+    schema = "value BIGINT, doc_id BIGINT, size BIGINT, place BIGINT, rank BIGINT, meetings BIGINT"
     return map_batches(sets.select("doc_id", "n_shingles", column), listed, schema)
 
 
@@ -166,9 +176,11 @@ def _links_between(lists: DataFrame, grouped: DataFrame, documents: DataFrame, w
     hardly each other.
     """
     members = lists.where("members > 2 and doc_id != hub").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.select("value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    members = members.select("value", "doc_id", "meetings", F.coalesce("component", "doc_id").alias("component"))
     split = members.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = stored(members.join(split, "value", "left_semi").select("doc_id", "component").distinct(), "apart")
+    # If either of two were the hub of a list they share, they would have been compared.
+    apart = members.join(split, "value", "left_semi").groupBy("doc_id", "component", "meetings").count()
+    apart = stored(apart.where("count >= meetings").select("doc_id", "component"), "apart")
     sets = stored(_full_sets(documents, apart.select("doc_id"), words), "sets")
     entries = stored(_inverted_lists(sets, "shingles", similarity).join(apart, "doc_id"), "entries")
     one, other = entries.alias("one"), entries.alias("other")
@@ -210,7 +222,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     hubs = entries.groupBy("value").agg(F.count("*").alias("members"), F.min(F.struct("rank", "doc_id", "size")).alias("hub"))
     lists = stored(
         entries.join(hubs.where("members > 1"), "value").select(
-            "value", "doc_id", "size", "members", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")
+            "value", "doc_id", "size", "meetings", "members", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")
         ),
         "lists",
     )
