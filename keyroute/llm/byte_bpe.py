@@ -138,7 +138,7 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._cache: dict[bytes, tuple[int, ...]] = {}
+        self._cache: dict[int, tuple[int, ...]] = {}  # tokens by the piece's hash
         size = max(ranks.values(), default=-1) + 1
         tokens = [b""] * size
         for token, rank in ranks.items():
@@ -221,12 +221,12 @@ class ByteBpe:
         byte_of = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
         filled = ends[:-1][np.diff(ends) > 0]
         starts = byte_of[piece_starts(chars, np.searchsorted(byte_of, filled))]
-        _, first, of = np.unique(hash_runs(np.frombuffer(raw, np.uint8), starts), return_index=True, return_inverse=True)
-        pieces = [raw[a:b] for a, b in zip(starts[first].tolist(), np.append(starts[1:], len(raw))[first].tolist())]
-        known = self._cache
-        for piece in pieces:
+        found, first, of = np.unique(hash_runs(np.frombuffer(raw, np.uint8), starts), return_index=True, return_inverse=True)
+        known, begins, stops = self._cache, starts[first].tolist(), np.append(starts[1:], len(raw))[first].tolist()
+        pieces = found.tolist()
+        for piece, begin, end in zip(pieces, begins, stops):
             if piece not in known:
-                known[piece] = self.merge(piece)
+                known[piece] = self.merge(raw[begin:end])
         tokens = [known[piece] for piece in pieces]
         if len(known) > _CACHED_PIECES:
             known.clear()

@@ -120,7 +120,7 @@ def group_limits(measured: DataFrame, spread: float = 4.0, min_documents: int =
     )
     merged = [F.kll_merge_agg_double(name, sketch_size).alias(name) for name in names]
     language = sketches.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    corpus = sketches.groupBy().agg(F.sum("n").alias("n"), *merged)
+    corpus = sketches.groupBy().agg(F.sum("n").alias("n"), *merged).where("n > 0")
 
     def limits(groups: DataFrame) -> Column:
         bounds = []

@@ -34,7 +34,7 @@ def text_topic(text: Column, patterns: dict[str, str] = TOPIC_PATTERNS) -> Colum
 
 def token_weight(text: Column) -> Column:
     """Words of a text, as a measure of the tokens that training would see."""
-    return F.size(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")).cast("double")
+    return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("double")
 
 
 def smoothed_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
@@ -98,10 +98,10 @@ def mix_sources(
     texts weigh one token. Input columns with the result's names are replaced.
     """
     kept = without(documents, "topic", "tokens", "probability", "kept").columns
-    weighed = documents.select(
+    weighed = stored(documents.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("source"), F.col("lang"),
         text_topic(F.col(text)).alias("topic"), token_weight(F.col(text)).alias("tokens"), F.xxhash64(doc_id, F.lit(seed)).alias("draw"),
-    )
+    ), "weighed")
     cells = stored(weighed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "tokens")
     cells = rake(cells, targets or {margin: smoothed_targets(cells, margin, power) for margin in MARGINS}, budget)
     same = F.lit(True)

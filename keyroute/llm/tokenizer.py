@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from keyroute.llm.words import distinct_words, spread
 
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 20
 
 
 class WordTokenizer:
@@ -26,22 +26,21 @@ class WordTokenizer:
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
-        self._cache: dict[str, list[int]] = {}
+        self._cache: dict[int, bytes] = {}  # ids by the word's hash
         self.size = self._library.get_vocab_size(with_added_tokens=True)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the range of ids of each text; null counts as empty."""
-        words, of, bounds = distinct_words(texts)
         known = self._cache
-        missing = [word for word in words if word not in known]
-        for word, encoded in zip(missing, self._library.encode_batch_fast(missing, add_special_tokens=False)):
-            known[word] = encoded.ids
-        ids = [known[word] for word in words]
+        hashes, missing, of, bounds = distinct_words(texts, known)
+        for word, encoded in zip(missing, self._library.encode_batch_fast(list(missing.values()), add_special_tokens=False)):
+            known[word] = array("I", encoded.ids).tobytes()
+        ids = [known[word] for word in hashes]
         if len(known) > _CACHED_WORDS:
             known.clear()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         ends = np.concatenate([[0], np.cumsum(lengths[of])])
-        return spread(np.fromiter(chain.from_iterable(ids), np.int64), lengths, of), ends[bounds]
+        return spread(np.frombuffer(b"".join(ids), np.uint32).astype(np.int64), lengths, of), ends[bounds]
 
 
 @cache

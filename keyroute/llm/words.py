@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,15 +76,19 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(data, starts, _VALUE), bounds
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words as written, the number of each word in the texts, and the range of words of each text."""
+def distinct_words(texts: pa.Array, known: Container[int]) -> tuple[list[int], dict[int, str], np.ndarray, np.ndarray]:
+    """The hashes of the distinct words as written, and the words whose hash isn't ``known``.
+
+    Also returns the number of each word of the texts among the distinct ones,
+    and the range of words of each text.
+    """
     data, ends = text_bytes(texts)
     starts, bounds = word_starts(data, ends)
-    _, first, of = np.unique(hash_runs(data, starts, _CASED), return_index=True, return_inverse=True)
-    raw, stops = data.tobytes(), np.append(starts[1:], len(data))
-    spaces = bytes(_SPACES)
-    words = [raw[a:b].rstrip(spaces).decode() for a, b in zip(starts[first].tolist(), stops[first].tolist())]
-    return words, of, bounds
+    found, first, of = np.unique(hash_runs(data, starts, _CASED), return_index=True, return_inverse=True)
+    raw, stops, hashes = data.tobytes(), np.append(starts[1:], len(data)), found.tolist()
+    new = np.flatnonzero([h not in known for h in hashes])
+    spans = zip(found[new].tolist(), starts[first[new]].tolist(), stops[first[new]].tolist())
+    return hashes, {h: raw[a:b].rstrip(bytes(_SPACES)).decode() for h, a, b in spans}, of, bounds
 
 
 def spread(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
