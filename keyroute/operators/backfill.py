@@ -8,6 +8,7 @@ given, ``bad`` included, and a null key publishes a keyless record.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +47,16 @@ def backfill_rejects(requests: DataFrame) -> DataFrame:
 
 
 def write_batches(published: DataFrame, folder: str) -> None:
-    """Write published records into a topic folder, one subfolder per backfill batch.
+    """Append published records to a topic folder, one subfolder per backfill batch.
 
-    Only the batches present in ``published`` are replaced, so publishing a
-    batch again (a retried job, a batch loaded twice) replaces its records
-    instead of appending them a second time.
+    Requests that the folder already holds are left out, so publishing a batch
+    again (a retried job, a batch loaded twice) changes nothing, and a later
+    part of a batch joins the earlier ones.
     """
-    (
-        published.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(folder)
-    )
+    try:
+        held = published.sparkSession.read.parquet(folder).select(F.col("batch_id").cast("bigint"), "row_no")
+        published = published.join(held, ["batch_id", "row_no"], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    published.write.mode("append").partitionBy("batch_id").parquet(folder)

@@ -85,20 +85,9 @@ def timestamp_start_offsets(records: DataFrame, since) -> DataFrame:
     )
 
 
-# Most topic partitions a start-position table may hold; a topic has one row
-# per partition, so this bound is what makes collecting it safe.
-MAX_TOPIC_PARTITIONS = 100_000
-
-
 def collect_start_offsets(starts: DataFrame) -> dict[int, int]:
-    """Start positions as {partition: offset}, fixed at the moment the job starts.
-
-    A start table holds one row per topic partition, so it is small by
-    construction; larger input is refused rather than pulled to the driver.
-    """
-    rows = starts.select("src_partition", "start_offset").limit(MAX_TOPIC_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOPIC_PARTITIONS:
-        raise ValueError(f"more than {MAX_TOPIC_PARTITIONS} start positions; expected one per topic partition")
+    """Start positions as {partition: offset}, fixed at the moment the job starts: one entry per topic partition."""
+    rows = starts.select("src_partition", "start_offset").collect()
     return {int(r["src_partition"]): int(r["start_offset"]) for r in rows}
 
 
@@ -150,7 +139,8 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size:
     """How far each consumer group is behind on each partition of ``topic``.
 
     ``lag_records`` counts distinct records at or after the committed offset;
-    ``offset_lag`` is the distance to one past the last offset, at least 0.
+    ``offset_lag`` is the distance to one past the last offset, at least 0, and
+    null for a partition without records.
     Positions are hashed once by partition and block of offsets: copies are
     dropped there, records are counted per block without another shuffle,
     and only the block holding a commit is scanned record by record.
@@ -195,7 +185,9 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size:
         "committed_offset",
         "end_offset",
         (F.coalesce("__later", F.lit(0)) + F.coalesce("__same", F.lit(0))).cast("bigint").alias("lag_records"),
-        F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0)).alias("offset_lag"),
+        F.when(
+            F.col("end_offset").isNotNull(), F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))
+        ).alias("offset_lag"),
     )
 
 

@@ -3,64 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from keyroute.operators.positions import MAX_TOPIC_PARTITIONS
 from keyroute.sources.topics import distinct_records
 
-# Above this cap the read falls back to a plain sort of distinct records.
-_PROBE_LIMIT = 100_000
 
+def first_records(records: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` distinct records by partition, then offset; ``n <= 0`` means no cap.
 
-def _topic_partitions(records: DataFrame) -> list[int]:
-    """The partitions present, ascending; at most one value per topic partition."""
-    rows = records.select("partition").distinct().limit(MAX_TOPIC_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOPIC_PARTITIONS:
-        raise ValueError(f"more than {MAX_TOPIC_PARTITIONS} partitions in one topic")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def _first_offsets(records: DataFrame, partition: int, n: int) -> list[int]:
-    """The n+1 smallest distinct offsets of one partition, or all of them when it has fewer.
-
-    Each probe filters on the partition, which reaches the Parquet scan, and
-    keeps a top-L per task, so no shuffle happens: among the L smallest rows
-    every offset below the largest one seen is complete. L grows until more
-    than n distinct offsets show up or the partition runs out.
-    """
-    offsets = records.where(F.col("partition") == partition).select("offset")
-    limit = 2 * n
-    while True:
-        rows = offsets.orderBy("offset").limit(limit).collect()
-        seen = sorted({r[0] for r in rows})
-        if len(seen) > n or len(rows) < limit:
-            return seen[: n + 1]
-        limit *= 4
-
-
-def _position_bound(records: DataFrame, n: int) -> tuple[int, int] | None:
-    """Position of the n-th distinct record in (partition, offset) order, or None if fewer exist.
-
-    Partitions are probed in order, so usually only the first is read.
+    Positions alone are ranked, and only the records at the first ``n`` of them
+    are then fetched, so frames are never sorted.
     """
-    need = n
-    for partition in _topic_partitions(records):
-        seen = _first_offsets(records, partition, need)
-        if len(seen) >= need:
-            return partition, seen[need - 1]
-        need -= len(seen)
-    return None
-
-
-def first_records(records: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` distinct records by partition, then offset; ``n <= 0`` means no cap."""
     if n <= 0:
         return distinct_records(records)
-    if n > _PROBE_LIMIT:
-        return distinct_records(records).orderBy("partition", "offset").limit(n)
-    bound = _position_bound(records, n)
-    if bound is None:
-        return distinct_records(records)
-    part, off = bound
-    head = records.where((F.col("partition") < part) | ((F.col("partition") == part) & (F.col("offset") <= off)))
-    return distinct_records(head)
+    first = records.select("partition", "offset").distinct().orderBy("partition", "offset").limit(n)
+    return distinct_records(records.join(first, ["partition", "offset"], "left_semi"))

@@ -62,7 +62,9 @@ def routing_counts_by_partition(routed: DataFrame) -> DataFrame:
 
 def hourly_route_counts(routed: DataFrame) -> DataFrame:
     """Routed records per hour of their own create time (UTC) and route."""
-    hour = F.to_timestamp(F.date_trunc("hour", F.col("ts")))
+    # By arithmetic: date_trunc would follow the session's time zone.
+    micros = F.unix_micros(F.col("ts"))
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
     return routed.groupBy(hour.alias("hour"), "route").agg(F.count(F.lit(1)).alias("records"))
 
 

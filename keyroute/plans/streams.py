@@ -36,7 +36,6 @@ from keyroute.streaming.tables import (
 
 INPUT_FILE = "txn_records.parquet"
 LINES_FILE = "txn_lines.parquet"
-WAIT_SECONDS = 1800
 
 
 def run_routing(
@@ -55,7 +54,7 @@ def run_routing(
     rows = routed_rows(source, settings, strict=strict, starts=starts, unlisted=unlisted)
     with _stream_sizing(spark):
         query = start_file_sink(rows, paths, query_name=None)
-    run_until_caught_up(query, WAIT_SECONDS)
+    run_until_caught_up(query)
     return read_routed_output(spark, paths.output)
 
 
@@ -119,7 +118,7 @@ def route_keyed_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream dropped line files, parse and route them, quarantining lines that don't parse."""
     paths = JobPaths.for_application(new_run_dir(spark, "route_keyed_lines_stream"), "line-router")
     rows = line_streams.route_lines(line_streams.stream_line_table(spark, tables_dir, LINES_FILE))
-    run_until_caught_up(start_file_sink(rows, paths), WAIT_SECONDS)
+    run_until_caught_up(start_file_sink(rows, paths))
     return spark.read.parquet(paths.output).select(*line_streams.ROUTED_LINE_COLUMNS)
 
 
@@ -129,7 +128,7 @@ def stream_source_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = landing_rows(stream_topic_files(spark, tables_dir, INPUT_FILE))
     with _stream_sizing(spark):
         query = start_landing(rows, f"{run}/table", f"{run}/checkpoint")
-    run_until_caught_up(query, WAIT_SECONDS)
+    run_until_caught_up(query)
     return spark.read.parquet(f"{run}/table").select(*LANDING_COLUMNS)
 
 
@@ -140,5 +139,5 @@ def upsert_key_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFram
     source = stream_topic_files(spark, tables_dir, INPUT_FILE)
     with _stream_sizing(spark):
         query = start_key_snapshot(source, snapshot, f"{run}/checkpoint")
-    run_until_caught_up(query, WAIT_SECONDS)
+    run_until_caught_up(query)
     return snapshot.current()

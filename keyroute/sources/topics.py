@@ -112,23 +112,11 @@ def write_kafka_topic(records: DataFrame, bootstrap_servers: str, topic: str | N
     writer.save()
 
 
-def drop_stream_copies(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def drop_stream_copies(records: DataFrame) -> DataFrame:
     """Drop landed copies of a record from a stream, by (partition, offset).
 
-    With no ``horizon`` the stream remembers every position it has seen, so
-    copies are dropped however far apart they land; that state grows with
-    the number of distinct records. A ``horizon`` such as ``"7 days"`` bounds
-    it: positions are remembered for that long after they were first read,
-    measured in processing time, so no record is ever treated as late and
-    dropped, and only copies landing further apart than the horizon pass
-    twice.
+    The stream remembers every position it has seen, so copies are dropped
+    however far apart they land; that state grows with the number of distinct
+    records.
     """
-    keys = ["partition", "offset"]
-    if horizon is None:
-        return records.dropDuplicates(keys)
-    return (
-        records.withColumn("__read_at", F.current_timestamp())
-        .withWatermark("__read_at", horizon)
-        .dropDuplicatesWithinWatermark(keys)
-        .drop("__read_at")
-    )
+    return records.dropDuplicates(["partition", "offset"])

@@ -57,8 +57,6 @@ class RoutingSettings:
     # Most files one micro-batch takes from a landed folder, so a backlog is
     # worked off in bounded batches.
     max_files_per_trigger: int = 1000
-    # How long landed copies of a record are remembered; None remembers all.
-    dedupe_horizon: str | None = None
 
 
 @dataclass(frozen=True)
@@ -84,9 +82,8 @@ def routed_rows(
 ) -> DataFrame:
     """Routed rows of an input-topic stream (or table), in the routed column layout.
 
-    ``dedupe`` drops landed copies of a record by (partition, offset): on a
-    stream for as long as ``settings.dedupe_horizon`` says, on a table by
-    one shuffle hashed on the position. A broker source delivers each offset
+    ``dedupe`` drops landed copies of a record by (partition, offset), however
+    far apart they land. A broker source delivers each offset
     once and can turn it off. ``strict`` is the service as first built: any
     null or undecodable value fails the query instead of being quarantined.
     ``starts`` (a {partition: offset} map, or a table of src_partition,
@@ -98,7 +95,7 @@ def routed_rows(
     if not dedupe:
         txns = transactions(records, settings.input_schema_id)
     elif records.isStreaming:
-        txns = transactions(drop_stream_copies(records, settings.dedupe_horizon), settings.input_schema_id)
+        txns = transactions(drop_stream_copies(records), settings.input_schema_id)
     else:
         txns = distinct_transactions(records, settings.input_schema_id)
     if isinstance(starts, dict):
@@ -146,24 +143,21 @@ def read_routed_output(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(*ROUTED_COLUMNS)
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish; re-raise the query's failure."""
-    finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
-    if finished is False:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
+def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, however long it takes; re-raise the query's failure."""
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
     return query
 
 
-def broker_records(routed: DataFrame, settings: RoutingSettings, quarantine_topic: str | None) -> DataFrame:
+def broker_records(routed: DataFrame, settings: RoutingSettings, quarantine_topic: str) -> DataFrame:
     """Routed rows shaped for a broker sink: ``topic``, ``key``, ``value``, ``headers``.
 
     Charges and failures go to their topics with their frames. Quarantined
     records go, unchanged, to ``quarantine_topic`` with their decode error in a
-    header, or nowhere when it is None.
+    header.
     """
     route = F.col("route")
     topic = (
@@ -174,13 +168,12 @@ def broker_records(routed: DataFrame, settings: RoutingSettings, quarantine_topi
     error_header = F.array(F.struct(F.lit("decode_error").alias("key"), F.col("error").cast("binary").alias("value")))
     value = F.when(route == QUARANTINE, F.col("value")).otherwise(F.col("out_value"))
     headers = F.when(route == QUARANTINE, error_header)
-    shaped = routed.select(
+    return routed.select(
         topic.alias("topic"), F.col("key_bytes").alias("key"), value.alias("value"), headers.alias("headers")
     )
-    return shaped.where(F.col("topic").isNotNull())
 
 
-def broker_stream(records: DataFrame, settings: RoutingSettings, quarantine_topic: str | None) -> DataFrame:
+def broker_stream(records: DataFrame, settings: RoutingSettings, quarantine_topic: str) -> DataFrame:
     """Routed broker records of an input stream: no dedupe, since a broker delivers each offset once."""
     txns = transactions(records, settings.input_schema_id)
     return broker_records(route_transactions(txns), settings, quarantine_topic)
@@ -191,7 +184,7 @@ def start_broker_routing(
     bootstrap_servers: str,
     settings: RoutingSettings,
     checkpoint: str,
-    quarantine_topic: str | None = "transaction-quarantine",
+    quarantine_topic: str = "transaction-quarantine",
     producer_options: dict[str, str] | None = None,
     starts: dict[int, int] | None = None,
 ) -> StreamingQuery:

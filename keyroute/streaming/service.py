@@ -47,7 +47,6 @@ def parse_settings(argv: list[str] | None = None) -> argparse.Namespace:
     source.add_argument("--bootstrap-servers", help="brokers to read and write topics on")
     parser.add_argument("--output-root", help="file sink root; defaults to the session's checkpoint folder")
     parser.add_argument("--strict", action="store_true", help="stop on a null or undecodable value")
-    parser.add_argument("--dedupe-horizon", default=None, help='how long landed copies are remembered, e.g. "7 days"')
     parser.add_argument("--interval", default="1 second", help="micro-batch trigger interval")
     parser.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     parser.add_argument(
@@ -73,7 +72,6 @@ def main(argv: list[str] | None = None) -> int:
         input_topic=args.input_topic,
         charge_topic=args.charge_topic,
         failure_topic=args.failure_topic,
-        dedupe_horizon=args.dedupe_horizon,
     )
     conf = sizing_conf(args.input_bytes) if args.input_bytes else {}
     spark = build_session(f"keyroute-{settings.application_id}", args.master, conf)

@@ -21,13 +21,13 @@ SNAPSHOT_SCHEMA = (
 _STORED_COLUMNS = ("partition", "key", "offset", "value", "timestamp")
 
 
-def landing_rows(records: DataFrame, dedupe: bool = True, horizon: str | None = None) -> DataFrame:
+def landing_rows(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records as landed: position, key and value bytes, time and headers, nothing decoded.
 
     Copies are dropped as in :func:`keyroute.sources.topics.drop_stream_copies`.
     """
     if dedupe:
-        records = drop_stream_copies(records, horizon)
+        records = drop_stream_copies(records)
     return records.select(
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),

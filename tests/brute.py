@@ -153,7 +153,7 @@ def parse_line(line: str):
         return None, None, "no_separator"
     key, rest = line.split(":", 1)
     try:
-        obj = json.loads(rest, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(rest, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)), parse_int=str, parse_float=str)
     except ValueError:
         return None, None, "bad_json"
     if not isinstance(obj, dict):
@@ -163,8 +163,6 @@ def parse_line(line: str):
         return None, None, "missing_txn_id"
     if isinstance(v, str):
         return key, v, None
-    if isinstance(v, (int, float)):
-        return key, str(v), None
     return None, None, "missing_txn_id"
 
 

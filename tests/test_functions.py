@@ -245,26 +245,6 @@ def test_repeated_failure_frame_needs_both_strings(spark):
     ]
 
 
-def test_stream_copies_with_a_horizon(spark, tmp_path):
-    from keyroute.sources.topics import drop_stream_copies, stream_topic_files
-
-    rows = [(0, o, b"k", brute.frame(101, str(o))) for o in range(20)]
-    folder = str(tmp_path / "landed")
-    records(spark, rows + rows[:5]).write.parquet(f"{folder}/a")
-    records(spark, rows[5:10]).write.parquet(f"{folder}/b")
-    stream = drop_stream_copies(stream_topic_files(spark, folder, max_files_per_trigger=1, recursive=True), "1 hour")
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", str(tmp_path / "cp"))
-        .trigger(availableNow=True)
-        .start(str(tmp_path / "out"))
-    )
-    query.awaitTermination(120)
-    assert query.exception() is None
-    got = sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    assert got == list(range(20))
-
-
 def test_fixed_start_positions(spark):
     rows = [(p, o, b"k", brute.frame(101, "x")) for p in (0, 1, 2) for o in range(5)]
     txns = transactions(records(spark, rows))
@@ -367,7 +347,7 @@ def test_stream_matches_batch_for_any_split(spark, tmp_path_factory, assignment,
     settings = RoutingSettings("split", max_files_per_trigger=1)
     paths = JobPaths.for_application(str(root / "apps"), "split")
     source = stream_topic_files(spark, str(root / "landed"), max_files_per_trigger=1, recursive=True)
-    run_until_caught_up(start_file_sink(routed_rows(source, settings), paths), 120)
+    run_until_caught_up(start_file_sink(routed_rows(source, settings), paths))
     streamed = sorted(tuple(r) for r in read_routed_output(spark, paths.output).select("src_offset", "route", "error").collect())
     batched = sorted(tuple(r) for r in routed_rows(records(spark, rows), settings).select("src_offset", "route", "error").collect())
     assert streamed == batched
@@ -431,3 +411,46 @@ def test_key_snapshot_is_empty_before_any_batch(spark, tmp_path):
 
     empty = KeySnapshot(spark, str(tmp_path / "never-written")).current()
     assert empty.count() == 0 and tuple(empty.columns) == SNAPSHOT_COLUMNS
+
+
+def test_line_parser_takes_one_object_and_keeps_number_text(spark):
+    # Made-up lines, most of them deliberately broken.
+    from keyroute.functions.text import parse_keyed_line
+    from tests import brute
+
+    rests = [
+        '{"txn_id":"a"} {"b":1}', '{"txn_id":"a"}}', '{"txn_id":"a"},{"txn_id":"b"}', '{"txn_id":"a"}],[{"b":1}', ' {"txn_id":"a"} ',
+        '{"txn_id":1.50}', '{"txn_id":1e3}', '{"txn_id":-0}', '{"txn_id":' + "9" * 43 + "}", '{"txn_id":1E400}',
+        '{"n":"-1 \\" 2","txn_id":2.0}', '{"txn_id":"1.50"}', '{"txn_id":' + "7" * 900 + "}", '{"x":"' + "1" * 50_000 + '","txn_id":7}', '{"txn_id":[1]}', '{"txn_id":true}',
+    ]
+    lines = spark.createDataFrame([(f"k:{rest}",) for rest in rests], "line STRING")
+    rows = lines.select("line", *[c.alias(n) for n, c in parse_keyed_line(lines["line"]).items()]).collect()
+    for row in rows:
+        assert (row["key"], row["txn_id"], row["parse_error"]) == brute.parse_line(row["line"]), row["line"][:80]
+
+
+def test_lag_is_unknown_for_an_empty_partition(spark):
+    from keyroute.operators.positions import consumer_lag
+
+    commits = spark.sql("select 1L as commit_id, 'g' as group_id, 't' as topic, 0 as partition, 5L as committed_offset, now() as committed_at")
+    records = spark.sql("select 1 as partition, 2L as offset")
+    row = consumer_lag(commits, records, "t").first()
+    assert (row["end_offset"], row["offset_lag"], row["lag_records"]) == (None, None, 0)
+
+
+def test_hours_are_utc_in_any_session(spark):
+    from keyroute.operators.reports import hourly_route_counts
+    from keyroute.session import scoped_conf
+
+    with scoped_conf(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        rows = spark.sql("select timestamp_micros(3600000000L * h + 60000000L * m) as ts, 'charge' as route from values (1, 10), (1, 50), (2, 5) as t(h, m)")
+        assert sorted(r["records"] for r in hourly_route_counts(rows).collect()) == [1, 2]
+
+
+def test_a_later_part_of_a_batch_keeps_the_earlier_rows(spark, tmp_path):
+    from keyroute.operators.backfill import write_batches
+
+    folder = str(tmp_path / "topic")
+    for rows in ([1, 2], [3], [2, 3]):
+        write_batches(spark.createDataFrame([(7, r, bytearray(b"k"), bytearray(b"v")) for r in rows], "batch_id LONG, row_no INT, out_key BINARY, out_value BINARY"), folder)
+    assert sorted(r["row_no"] for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
