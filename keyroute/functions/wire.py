@@ -12,13 +12,14 @@ ever handed to Python.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER_BYTES = 5
 MAX_VARINT_BYTES = 5
+MAX_LONG_BYTES = 10
 INT_MAX = 2**31 - 1
 
 # Values of ``decode_error``, in the order the checks apply.
@@ -61,18 +62,23 @@ def header_error(value: Column, expected_id: int | Column) -> Column:
     )
 
 
-def _varint_columns(df: DataFrame, value: str, pos: str, tag: str) -> DataFrame:
-    """Add ``{tag}_k`` (bytes used, -1 unfinished, -2 too long) and ``{tag}_len`` (decoded length)."""
+def _varint_columns(df: DataFrame, value: str, pos: str, tag: str, is_long: Column | None = None) -> DataFrame:
+    """Add ``{tag}_k`` (bytes used, -1 unfinished, -2 too long) and ``{tag}_len`` (decoded length).
+
+    Where ``is_long`` holds, the varint may take ten bytes; its value is not decoded in full.
+    """
     start = F.least(F.col(pos), F.lit(INT_MAX)).cast("int")
-    window = F.substring(F.col(value), start, MAX_VARINT_BYTES)
+    most = MAX_VARINT_BYTES if is_long is None else MAX_LONG_BYTES
+    limit = F.lit(most) if is_long is None else F.when(is_long, F.lit(most)).otherwise(F.lit(MAX_VARINT_BYTES))
+    window = F.substring(F.col(value), start, limit)
     digits = F.hex(window)
     avail = F.octet_length(window)
-    byte = [F.conv(F.substring(digits, 2 * i + 1, 2), 16, 10).cast("int") for i in range(MAX_VARINT_BYTES)]
+    byte = [F.conv(F.substring(digits, 2 * i + 1, 2), 16, 10).cast("int") for i in range(most)]
     used = None
-    for i in range(MAX_VARINT_BYTES):
+    for i in range(most):
         cond = (avail >= i + 1) & (byte[i] < 128)
         used = F.when(cond, F.lit(i + 1)) if used is None else used.when(cond, F.lit(i + 1))
-    used = used.when(avail >= MAX_VARINT_BYTES, F.lit(-2)).otherwise(F.lit(-1))
+    used = used.when(avail >= limit, F.lit(-2)).otherwise(F.lit(-1))
     df = df.withColumn(f"{tag}_k", used)
     k = F.col(f"{tag}_k")
     raw = F.lit(0).cast("bigint")
@@ -142,6 +148,62 @@ def decode_frame(
     return df.drop(*[c for c in df.columns if c.startswith(tmp)])
 
 
+def _one_of(value: Column, ids: Sequence[int]) -> Column:
+    return value.isin(list(ids)) if ids else F.lit(False)
+
+
+def decode_registered_frame(
+    df: DataFrame, value: str, layouts: Mapping[int, Sequence[tuple[str, str]]], field: str, error_col: str = "decode_error"
+) -> DataFrame:
+    """Decode one text field of frames written under any of several schemas.
+
+    ``layouts`` gives the fields of each accepted schema id in order, as
+    (name, kind); the kinds are ``string``, ``long`` and ``optional`` (a null
+    or a string, behind a varint that is 0 or 1). Every field is checked, and
+    the first unreadable one sets ``error_col`` as in :func:`decode_frame`;
+    only ``field`` is returned. It is null where its schema lacks it.
+    """
+    # An optional field takes two steps: which branch it took, then its text.
+    steps = {
+        number: [step for name, kind in layout for step in ([(None, "branch"), (name, "branch text")] if kind == "optional" else [(name, kind)])]
+        for number, layout in layouts.items()
+    }
+    tmp = "__frame"
+    df = df.withColumn(f"{tmp}_id", schema_id(F.col(value), signed=False))
+    own = F.col(f"{tmp}_id")
+    accepted = F.when(_one_of(own, list(layouts)), own)
+    df = df.withColumn(f"{tmp}_err", header_error(F.col(value), accepted)).withColumn(f"{tmp}_pos0", F.lit(HEADER_BYTES + 1).cast("bigint"))
+    df = df.withColumn(f"{tmp}_text", F.lit(None).cast("binary"))
+    for j in range(max(map(len, steps.values()), default=0)):
+        def here(kind: str) -> Column:
+            return _one_of(own, [number for number, step in steps.items() if len(step) > j and step[j][1] == kind])
+
+        pos, tag = F.col(f"{tmp}_pos{j}"), f"{tmp}_v{j}"
+        df = _varint_columns(df, value, f"{tmp}_pos{j}", tag, here("long"))
+        k, length = F.col(f"{tag}_k"), F.col(f"{tag}_len")
+        is_text = here("string") | (here("branch text") & (F.col(f"{tmp}_v{j - 1}_len") == 1) if j else F.lit(False))
+        df = df.withColumn(f"{tag}_text", F.coalesce(is_text, F.lit(False)))
+        is_text = F.col(f"{tag}_text")
+        is_read = is_text | here("long") | here("branch")
+        start = pos + k
+        error = (
+            F.when(k == -2, F.lit(BAD_LENGTH))
+            .when(k == -1, F.lit(TRUNCATED))
+            .when(is_text & (length < 0), F.lit(BAD_LENGTH))
+            .when(is_text & (F.octet_length(F.col(value)) - start + 1 < length), F.lit(TRUNCATED))
+            .when(here("branch") & ~length.isin(0, 1), F.lit(BAD_LENGTH))
+        )
+        df = df.withColumn(f"{tmp}_err", F.coalesce(f"{tmp}_err", F.when(is_read, error)))
+        size = F.when(is_text, F.greatest(length, F.lit(0))).otherwise(F.lit(0))
+        df = df.withColumn(f"{tmp}_pos{j + 1}", F.when(is_read, start + size).otherwise(pos))
+        wanted = _one_of(own, [number for number, step in steps.items() if len(step) > j and step[j][0] == field])
+        text = F.substring(F.col(value), F.least(start, F.lit(INT_MAX)).cast("int"), F.least(size, F.lit(INT_MAX)).cast("int"))
+        df = df.withColumn(f"{tmp}_text", F.when(wanted & is_text & F.col(f"{tmp}_err").isNull(), text).otherwise(F.col(f"{tmp}_text")))
+    df = df.withColumn(error_col, F.col(f"{tmp}_err"))
+    df = df.withColumn(field, F.when(F.col(error_col).isNull(), utf8_text(F.col(f"{tmp}_text"))))
+    return df.drop(*[c for c in df.columns if c.startswith(tmp)])
+
+
 def zigzag_varint(length: Column) -> Column:
     """Bytes of the zigzag varint of a non-negative length (under 2**31)."""
     z = length.cast("bigint") * 2

@@ -8,10 +8,12 @@ null fields and a ``decode_error`` naming the reason.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyroute.functions.wire import decode_frame, utf8_text
+from keyroute.functions.wire import decode_frame, decode_registered_frame, utf8_text
 from keyroute.sources.topics import with_positions
 
 # Topic names and registered schema ids of the service.
@@ -22,8 +24,12 @@ INPUT_SCHEMA_ID = 101
 CHARGE_SCHEMA_ID = 205
 FAILURE_SCHEMA_ID = 206
 
+# What input frames may be written with: one id of the plain transaction
+# schema, or the field layout of every accepted id.
+InputSchemas = int | Mapping[int, Sequence[tuple[str, str]]]
+
 
-def transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID, key_text: bool = True) -> DataFrame:
+def transactions(records: DataFrame, schema_id: InputSchemas = INPUT_SCHEMA_ID, key_text: bool = True) -> DataFrame:
     """Decode input-topic records (batch or stream) row by row.
 
     Returns the record position, ``key_bytes`` and its text ``key`` (unless
@@ -34,10 +40,12 @@ def transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID, key_text:
     df = with_positions(records).withColumnRenamed("key", "key_bytes")
     if key_text:
         df = df.withColumn("key", utf8_text(F.col("key_bytes")))
-    return decode_frame(df, "value", schema_id, ["txn_id"])
+    if isinstance(schema_id, int):
+        return decode_frame(df, "value", schema_id, ["txn_id"])
+    return decode_registered_frame(df, "value", schema_id, "txn_id")
 
 
-def distinct_transactions(records: DataFrame, schema_id: int = INPUT_SCHEMA_ID) -> DataFrame:
+def distinct_transactions(records: DataFrame, schema_id: InputSchemas = INPUT_SCHEMA_ID) -> DataFrame:
     """:func:`transactions` over distinct records: one row per (partition, offset).
 
     Records are decoded before copies are dropped. The aggregate that drops

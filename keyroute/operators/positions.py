@@ -91,22 +91,24 @@ def collect_start_offsets(starts: DataFrame) -> dict[int, int]:
     return {int(r["src_partition"]): int(r["start_offset"]) for r in rows}
 
 
-def after_start_offsets(rows: DataFrame, starts: dict[int, int], unlisted: str = "all") -> DataFrame:
-    """Rows at or after their partition's start offset, from fixed start positions.
+def after_start_offsets(records: DataFrame, starts: dict[int, int], unlisted: str = "all") -> DataFrame:
+    """Topic records at or after their partition's start offset, from fixed start positions.
 
     A narrow filter with the positions as a literal map: no join, no shuffle,
-    and the same positions for every micro-batch of a stream. ``unlisted``
-    as in :func:`from_start_offsets`.
+    and the same positions for every micro-batch of a stream. It works on the
+    records as read, so skipped ones reach neither a shuffle nor a stream's
+    state. Partitions without a start are read whole (``unlisted`` is ``all``)
+    or not at all (``none``).
     """
     if unlisted not in ("all", "none"):
         raise ValueError(f"unlisted must be 'all' or 'none', not {unlisted!r}")
     if not starts:
-        return rows if unlisted == "all" else rows.where(F.lit(False))
+        return records if unlisted == "all" else records.where(F.lit(False))
     pairs = [F.lit(v) for item in sorted(starts.items()) for v in (item[0], item[1])]
-    start = F.element_at(F.create_map(*pairs), F.col("src_partition").cast("int"))
+    start = F.element_at(F.create_map(*pairs), F.col("partition"))
     if unlisted == "all":
-        return rows.where(start.isNull() | (F.col("src_offset") >= start))
-    return rows.where(F.col("src_offset") >= start)
+        return records.where(start.isNull() | (F.col("offset") >= start))
+    return records.where(F.col("offset") >= start)
 
 
 def kafka_starting_offsets(topic: str, starts: dict[int, int]) -> str:
@@ -116,23 +118,25 @@ def kafka_starting_offsets(topic: str, starts: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): o for p, o in sorted(starts.items())}})
 
 
-def from_start_offsets(rows: DataFrame, starts: DataFrame, unlisted: str = "all") -> DataFrame:
-    """Rows at or after their partition's start offset.
+def number_rows(
+    rows: DataFrame, partition: str, blocks: Sequence[str], order: Sequence[str], out_col: str, distinct_on: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``out_col``: each row's number, from 0, in its ``partition``, ordered by ``blocks`` and then ``order``.
 
-    ``unlisted`` says what happens to partitions without a start: ``all``
-    keeps them from their earliest record, ``none`` drops them. The starts
-    table has one row per partition, so the join is planned as a broadcast
-    when its measured size allows.
+    Rows are numbered within their block and the sizes of earlier blocks
+    added, so that no partition has to fit one task. ``distinct_on`` drops
+    copies within a block first, on the same shuffle.
     """
-    if unlisted == "none":
-        return rows.join(starts, "src_partition").where(F.col("src_offset") >= F.col("start_offset")).drop("start_offset")
-    if unlisted != "all":
-        raise ValueError(f"unlisted must be 'all' or 'none', not {unlisted!r}")
-    return (
-        rows.join(starts, "src_partition", "left")
-        .where(F.col("start_offset").isNull() | (F.col("src_offset") >= F.col("start_offset")))
-        .drop("start_offset")
-    )
+    keys = [partition, *blocks]
+    spread = rows.repartition(*keys)
+    if distinct_on:
+        spread = spread.dropDuplicates([*keys, *distinct_on])
+    earlier = Window.partitionBy(partition).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    before = sizes.select(*keys, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    numbered = spread.withColumn("__within", within).join(before, keys)
+    return numbered.withColumn(out_col, F.col("__before") + F.col("__within") - 1).drop("__before", "__within")
 
 
 def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

@@ -62,29 +62,30 @@ def branch_first_match(txns: DataFrame, rules: Sequence[Rule] | None = None) ->
     return txns.withColumn("route", route).withColumn("error", error)
 
 
-def output_value(route: Column | None = None) -> Column:
+def output_value(charge_schema_id: int = CHARGE_SCHEMA_ID, failure_schema_id: int = FAILURE_SCHEMA_ID) -> Column:
     """The frame written for a routed row: a charge or a failure frame, null otherwise."""
-    route = F.col("route") if route is None else route
+    route = F.col("route")
     return (
-        F.when(route == CHARGE, encode_frame(CHARGE_SCHEMA_ID, F.col("txn_id")))
-        .when(route == FAILED, encode_frame(FAILURE_SCHEMA_ID, F.col("txn_id"), F.col("error")))
+        F.when(route == CHARGE, encode_frame(charge_schema_id, F.col("txn_id")))
+        .when(route == FAILED, encode_frame(failure_schema_id, F.col("txn_id"), F.col("error")))
     )
 
 
-def route_transactions(txns: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+def route_transactions(txns: DataFrame, rules: Sequence[Rule] | None = None, out_value: Column | None = None) -> DataFrame:
     """Route decoded transactions, quarantining the ones that didn't decode.
 
     Adds ``route`` (``charge``, ``failed`` or ``quarantine``), ``error`` (the
     rule's message, or the decode error on quarantine) and ``out_value`` (the
-    charge or failure frame; null on quarantine). A null value is quarantined
-    like any other undecodable record.
+    charge or failure frame; null on quarantine), by default under this
+    service's own schema ids. A null value is quarantined like any other
+    undecodable record.
     """
     branched = branch_first_match(txns, rules)
     readable = F.col("decode_error").isNull()
     return (
         branched.withColumn("route", F.when(readable, F.col("route")).otherwise(F.lit(QUARANTINE)))
         .withColumn("error", F.when(readable, F.col("error")).otherwise(F.col("decode_error")))
-        .withColumn("out_value", output_value())
+        .withColumn("out_value", output_value() if out_value is None else out_value)
     )
 
 
@@ -120,3 +121,6 @@ def to_failures(routed: DataFrame) -> DataFrame:
 
 
 ROUTED_COLUMNS = ("src_partition", "src_offset", "key", "txn_id", "route", "error", "out_value", "ts")
+ROUTED_SCHEMA = (
+    "src_partition INT, src_offset BIGINT, key STRING, txn_id STRING, route STRING, error STRING, out_value BINARY, ts TIMESTAMP"
+)

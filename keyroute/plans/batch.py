@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.keys import is_bad_key, is_near_bad_key
 from keyroute.functions.wire import utf8_text
-from keyroute.operators import backfill, compaction, decode, lines, positions, reads, reports, routing
+from keyroute.operators import backfill, compaction, decode, lines, migration, positions, reads, reports, routing
 from keyroute.session import new_run_dir
 from keyroute.sources.lines import write_text_lines
 from keyroute.sources.tables import read_table, table_path
@@ -28,6 +28,7 @@ from keyroute.streaming.routing import RoutingSettings, broker_records, read_rou
 LEGACY_GROUP = "txn-router"
 REPLAY_FROM = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 CAPPED_READ_ROWS = 100
+MIGRATED_PARTITIONS = 24
 
 
 def input_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,18 +122,33 @@ def publish_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     Requests without a transaction id go to a rejects folder beside it.
     """
     run = new_run_dir(spark, "publish_backfill")
-    requests = backfill.distinct_requests(read_table(spark, tables_dir, "txn_backfill"))
+    requests = read_table(spark, tables_dir, "txn_backfill")
     backfill.backfill_rejects(requests).write.parquet(f"{run}/rejects")
-    backfill.write_batches(backfill.publish_records(requests), f"{run}/topic")
-    return spark.read.parquet(f"{run}/topic").select(
-        F.col("batch_id").cast("bigint"), "row_no", "out_key", "out_value"
-    )
+    published = backfill.publish_requests(requests, f"{run}/topic")
+    return published.select("batch_id", "row_no", F.col("key").alias("out_key"), F.col("value").alias("out_value"))
 
 
 def backfill_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill requests refused for publication, with the reason."""
-    requests = backfill.distinct_requests(read_table(spark, tables_dir, "txn_backfill"))
-    return backfill.backfill_rejects(requests)
+    return backfill.backfill_rejects(read_table(spark, tables_dir, "txn_backfill"))
+
+
+def migrate_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the input topic to a cluster with 24 partitions and its own schema registry.
+
+    Records whose schema the new registry lacks go to a rejects folder with the reason.
+    """
+    run = new_run_dir(spark, "migrate_topic")
+    records = input_records(spark, tables_dir)
+    ids = migration.matching_schema_ids(
+        read_table(spark, tables_dir, "schema_versions"), read_table(spark, tables_dir, "region_schemas")
+    )
+    migration.rejected_records(records, ids).write.parquet(f"{run}/rejects")
+    migration.migrate_records(records, ids, MIGRATED_PARTITIONS).write.parquet(f"{run}/topic")
+    return spark.read.parquet(f"{run}/topic").select(
+        "src_partition", "src_offset", F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
+        "key", "value", "headers", F.col("timestamp").alias("ts"),
+    )
 
 
 def ingest_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

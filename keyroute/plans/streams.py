@@ -10,11 +10,13 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyroute.operators import backfill
 from keyroute.operators.positions import collect_start_offsets, group_start_offsets, timestamp_start_offsets
 from keyroute.operators.decode import INPUT_TOPIC
 from keyroute.plans.batch import LEGACY_GROUP, REPLAY_FROM, input_records
-from keyroute.session import new_run_dir, scoped_conf, state_partitions
+from keyroute.session import new_run_dir
 from keyroute.sources.tables import read_table
 from keyroute.sources.topics import stream_topic_files
 from keyroute.streaming import lines as line_streams
@@ -28,13 +30,18 @@ from keyroute.streaming.routing import (
 )
 from keyroute.streaming.tables import (
     LANDING_COLUMNS,
-    KeySnapshot,
+    charge_ledger,
+    key_snapshot,
     landing_rows,
+    live_keys,
+    start_charge_ledger,
     start_key_snapshot,
     start_landing,
 )
 
 INPUT_FILE = "txn_records.parquet"
+OUTPUTS_FILE = "sink_records.parquet"
+REGION_FILE = "region_records.parquet"
 LINES_FILE = "txn_lines.parquet"
 
 
@@ -52,17 +59,10 @@ def run_routing(
     """Route everything now in ``source_dir`` under one application's checkpoint; return its output."""
     source = stream_topic_files(spark, source_dir, file_glob, settings.max_files_per_trigger, recursive=recursive)
     rows = routed_rows(source, settings, strict=strict, starts=starts, unlisted=unlisted)
-    with _stream_sizing(spark):
-        query = start_file_sink(rows, paths, query_name=None)
-    run_until_caught_up(query)
+    run_until_caught_up(start_file_sink(rows, paths))
     return read_routed_output(spark, paths.output)
 
 
-def _stream_sizing(spark: SparkSession):
-    """Start a stream with state and shuffle partitions sized to the cluster, not to the session's batch setting."""
-    return scoped_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions(spark))})
-
-
 def route_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the input topic, route and quarantine, and write every output from one read."""
     settings = RoutingSettings("txn-router")
@@ -78,16 +78,14 @@ def route_transactions_strict(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def replay_routing_new_application(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route under one application id, then replay everything under a new one.
+    """Replay everything under a new application id.
 
     The new application gets its own checkpoint and output, so it starts from
-    the earliest record and leaves the first application's output alone.
+    the earliest record and leaves other applications' outputs alone.
     """
-    root = new_run_dir(spark, "replay_routing_new_application")
-    first = RoutingSettings("txn-router")
-    run_routing(spark, tables_dir, JobPaths.for_application(root, first.application_id), first)
     replay = RoutingSettings("txn-router-replay")
-    return run_routing(spark, tables_dir, JobPaths.for_application(root, replay.application_id), replay)
+    paths = JobPaths.for_application(new_run_dir(spark, "replay_routing_new_application"), replay.application_id)
+    return run_routing(spark, tables_dir, paths, replay)
 
 
 def route_from_group_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,18 +124,47 @@ def stream_source_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the input topic as a raw table, read as a stream from its earliest record."""
     run = new_run_dir(spark, "stream_source_landing")
     rows = landing_rows(stream_topic_files(spark, tables_dir, INPUT_FILE))
-    with _stream_sizing(spark):
-        query = start_landing(rows, f"{run}/table", f"{run}/checkpoint")
-    run_until_caught_up(query)
+    run_until_caught_up(start_landing(rows, f"{run}/table", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/table").select(*LANDING_COLUMNS)
 
 
 def upsert_key_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the latest transaction per key and partition, merged from the input stream."""
     run = new_run_dir(spark, "upsert_key_snapshot_stream")
-    snapshot = KeySnapshot(spark, f"{run}/snapshot")
+    snapshot = key_snapshot(spark, f"{run}/snapshot")
     source = stream_topic_files(spark, tables_dir, INPUT_FILE)
-    with _stream_sizing(spark):
-        query = start_key_snapshot(source, snapshot, f"{run}/checkpoint")
-    run_until_caught_up(query)
-    return snapshot.current()
+    run_until_caught_up(start_key_snapshot(source, snapshot, f"{run}/checkpoint"))
+    return live_keys(snapshot)
+
+
+def charge_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the charge topic into a ledger: one row per charge, however often it was delivered."""
+    run = new_run_dir(spark, "charge_ledger_stream")
+    ledger = charge_ledger(spark, f"{run}/ledger")
+    source = stream_topic_files(spark, tables_dir, OUTPUTS_FILE)
+    run_until_caught_up(start_charge_ledger(source, ledger, f"{run}/checkpoint"))
+    return ledger.rows().where(F.col("decode_error").isNull()).select("key", "txn_id", "ts")
+
+
+def route_registered_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route a region whose transactions mix schema versions, with all schema ids from its registry."""
+    settings = RoutingSettings("txn-router-region").with_registry(read_table(spark, tables_dir, "region_schemas"))
+    paths = JobPaths.for_application(new_run_dir(spark, "route_registered_schemas"), settings.application_id)
+    return run_routing(spark, tables_dir, paths, settings, file_glob=REGION_FILE)
+
+
+def route_published_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the requested backfill behind the input topic's last records, and route only those.
+
+    Returns where each request landed and how it was routed.
+    """
+    run = new_run_dir(spark, "route_published_backfill")
+    requests = read_table(spark, tables_dir, "txn_backfill")
+    backfill.backfill_rejects(requests).write.parquet(f"{run}/rejects")
+    published = backfill.publish_requests(requests, f"{run}/topic", input_records(spark, tables_dir))
+    settings = RoutingSettings("txn-router-backfill")
+    routed = run_routing(spark, f"{run}/topic", JobPaths.for_application(run, settings.application_id), settings, file_glob="*.parquet")
+    requested = published.select("batch_id", "row_no", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"))
+    return requested.join(routed.drop("ts"), ["src_partition", "src_offset"]).select(
+        "batch_id", "row_no", "src_partition", "src_offset", "key", "txn_id", "route", "error", "out_value"
+    )

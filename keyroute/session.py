@@ -14,13 +14,16 @@ from pyspark.sql import SparkSession
 # Session settings the jobs rely on: UTC for timestamps, adaptive execution
 # for runtime re-planning (partition coalescing, skew splitting, broadcast
 # joins chosen from measured sizes).
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **_STATE_ON_DISK,
 }
 
 
@@ -86,6 +89,15 @@ def state_partitions(spark: SparkSession) -> int:
     return max(8, 2 * spark.sparkContext.defaultParallelism)
 
 
+def stream_conf(spark: SparkSession) -> dict[str, str]:
+    """Settings to start a stateful stream with: state on disk, in partitions sized to the cluster.
+
+    A session that sets ``keyroute.state.partitions`` decides their number itself.
+    """
+    partitions = spark.conf.get("keyroute.state.partitions", None) or str(state_partitions(spark))
+    return {"spark.sql.shuffle.partitions": partitions, **_STATE_ON_DISK}
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     """Set session settings for the duration of a block, then put the old values back.

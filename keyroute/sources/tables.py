@@ -1,9 +1,10 @@
-"""Locating the tables of a folder of Parquet tables."""
+"""Locating and reading tables of Parquet files."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,3 +16,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that jobs have appended to ``folder`` so far; none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,24 +1,23 @@
-"""Streams that maintain tables: the raw landing table and the latest-per-key snapshot."""
+"""Streams that maintain tables: the raw landing table, the latest record per key, and the charge ledger."""
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyroute.operators.compaction import last_record_per_key
-from keyroute.operators.decode import transactions
+from keyroute.operators.decode import CHARGE_TOPIC, output_records, transactions
+from keyroute.session import scoped_conf, stream_conf
 from keyroute.sources.topics import drop_stream_copies
 
 LANDING_COLUMNS = ("src_partition", "src_offset", "key", "value", "ts", "headers")
-SNAPSHOT_COLUMNS = ("src_partition", "key", "src_offset", "txn_id", "decode_error", "ts")
-SNAPSHOT_SCHEMA = (
-    "src_partition INT, key BINARY, src_offset BIGINT, txn_id STRING, decode_error STRING, ts TIMESTAMP"
-)
-# What a stored snapshot version holds per key: its last record, tombstones included.
-_STORED_COLUMNS = ("partition", "key", "offset", "value", "timestamp")
+_LAST_RECORD_SCHEMA = "partition INT, key BINARY, offset BIGINT, value BINARY, timestamp TIMESTAMP"
+_LEDGER_SCHEMA = "key BINARY, txn_id STRING, decode_error STRING, src_partition INT, src_offset BIGINT, ts TIMESTAMP"
 
 
 def landing_rows(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -42,82 +41,105 @@ def start_landing(rows: DataFrame, output: str, checkpoint: str, available_now:
     """Append landing rows to a Parquet table; the checkpoint makes a restart add only new records."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start(output)
+    with scoped_conf(rows.sparkSession, stream_conf(rows.sparkSession)):
+        return writer.start(output)
 
 
-class KeySnapshot:
-    """A table of the latest record per (partition, key bytes), merged from a stream.
+class MergedTable:
+    """A table kept as small folders of changes, which readers merge.
 
-    Each micro-batch writes a new version folder ``version=<batch id>``: the
-    previous version merged with the batch's last record per key, keeping the
-    greater offset. Tombstones stay in the stored versions so that an older
-    record arriving later can't bring a deleted key back; readers drop them.
-    A replayed batch rewrites its own version from the same inputs, so rows
-    never regress. Null-key records are ignored. Only the newest
-    ``keep_versions`` versions written by this object are kept.
+    Every micro-batch adds one folder with what it changes, so its cost
+    follows its own size and not the table's. Every ``fold_every`` batches the
+    table as a whole is written once more, and readers start from there.
+    ``merge`` reduces rows to what the table keeps; neither their order nor
+    repeated rows may change its result, so a replayed batch does no harm.
+
+    Readers take only folders whose write has finished. Nothing is deleted:
+    folders older than the newest ``-whole-`` one can go once no reader that
+    started before it is left.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 3):
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame], fold_every: int = 50):
         self.spark = spark
         self.root = root
-        self.keep_versions = keep_versions
-        self._written: set[int] = set()
-
-    def _version_path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"version={batch_id}")
-
-    def _stored(self, batch_id: int) -> DataFrame | None:
-        """Version ``batch_id``; every merged batch writes one, so only batch -1 has none."""
-        if batch_id < 0:
-            return None
-        return self.spark.read.parquet(self._version_path(batch_id))
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of topic records into version ``batch_id``.
-
-        The previous version and the batch's records go through one
-        aggregation, combined map-side, that keeps the greatest offset per key.
-        """
-        rows = batch.select(*_STORED_COLUMNS)
-        previous = self._stored(batch_id - 1)
-        if previous is not None:
-            rows = rows.unionByName(previous.select(*_STORED_COLUMNS))
-        last_record_per_key(rows).write.mode("overwrite").parquet(self._version_path(batch_id))
-        self._written.add(batch_id)
-        self._retire(batch_id - self.keep_versions)
-
-    def _retire(self, batch_id: int) -> None:
-        """Delete an old version, but only one this object wrote itself.
-
-        Versions from earlier runs are left alone; the newest few stay for
-        readers that are still on them and for a replayed batch.
-        """
-        if batch_id not in self._written:
-            return
-        path, fs = self._hadoop_path(self._version_path(batch_id))
-        fs.delete(path, True)
-        self._written.discard(batch_id)
-
-    def _hadoop_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def current(self) -> DataFrame:
-        """The snapshot as of the last merged batch: one decoded row per live key; empty before any batch."""
-        path, fs = self._hadoop_path(self.root)
-        if not fs.exists(path):
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        stored = self.spark.read.parquet(self.root)
-        newest = stored.agg(F.max("version"))
-        live = stored.where(F.col("version") == newest.scalar()).where(F.col("value").isNotNull())
-        decoded = transactions(live.drop("version").withColumn("topic", F.lit(None).cast("string")))
-        return decoded.select("src_partition", F.col("key_bytes").alias("key"), "src_offset", "txn_id", "decode_error", "ts")
-
-
-def start_key_snapshot(records: DataFrame, snapshot: KeySnapshot, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of an input stream into ``snapshot``."""
-    rows = records.where(F.col("key").isNotNull()).select("partition", "key", "offset", "value", "timestamp")
-    writer = rows.writeStream.foreachBatch(snapshot.merge).option("checkpointLocation", checkpoint)
+        self.schema = schema
+        self.merge = merge
+        self.fold_every = fold_every
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the changes of one micro-batch."""
+        self._write(self.merge(changes), batch_id, "changes")
+        if (batch_id + 1) % self.fold_every == 0:
+            self._write(self.rows(), batch_id, "whole")
+
+    def rows(self) -> DataFrame:
+        """The table as of the last finished batch; empty before any."""
+        finished = self._finished()
+        whole = max((name for name in finished if "-whole-" in name), default="")
+        since = whole.partition("-")[0]
+        names = [name for name in finished if "-changes-" in name and name.partition("-")[0] > since]
+        paths = [os.path.join(self.root, name) for name in [*names, whole] if name]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        rows.write.parquet(os.path.join(self.root, f"{batch_id:018d}-{kind}-{uuid.uuid4().hex[:12]}"))
+
+    def _finished(self) -> list[str]:
+        """The folders whose write has left its mark of success."""
+        context = self.spark.sparkContext
+        marks = context._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "*", "_SUCCESS"))
+        found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+        return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
+def key_snapshot(spark: SparkSession, root: str, fold_every: int = 50) -> MergedTable:
+    """A table of the last record per (partition, key bytes).
+
+    Tombstones stay in it, so that an older record arriving later can't bring
+    a deleted key back; :func:`live_keys` leaves them out.
+    """
+    return MergedTable(spark, root, _LAST_RECORD_SCHEMA, last_record_per_key, fold_every)
+
+
+def live_keys(snapshot: MergedTable) -> DataFrame:
+    """One decoded row for each key of a snapshot that isn't deleted."""
+    live = snapshot.rows().where(F.col("value").isNotNull())
+    decoded = transactions(live.withColumn("topic", F.lit(None).cast("string")))
+    return decoded.select("src_partition", F.col("key_bytes").alias("key"), "src_offset", "txn_id", "decode_error", "ts")
+
+
+def start_key_snapshot(records: DataFrame, snapshot: MergedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge every micro-batch of an input stream into ``snapshot``. Records without a key are ignored."""
+    return _start_merging(records.select("partition", "key", "offset", "value", "timestamp"), snapshot, checkpoint, available_now)
+
+
+def _merge_charges(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key", "txn_id", "decode_error", "src_partition", "src_offset").agg(F.min("ts").alias("ts"))
+
+
+def charge_ledger(spark: SparkSession, root: str, fold_every: int = 50) -> MergedTable:
+    """A table of charges by key bytes and transaction id, each with its earliest time.
+
+    However often and late a charge is delivered again, it stays one row. A
+    record that can't be decoded keeps its position and its ``decode_error``.
+    """
+    return MergedTable(spark, root, _LEDGER_SCHEMA, _merge_charges, fold_every)
+
+
+def start_charge_ledger(records: DataFrame, ledger: MergedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Load the charges of an output-topic stream into ``ledger``."""
+    charges = output_records(records.where(F.col("topic") == CHARGE_TOPIC))
+    failed = F.col("decode_error").isNotNull()
+    position = [F.when(failed, F.col(name)).alias(name) for name in ("src_partition", "src_offset")]
+    return _start_merging(
+        charges.select(F.col("key_bytes").alias("key"), "txn_id", "decode_error", *position, "ts"), ledger, checkpoint, available_now
+    )
+
+
+def _start_merging(rows: DataFrame, table: MergedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(table.add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with scoped_conf(rows.sparkSession, stream_conf(rows.sparkSession)):
+        return writer.start()

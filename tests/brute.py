@@ -79,6 +79,64 @@ def decode(value, schema_id: int, n_fields: int):
     return out, None
 
 
+def decode_registered(value, layouts: dict[int, list]):
+    """(txn_id, error) of a frame of any schema in ``layouts``, {id: [(name, type), ...]} in field order."""
+    if value is None or len(value) < 5 or value[0] != 0:
+        return None, decode(value, -1, 0)[1]
+    b, pos, found = bytes(value), 5, None
+    layout = layouts.get(int.from_bytes(b[1:5], "big"))
+    if layout is None:
+        return None, "unknown_schema"
+    for name, kind in layout:
+        if kind == "long":
+            end = next((i for i in range(pos, min(len(b), pos + 10)) if b[i] < 0x80), None)
+            if end is None:
+                return None, "bad_length" if len(b) - pos >= 10 else "truncated"
+            pos = end + 1
+            continue
+        if kind == ["null", "string"]:
+            got, err = read_varint(b, pos)
+            if err or got[0] not in (0, 1):
+                return None, err or "bad_length"
+            pos += got[1]
+            if got[0] == 0:
+                continue
+        got, err = read_varint(b, pos)
+        if err or got[0] < 0:
+            return None, err or "bad_length"
+        start = pos + got[1]
+        if len(b) - start < got[0]:
+            return None, "truncated"
+        pos = start + got[0]
+        if name == "txn_id":
+            found = text(b[start:pos])
+    return found, None
+
+
+def region_layouts(tables_dir, versions=None):
+    return {
+        r["schema_id"]: [(f["name"], f["type"]) for f in json.loads(r["schema_text"])["fields"]]
+        for r in load(tables_dir, "region_schemas")
+        if r["subject"] == "transaction-topic-value" and (versions is None or r["version"] in versions)
+    }
+
+
+def region_routed(tables_dir, versions=None):
+    """The second region's records routed: {(partition, offset): (key, txn_id, route, error, value, ts)}."""
+    newest = {r["subject"]: r["schema_id"] for r in sorted(load(tables_dir, "region_schemas"), key=lambda r: r["version"])}
+    layouts, out = region_layouts(tables_dir, versions), {}
+    for pos, r in distinct(load(tables_dir, "region_records")).items():
+        txn_id, error = decode_registered(r["value"], layouts)
+        route, value = "quarantine", None
+        if error is None and r["key"] == b"bad":
+            route, error = "failed", BAD_MESSAGE
+            value = frame(newest["failed-transactions-value"], txn_id, error)
+        elif error is None:
+            route, value = "charge", frame(newest["charge-topic-value"], txn_id)
+        out[pos] = (text(r["key"]), txn_id, route, error, value, r["timestamp"])
+    return out
+
+
 def varint(n: int) -> bytes:
     z = 2 * n
     out = bytearray()

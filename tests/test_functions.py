@@ -247,14 +247,14 @@ def test_repeated_failure_frame_needs_both_strings(spark):
 
 def test_fixed_start_positions(spark):
     rows = [(p, o, b"k", brute.frame(101, "x")) for p in (0, 1, 2) for o in range(5)]
-    txns = transactions(records(spark, rows))
+    txns = records(spark, rows)
     starts = {0: 3, 1: 9}
     keep_all = positions.after_start_offsets(txns, starts, "all").collect()
-    assert sorted((r["src_partition"], r["src_offset"]) for r in keep_all) == [(0, 3), (0, 4)] + [
+    assert sorted((r["partition"], r["offset"]) for r in keep_all) == [(0, 3), (0, 4)] + [
         (2, o) for o in range(5)
     ]
     listed = positions.after_start_offsets(txns, starts, "none").collect()
-    assert sorted((r["src_partition"], r["src_offset"]) for r in listed) == [(0, 3), (0, 4)]
+    assert sorted((r["partition"], r["offset"]) for r in listed) == [(0, 3), (0, 4)]
     assert positions.after_start_offsets(txns, {}, "none").count() == 0
     assert positions.kafka_starting_offsets("t", {1: 9, 0: 3}) == '{"t": {"0": 3, "1": 9}}'
 
@@ -286,7 +286,7 @@ def test_text_line_files_round_trip(spark, tmp_path, data_root):
 
 def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
     from keyroute.sources.topics import stream_topic_files
-    from keyroute.streaming.tables import KeySnapshot, start_key_snapshot
+    from keyroute.streaming.tables import key_snapshot, live_keys, start_key_snapshot
 
     def tx(o, k, t):
         return (0, o, k, None if t is None else brute.frame(101, t))
@@ -297,7 +297,7 @@ def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
         [tx(7, b"b", "b7"), tx(2, b"b", "b2"), tx(8, b"d", None), tx(10, b"a", None), tx(11, b"a", "a11")],
     ]
     landed = tmp_path / "landed"
-    snapshot = KeySnapshot(spark, str(tmp_path / "snapshot"))
+    snapshot = key_snapshot(spark, str(tmp_path / "snapshot"))
 
     def run():
         source = stream_topic_files(spark, str(landed), max_files_per_trigger=1, recursive=True)
@@ -310,21 +310,26 @@ def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
     run()
     records(spark, batches[2]).coalesce(1).write.parquet(str(landed / "b2"))
     run()
-    got = sorted((bytes(r["key"]), r["src_offset"], r["txn_id"]) for r in snapshot.current().collect())
+    got = sorted((bytes(r["key"]), r["src_offset"], r["txn_id"]) for r in live_keys(snapshot).collect())
     assert got == [(b"a", 11, "a11"), (b"b", 7, "b7")]
 
 
-def test_key_snapshot_keeps_only_recent_versions(spark, tmp_path):
+def test_merged_table_folds_and_hides_unfinished_writes(spark, tmp_path):
     import os
 
-    from keyroute.streaming.tables import KeySnapshot
+    from keyroute.streaming.tables import key_snapshot, live_keys
 
-    snapshot = KeySnapshot(spark, str(tmp_path / "snap"), keep_versions=2)
-    for batch_id in range(5):
+    snapshot = key_snapshot(spark, str(tmp_path / "snap"), fold_every=2)
+    assert live_keys(snapshot).count() == 0
+    for batch_id in (0, 1, 2, 2):  # the last batch is replayed
         rows = records(spark, [(0, batch_id, b"k", brute.frame(101, f"t{batch_id}"))])
-        snapshot.merge(rows, batch_id)
-    assert sorted(os.listdir(tmp_path / "snap")) == ["version=3", "version=4"]
-    assert [r["txn_id"] for r in snapshot.current().collect()] == ["t4"]
+        snapshot.add(rows.select("partition", "key", "offset", "value", "timestamp"), batch_id)
+    assert sum("-whole-" in name for name in os.listdir(tmp_path / "snap")) == 1
+    assert [r["txn_id"] for r in live_keys(snapshot).collect()] == ["t2"]
+    late = records(spark, [(0, 9, b"k", brute.frame(101, "t9"))]).select("partition", "key", "offset", "value", "timestamp")
+    unfinished = tmp_path / "snap" / f"{3:018d}-changes-unfinished"
+    late.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(unfinished))
+    assert [r["txn_id"] for r in live_keys(snapshot).collect()] == ["t2"]
 
 
 @settings(max_examples=3, deadline=None)
@@ -406,13 +411,6 @@ def test_first_matching_rule_wins(spark):
     assert [r["route"] for r in branch_first_match(txns, []).collect()] == ["charge"] * 3
 
 
-def test_key_snapshot_is_empty_before_any_batch(spark, tmp_path):
-    from keyroute.streaming.tables import SNAPSHOT_COLUMNS, KeySnapshot
-
-    empty = KeySnapshot(spark, str(tmp_path / "never-written")).current()
-    assert empty.count() == 0 and tuple(empty.columns) == SNAPSHOT_COLUMNS
-
-
 def test_line_parser_takes_one_object_and_keeps_number_text(spark):
     # Made-up lines, most of them deliberately broken.
     from keyroute.functions.text import parse_keyed_line
@@ -445,12 +443,3 @@ def test_hours_are_utc_in_any_session(spark):
     with scoped_conf(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         rows = spark.sql("select timestamp_micros(3600000000L * h + 60000000L * m) as ts, 'charge' as route from values (1, 10), (1, 50), (2, 5) as t(h, m)")
         assert sorted(r["records"] for r in hourly_route_counts(rows).collect()) == [1, 2]
-
-
-def test_a_later_part_of_a_batch_keeps_the_earlier_rows(spark, tmp_path):
-    from keyroute.operators.backfill import write_batches
-
-    folder = str(tmp_path / "topic")
-    for rows in ([1, 2], [3], [2, 3]):
-        write_batches(spark.createDataFrame([(7, r, bytearray(b"k"), bytearray(b"v")) for r in rows], "batch_id LONG, row_no INT, out_key BINARY, out_value BINARY"), folder)
-    assert sorted(r["row_no"] for r in spark.read.parquet(folder).collect()) == [1, 2, 3]

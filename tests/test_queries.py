@@ -405,3 +405,70 @@ def test_export_then_import_round_trips(spark, tables):
         carried = key is not None and not any(c in key for c in ":\n\r") and not key.startswith("\ufeff")
         if t["decode_error"] is None and carried:
             assert parsed[pos] == (key, t["txn_id"], None), pos
+
+
+def test_registered_schemas(spark, tables):
+    check_routed(collect(streams.route_registered_schemas(spark, tables), ROUTED_KEY), brute.region_routed(tables))
+
+
+def test_charge_ledger(spark, tables):
+    want = {}
+    for r in brute.load(tables, "sink_records"):
+        fields, error = brute.decode(r["value"], 205, 1)
+        if r["topic"] == "charge-topic" and error is None:
+            charge = (r["key"], fields[0])
+            want[charge] = min(want.get(charge, r["timestamp"]), r["timestamp"])
+    got = collect(streams.charge_ledger_stream(spark, tables), ["key", "txn_id"])
+    assert {charge: g["ts"] for charge, g in got.items()} == want
+
+
+def test_published_backfill_is_routed(spark, tables):
+    requests = brute.distinct(brute.load(tables, "txn_backfill"), ("batch_id", "row_no"))
+    requests = {k: r for k, r in requests.items() if r["txn_id"] is not None}
+    got = collect(streams.route_published_backfill(spark, tables), ["batch_id", "row_no"])
+    assert set(got) == set(requests)
+    ends, homes, now = {}, defaultdict(set), defaultdict(set)
+    for r in brute.load(tables, "txn_records"):
+        ends[r["partition"]] = max(ends.get(r["partition"], -1), r["offset"])
+        homes[r["key"]].add(r["partition"])
+    for k, r in requests.items():
+        g, failed = got[k], r["key"] == "bad"
+        assert (g["key"], g["txn_id"], g["route"]) == (r["key"], r["txn_id"], "failed" if failed else "charge")
+        assert g["error"] == (brute.BAD_MESSAGE if failed else None)
+        assert g["out_value"] == (brute.frame(206, r["txn_id"], brute.BAD_MESSAGE) if failed else brute.frame(205, r["txn_id"]))
+        assert g["src_offset"] > ends.get(g["src_partition"], -1)
+        if r["key"] is not None:
+            now[r["key"]].add(g["src_partition"])
+            home = homes[r["key"].encode()]
+            assert len(home) != 1 or home == {g["src_partition"]}
+    assert all(len(partitions) == 1 for partitions in now.values())
+    assert len({(g["src_partition"], g["src_offset"]) for g in got.values()}) == len(got)
+    order = sorted(got.values(), key=lambda g: (g["src_partition"], g["batch_id"], g["row_no"]))
+    for a, b in zip(order, order[1:]):
+        if (a["src_partition"], a["batch_id"]) == (b["src_partition"], b["batch_id"]):
+            assert a["src_offset"] < b["src_offset"]
+
+
+def test_migrated_topic(spark, tables):
+    new = {(r["subject"], r["schema_text"]): r["schema_id"] for r in reversed(brute.load(tables, "region_schemas"))}
+    ids = {r["schema_id"]: new.get((r["subject"], r["schema_text"])) for r in brute.load(tables, "schema_versions")}
+    want = {}
+    for pos, r in brute.distinct(brute.load(tables, "txn_records")).items():
+        value = r["value"]
+        if value is not None:
+            own = ids.get(int.from_bytes(value[1:5], "big")) if len(value) >= 5 and value[0] == 0 else None
+            if own is None:
+                continue
+            value = b"\0" + own.to_bytes(4, "big") + value[5:]
+        want[pos] = (r["key"], value, r["timestamp"])
+    got = collect(batch.migrate_topic(spark, tables), ROUTED_KEY)
+    assert {pos: (g["key"], g["value"], g["ts"]) for pos, g in got.items()} == want
+    assert len({(g["new_partition"], g["new_offset"]) for g in got.values()}) == len(got)
+    last = {}
+    for (partition, _), g in sorted(got.items()):
+        assert 0 <= g["new_partition"] < 24
+        if g["key"] is not None:
+            before = last.get((g["key"], partition), (g["new_partition"], -1))
+            assert before[0] == g["new_partition"] and before[1] < g["new_offset"]
+            last[g["key"], partition] = (g["new_partition"], g["new_offset"])
+    assert len({(key, p) for (key, _), (p, _o) in last.items()}) == len({key for key, _ in last})
