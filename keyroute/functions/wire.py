@@ -178,8 +178,9 @@ def decode_registered_frame(
         def here(kind: str) -> Column:
             return _one_of(own, [number for number, step in steps.items() if len(step) > j and step[j][1] == kind])
 
+        has_long = any(len(step) > j and step[j][1] == "long" for step in steps.values())
         pos, tag = F.col(f"{tmp}_pos{j}"), f"{tmp}_v{j}"
-        df = _varint_columns(df, value, f"{tmp}_pos{j}", tag, here("long"))
+        df = _varint_columns(df, value, f"{tmp}_pos{j}", tag, here("long") if has_long else None)
         k, length = F.col(f"{tag}_k"), F.col(f"{tag}_len")
         is_text = here("string") | (here("branch text") & (F.col(f"{tmp}_v{j - 1}_len") == 1) if j else F.lit(False))
         df = df.withColumn(f"{tag}_text", F.coalesce(is_text, F.lit(False)))

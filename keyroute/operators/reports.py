@@ -71,12 +71,11 @@ def hourly_route_counts(routed: DataFrame) -> DataFrame:
 def hot_keys_top_k(txns: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with most distinct records and their share of all records.
 
-    Ranked by records descending, then key bytes ascending. One count per
-    key, the null key included, feeds both the ranking and the share's
-    divisor (a scalar subquery over the same counts, not a join).
+    Ranked by records descending, then key bytes ascending. The share's
+    divisor counts records without looking at their keys.
     """
     per_key = txns.groupBy("key_bytes").agg(F.count(F.lit(1)).alias("records"))
-    total = per_key.agg(F.sum("records"))
+    total = txns.agg(F.count(F.lit(1)))
     order = [F.col("records").desc(), F.col("key_bytes").asc()]
     top = per_key.where(F.col("key_bytes").isNotNull()).orderBy(*order).limit(k)
     # The ranking window has no partition, but it only ever sees the k rows kept above.
