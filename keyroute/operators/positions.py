@@ -147,7 +147,8 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size:
     null for a partition without records.
     Positions are hashed once by partition and block of offsets: copies are
     dropped there, records are counted per block without another shuffle,
-    and only the block holding a commit is scanned record by record.
+    and only the block holding a commit is scanned record by record. Later
+    blocks are added up once per partition, however many groups read it.
     """
     latest = latest_commits(commits.where(F.col("topic") == topic)).select(
         "group_id", "partition", "committed_offset"
@@ -166,12 +167,11 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size:
     )
     ends = per_block.groupBy("partition").agg((F.max("__last") + 1).alias("end_offset"))
     marked = latest.withColumn("__cblk", F.floor(F.col("committed_offset") / block_size))
-    later_blocks = (
-        marked.join(per_block, "partition")
-        .where(F.col("__blk") > F.col("__cblk"))
-        .groupBy("group_id", "partition")
-        .agg(F.sum("__n").alias("__later"))
-    )
+    # A commit's own block may hold no records; it gets a place in the running sum all the same.
+    committed = marked.select("partition", F.col("__cblk").alias("__blk"), F.lit(0).cast("bigint").alias("__n"))
+    blocks = per_block.select("partition", "__blk", "__n").unionByName(committed).groupBy("partition", "__blk").agg(F.sum("__n").alias("__n"))
+    later = Window.partitionBy("partition").orderBy(F.desc("__blk")).rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = blocks.select("partition", F.col("__blk").alias("__cblk"), F.sum("__n").over(later).alias("__later"))
     same_block = (
         marked.join(positions, (marked["partition"] == positions["partition"]) & (marked["__cblk"] == positions["__blk"]))
         .where(F.col("offset") >= F.col("committed_offset"))
@@ -179,8 +179,8 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str, block_size:
         .agg(F.count(F.lit(1)).alias("__same"))
     )
     out = (
-        latest.join(ends, "partition", "left")
-        .join(later_blocks, ["group_id", "partition"], "left")
+        marked.join(ends, "partition", "left")
+        .join(later_blocks, ["partition", "__cblk"], "left")
         .join(same_block, ["group_id", "partition"], "left")
     )
     return out.select(

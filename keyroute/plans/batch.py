@@ -161,26 +161,33 @@ def ingest_lines_error_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return lines.ingest_lines_error_summary(read_table(spark, tables_dir, "txn_lines"))
 
 
+def _written_lines(dumped: DataFrame, job: str, position: list[str]) -> DataFrame:
+    """Lines with their positions, stored once; text files, one subfolder per value of the first position column, are made from them.
+
+    Range partitioning keeps each subfolder's lines in a few neighbouring
+    tasks, so few files are written, each in the order of ``position``.
+    """
+    spark, run = dumped.sparkSession, new_run_dir(dumped.sparkSession, job)
+    dumped.write.parquet(f"{run}/lines")
+    rows = spark.read.schema(dumped.schema).parquet(f"{run}/lines")
+    write_text_lines(rows.repartitionByRange(*position).sortWithinPartitions(*position), f"{run}/text", by=position[0])
+    return rows
+
+
 def export_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The input topic as ``key:{"txn_id":...}`` lines, also written as text files.
 
     The files go to a fresh folder, one subfolder per input partition, lines
-    in offset order; range partitioning keeps each partition in a few
-    neighbouring tasks, so few files are written. The returned rows keep each
-    line's position.
+    in offset order. The returned rows keep each line's position.
     """
     dumped = lines.transaction_lines(_txns(spark, tables_dir))
-    ordered = dumped.repartitionByRange("src_partition", "src_offset")
-    write_text_lines(ordered, new_run_dir(spark, "export_keyed_lines"), by="src_partition")
-    return dumped
+    return _written_lines(dumped, "export_keyed_lines", ["src_partition", "src_offset"])
 
 
 def export_output_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The charge and failure topics as ``key:json`` lines, also written as one text folder per topic."""
     dumped = lines.output_lines(decode.distinct_output_records(output_topic_records(spark, tables_dir)))
-    ordered = dumped.repartitionByRange("topic", "src_partition", "src_offset")
-    write_text_lines(ordered, new_run_dir(spark, "export_output_lines"), by="topic")
-    return dumped
+    return _written_lines(dumped, "export_output_lines", ["topic", "src_partition", "src_offset"])
 
 
 def batch_read_capped(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -427,6 +427,20 @@ def test_line_parser_takes_one_object_and_keeps_number_text(spark):
         assert (row["key"], row["txn_id"], row["parse_error"]) == brute.parse_line(row["line"]), row["line"][:80]
 
 
+def test_lag_counts_later_blocks_for_every_group(spark):
+    from keyroute.operators.positions import consumer_lag
+
+    # Offsets 20 to 39 are missing: two commits lie in blocks without records, one behind the end.
+    offsets = [*range(20), *range(40, 55)]
+    committed = {"a": 0, "b": 13, "c": 25, "d": 39, "e": 54, "f": 90}
+    commits = spark.createDataFrame(
+        [(i, g, "t", 0, o, T0) for i, (g, o) in enumerate(committed.items())],
+        "commit_id LONG, group_id STRING, topic STRING, partition INT, committed_offset LONG, committed_at TIMESTAMP",
+    )
+    found = consumer_lag(commits, records(spark, [(0, o, b"k", b"v") for o in offsets + offsets[:9]]), "t", block_size=10).collect()
+    assert {r["group_id"]: r["lag_records"] for r in found} == {g: sum(o >= c for o in offsets) for g, c in committed.items()}
+
+
 def test_lag_is_unknown_for_an_empty_partition(spark):
     from keyroute.operators.positions import consumer_lag
 

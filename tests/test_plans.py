@@ -35,3 +35,10 @@ def test_reports_read_only_what_they_use(spark, data_root):
     assert scans == {"commit_id,group_id,topic,partition,committed_offset,committed_at"}
     for schema in read_schemas(batch.out_of_order_records(spark, tables)):
         assert "value" not in schema and "key" not in schema
+
+
+def test_exported_lines_are_read_back_not_computed_again(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for export in (batch.export_keyed_lines, batch.export_output_lines):
+        plan = physical(export(spark, tables))
+        assert "Exchange" not in plan and plan.count("FileScan parquet") == 1
