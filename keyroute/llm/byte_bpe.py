@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from keyroute.llm.tables import map_batches, without
-from keyroute.llm.words import hash_runs, smaller_batches, spread, text_bytes
+from keyroute.llm.words import hash_runs, numbered, smaller_batches, spread, text_bytes
 
 # States: what the next character would continue.
 FRESH, LETTERS, NUMBERS, SIGNS, SPACES, PREFIX, ONE_MORE, TWO_MORE = range(8)
@@ -221,7 +221,7 @@ class ByteBpe:
         byte_of = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
         filled = ends[:-1][np.diff(ends) > 0]
         starts = byte_of[piece_starts(chars, np.searchsorted(byte_of, filled))]
-        found, first, of = np.unique(hash_runs(np.frombuffer(raw, np.uint8), starts), return_index=True, return_inverse=True)
+        found, first, of = numbered(hash_runs(np.frombuffer(raw, np.uint8), starts))
         known, begins, stops = self._cache, starts[first].tolist(), np.append(starts[1:], len(raw))[first].tolist()
         pieces = found.tolist()
         for piece, begin, end in zip(pieces, begins, stops):
@@ -256,6 +256,30 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str, text: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = load_vocabulary(vocabulary)
+    for batch in smaller_batches(batches, text):
+        ids, offsets, bounds = tokenizer.encode(batch.column(text))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, _lists(ids, bounds), _lists(offsets, bounds)], [*batch.schema.names, "ids", "offsets"]
+        )
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = load_vocabulary(vocabulary)
+    for batch in batches:
+        ids, offsets = (batch.column(name) for name in ("ids", "offsets"))
+        texts = [
+            tokenizer.decode(np.asarray(own.values), np.asarray(places.values)) if own.is_valid else b""
+            for own, places in zip(ids, offsets)
+        ]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+
+
+_IDS, _OFFSETS = (T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "offsets"))
+_DECODED = T.StructField("decoded", T.BinaryType())
+
+
 def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of each whole text, and ``offsets``, the byte at which each begins.
 
@@ -264,32 +288,26 @@ def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text") -> D
     ``ids`` or ``offsets`` are replaced.
     """
     kept = without(documents, "ids", "offsets")
-    schema = T.StructType([*kept.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("offsets", T.ArrayType(T.IntegerType()))])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_vocabulary(vocabulary)
-        for batch in smaller_batches(batches, text):
-            ids, offsets, bounds = tokenizer.encode(batch.column(text))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, _lists(ids, bounds), _lists(offsets, bounds)], [*batch.schema.names, "ids", "offsets"]
-            )
-
-    return map_batches(kept, encode, schema)
+    return map_batches(kept, lambda batches: _encoded(batches, vocabulary, text), T.StructType([*kept.schema, _IDS, _OFFSETS]))
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` and ``offsets`` stand for; null ids count as none."""
     kept = without(encoded, "decoded")
-    schema = T.StructType([*kept.schema, T.StructField("decoded", T.BinaryType())])
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_vocabulary(vocabulary)
-        for batch in batches:
-            ids, offsets = (batch.column(name) for name in ("ids", "offsets"))
-            texts = [
-                tokenizer.decode(np.asarray(own.values), np.asarray(places.values)) if own.is_valid else b""
-                for own, places in zip(ids, offsets)
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
-
-    return map_batches(kept, decode, schema)
+    return map_batches(kept, lambda batches: _decoded(batches, vocabulary), T.StructType([*kept.schema, _DECODED]))
+
+
+def round_trip(documents: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Replace each text by its ``ids`` and the bytes that they decode to, ``decoded``.
+
+    The same as ``encode_texts`` and then ``decode_texts``, in one pass: a task
+    needs one Python process, and neither texts nor offsets travel back.
+    """
+    kept = without(documents, "ids", "offsets", "decoded")
+    schema = T.StructType([*[field for field in kept.schema if field.name != text], _IDS, _DECODED])
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(batches, vocabulary, text), vocabulary):
+            yield batch.select(schema.names)
+
+    return map_batches(kept, both, schema)

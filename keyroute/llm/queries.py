@@ -78,9 +78,8 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document as byte-level BPE, decode it again, and digest both."""
-    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
-    return byte_bpe.decode_texts(encoded.drop("text"), vocabulary).select(
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(documents, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

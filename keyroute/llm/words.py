@@ -76,6 +76,14 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(data, starts, _VALUE), bounds
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, where each appears first, and each value's number among them."""
+    coded = pa.array(values).dictionary_encode()
+    number = np.asarray(coded.indices)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
+    return np.asarray(coded.dictionary), first, number
+
+
 def distinct_words(texts: pa.Array, known: Container[int]) -> tuple[list[int], dict[int, str], np.ndarray, np.ndarray]:
     """The hashes of the distinct words as written, and the words whose hash isn't ``known``.
 
@@ -84,7 +92,7 @@ def distinct_words(texts: pa.Array, known: Container[int]) -> tuple[list[int], d
     """
     data, ends = text_bytes(texts)
     starts, bounds = word_starts(data, ends)
-    found, first, of = np.unique(hash_runs(data, starts, _CASED), return_index=True, return_inverse=True)
+    found, first, of = numbered(hash_runs(data, starts, _CASED))
     raw, stops, hashes = data.tobytes(), np.append(starts[1:], len(data)), found.tolist()
     new = np.flatnonzero([h not in known for h in hashes])
     spans = zip(found[new].tolist(), starts[first[new]].tolist(), stops[first[new]].tolist())

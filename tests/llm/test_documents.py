@@ -161,6 +161,17 @@ def test_byte_bpe_equals_the_library():
         assert ours.decode(ids[a:b], offsets[a:b]) == (text or "").encode()
 
 
+def test_one_pass_equals_encoding_then_decoding(spark, documents, none, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    named = documents.withColumnRenamed("n_words", "ids")
+    apart = byte_bpe.decode_texts(byte_bpe.encode_texts(named, path), path).collect()
+    found = {r["doc_id"]: r for r in byte_bpe.round_trip(named, path).collect()}
+    assert {i: (r["ids"], bytes(r["decoded"])) for i, r in found.items()} == {r["doc_id"]: (r["ids"], bytes(r["decoded"])) for r in apart}
+    assert all(bytes(found[i]["decoded"]) == (text or "").encode() for i, text, *_ in rows)
+    assert byte_bpe.round_trip(none, path).columns == ["doc_id", "lang", "source", "n_words", "ids", "decoded"]
+    assert byte_bpe.round_trip(none, path).count() == 0
+
+
 def test_counts_and_shards_equal_the_library(spark, documents, none, tmp_path):
     from tokenizers import Tokenizer
 
