@@ -1,16 +1,17 @@
 """A hierarchical Pitman-Yor language model, trained and applied over a whole corpus.
 
-Words are customers of Chinese restaurants. Each frequent word, such as "the"
-or "der", has a restaurant for the words that follow it, up to the next
-frequent word; all these restaurants share a parent. A customer joins a table
-that serves its word or opens a new one, and each new table sends a customer to
-the parent. What a restaurant hasn't served often is thus predicted by the
-parent, and what the parent hasn't, by equal chances for all words.
-
-Gibbs sampling reseats the customers. Given each restaurant's numbers of
-customers and tables, the seatings of different words don't depend on each
-other, so every round reseats all words in parallel and then adds the numbers
-up. The last round keeps several seatings and averages what they predict.
+Words are customers of Chinese restaurants. Every word has a restaurant for the
+words that follow it, and all these restaurants share a parent. A customer joins
+a table that serves its word or opens a new one, and each new table sends a
+customer to the parent. What a restaurant hasn't served often is thus predicted
+by the parent, and what the parent hasn't, by equal chances for all words.
+
+There are as many restaurants as words, so neither they nor their customers are
+held in memory: pairs of a word and the one before it are rows of a table, and
+the totals of restaurants and words are joined to them. Each round seats the
+customers of all pairs anew, given the totals of the round before; the last
+round keeps several seatings and averages them. A pair that occurs once has one
+table in any seating, so only the others take part.
 """
 
 from __future__ import annotations
@@ -20,53 +21,63 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
-from keyroute.llm.slots import shared_table, slots
 from keyroute.llm.tables import map_batches, stored
 from keyroute.llm.words import hash_words, mix, smaller_batches
 
 DISCOUNT, STRENGTH = 0.6, 10.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
 
-# A word has its own restaurant if it makes up this share of all words; so at most 256 have one.
-CONTEXT_SHARE = 1 / 256
-
-# A word's count in one context counts as frequent from this share of all
-# tokens; so at most four million counts do, which every task can hold.
+# A pair of words counts as frequent from this share of all tokens; so at most
+# four million pairs do, which every task can hold.
 FREQUENT_SHARE = 1 / (1 << 22)
 
-# Stands for the end of a text, which is a token as well.
+# Stands for the end of a text, which is a token as well, and comes before the first word.
 END = np.uint64(1)
 
 _KEY = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Restaurants(NamedTuple):
-    """Customers and tables by context, and the parent's."""
+class Parent(NamedTuple):
+    """Customers and tables of the parent restaurant, and the number of words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
+    customers: float
+    tables: float
     words: int
 
-    def new_table(self) -> np.ndarray:
-        """For each context, the chance that a word is predicted by the parent."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
+    def even(self) -> float:
+        """What equal chances for all words, and one for unseen words, weigh there."""
+        return (PARENT_STRENGTH + PARENT_DISCOUNT * self.tables) / (self.words + 1)
 
-    def parent_chance(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def chance(self, customers: Column, tables: Column) -> Column:
         """The parent's prediction of words with so many customers and tables there."""
-        even = (PARENT_STRENGTH + PARENT_DISCOUNT * self.parent_tables) / (self.words + 1)
-        return (customers - PARENT_DISCOUNT * tables + even) / (PARENT_STRENGTH + self.tables.sum())
+        return (customers - PARENT_DISCOUNT * tables + self.even()) / (PARENT_STRENGTH + self.customers)
+
+
+class Model(NamedTuple):
+    """What training learns.
+
+    ``pairs`` has ``context``, ``word``, ``customers`` and ``tables``;
+    ``contexts`` has ``context``, ``room`` (what its chances are divided by)
+    and ``escape`` (the chance that the parent predicts the word); ``words``
+    has ``word``, ``total`` count and ``chance`` by the parent.
+    """
+
+    pairs: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+    parent: Parent
+    total: int
 
 
-def tokens(texts: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' tokens, each with its context, and the range of tokens of each text.
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' tokens, the token before each, and the range of tokens of each text.
 
-    A token is the hash of a word, or END. Its context is the number of the
-    last word before it that has a slot in ``contexts`` (sorted), from 1, or 0.
+    A token is the hash of a word, or END.
     """
     hashes, bounds = hash_words(texts)
     bounds = bounds + np.arange(len(bounds))
@@ -74,16 +85,7 @@ def tokens(texts: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     words = np.ones(len(found), bool)
     words[bounds[1:] - 1] = False
     found[words] = hashes
-    number = np.zeros(len(found) + 1, np.int64)
-    if len(contexts):
-        slot = slots(found)
-        place = np.minimum(np.searchsorted(contexts, slot), len(contexts) - 1)
-        number[1:] = np.where(words & (contexts[place] == slot), place + 1, 0)
-    number[bounds[:-1]] = 0
-    fixed = number > 0
-    fixed[bounds[:-1]] = True
-    last = np.maximum.accumulate(np.where(fixed, np.arange(len(number)), 0))
-    return found, number[last][: len(found)], bounds
+    return found, np.append(END, found[:-1])[: len(found)], bounds
 
 
 def _opened(random: np.random.Generator, customers: np.ndarray, new: np.ndarray, discount: float) -> np.ndarray:
@@ -103,91 +105,92 @@ def _opened(random: np.random.Generator, customers: np.ndarray, new: np.ndarray,
     return tables
 
 
-def seat(counts: pa.RecordBatch, rooms: Restaurants, random: np.random.Generator, rounds: int) -> Iterator[tuple]:
-    """Reseat the customers of each row's word; yields (context, word, tables, parent customers, parent tables) each round."""
-    contexts, customers = (np.asarray(counts.column(name).flatten()) for name in ("contexts", "customers"))
-    word = np.repeat(np.arange(len(counts)), np.diff(np.asarray(counts.column("contexts").offsets)))
-    tables = np.minimum(customers, 1)
-    for _ in range(rounds):
-        above = np.bincount(word, tables, len(counts)).astype(np.int64)
-        even = np.full(len(counts), (PARENT_STRENGTH + PARENT_DISCOUNT * rooms.parent_tables) / (rooms.words + 1))
-        parent_tables = _opened(random, above, even, PARENT_DISCOUNT)
-        chance = rooms.parent_chance(above, parent_tables)[word]
-        tables = _opened(random, customers, (STRENGTH + DISCOUNT * rooms.tables)[contexts] * chance, DISCOUNT)
-        yield contexts, word, tables, above, parent_tables
+def _seated(rows: DataFrame, discount: float, seed: int, times: int = 1) -> DataFrame:
+    """Replace ``new``, the weight of a new table, by the ``tables`` that a row's ``customers`` open, on average over ``times`` seatings."""
 
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            customers, new = (batch.column(name).to_numpy() for name in ("customers", "new"))
+            tables = sum(_opened(random, customers, new, discount) for _ in range(times)) / times
+            kept = batch.select([name for name in batch.schema.names if name != "new"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(tables, pa.float64())], [*kept.schema.names, "tables"])
 
-def _counts(documents: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """(word, contexts, customers, total): how often each word follows each context."""
+    return map_batches(rows, seat, StructType(rows.drop("new").schema.fields).add("tables", DoubleType()))
+
+
+def _pairs(documents: DataFrame) -> DataFrame:
+    """(context, word, customers): how often each word follows each other."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in smaller_batches(batches, "text", 1 << 24):
-            words, context, _ = tokens(batch.column("text"), contexts)
-            order = np.lexsort((context, words))
+            words, context, _ = tokens(batch.column("text"))
+            order = np.lexsort((words, context))
             words, context = words[order], context[order]
             first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (context[1:] != context[:-1])))
-            columns = [pa.array(words[first].view(np.int64)), pa.array(context[first].astype(np.int16)), pa.array(np.diff(first, append=len(words)))]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "context", "n"])
-
-    found = map_batches(documents.select("text"), count, "word BIGINT, context SMALLINT, n BIGINT").repartition("word")
-    found = found.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    pairs = F.array_sort(F.collect_list(F.struct("context", "n")))
-    return found.groupBy("word").agg(pairs.alias("pairs"), F.sum("n").alias("total")).select(
-        "word", F.col("pairs.context").cast("array<int>").alias("contexts"), F.col("pairs.n").alias("customers"), "total"
-    )
+            columns = [pa.array(context[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(np.diff(first, append=len(words)))]
+            yield pa.RecordBatch.from_arrays(columns, ["context", "word", "customers"])
 
+    found = map_batches(documents.select("text"), count, "context BIGINT, word BIGINT, customers BIGINT")
+    return found.groupBy("context", "word").agg(F.sum("customers").alias("customers"))
 
-def _reseated(counts: DataFrame, rooms: Restaurants, seed: int) -> Restaurants:
-    """The restaurants after one round of reseating everyone."""
 
-    def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, parent = np.zeros(len(rooms.customers)), 0.0
-        for number, batch in enumerate(batches):
-            *_, (contexts, _, own, _, above) = seat(batch, rooms, np.random.default_rng([seed, number]), 3)
-            tables += np.bincount(contexts, own, len(tables))
-            parent += above.sum()
-        yield pa.RecordBatch.from_arrays([pa.array([tables.tolist()]), pa.array([parent])], ["tables", "parent"])
+def _totals(pairs: DataFrame, key: str, name: str) -> DataFrame:
+    """For each context or word: its ``customers``, and the ``tables`` of the pairs that occur once."""
+    return stored(pairs.groupBy(key).agg(F.sum("customers").alias("customers"), F.count_if(F.col("customers") == 1).cast("double").alias("tables")), name)
 
-    # One row for each task, whose size is the number of contexts.
-    rows = map_batches(counts.select("contexts", "customers"), reseat, "tables ARRAY<DOUBLE>, parent DOUBLE")
-    sums = rows.select("parent", F.posexplode("tables").alias("context", "tables")).groupBy("context").agg(
-        F.sum("tables").alias("tables"), F.sum("parent").alias("parent")
-    ).orderBy("context").collect()
-    return rooms._replace(tables=np.array([row["tables"] for row in sums]), parent_tables=sums[0]["parent"]) if sums else rooms
 
+def _with_tables(totals: DataFrame, seated: DataFrame, key: str) -> DataFrame:
+    """``totals`` with the tables of the ``seated`` pairs added."""
+    rows = totals.unionByName(seated.select(key, F.lit(0).cast("bigint").alias("customers"), "tables"))
+    return rows.groupBy(key).agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
 
-def train(documents: DataFrame, rounds: int = 4, seatings: int = 5) -> tuple[DataFrame, Restaurants, np.ndarray]:
-    """Learn from every text in ``documents``.
 
-    Returns the model's words (``word``, ``total`` count, ``parent`` chance,
-    and by context ``contexts``, ``customers`` and ``own`` chance), its
-    restaurants, and the slots of the words that have one.
-    """
-    table = shared_table(documents.select("text"))
-    contexts = np.flatnonzero(table >= max(1.0, CONTEXT_SHARE * table.sum()))
-    counts = stored(_counts(documents, contexts), "counts")
-    size = counts.count()
-    by_context = counts.select(F.explode(F.arrays_zip("contexts", "customers")).alias("pair")).groupBy("pair.contexts").agg(F.sum("pair.customers"))
-    customers = np.zeros(len(contexts) + 1)
-    for context, number in by_context.collect():
-        customers[context] = number
-    rooms = Restaurants(customers, customers**0.8, float(size), size)
-    for seed in range(rounds):
-        rooms = _reseated(counts, rooms, seed)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            served, parent = 0.0, 0.0
-            for contexts, _, tables, above, above_tables in seat(batch, rooms, np.random.default_rng([rounds, number]), seatings + 2):
-                served, parent = served + tables, parent + rooms.parent_chance(above, above_tables)
-            customers = np.asarray(batch.column("customers").flatten())
-            own = (customers - DISCOUNT * served / (seatings + 2)) / (STRENGTH + rooms.customers[contexts])
-            ends = np.asarray(batch.column("customers").offsets)
-            own = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), pa.array(own))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parent / (seatings + 2)), own], [*batch.schema.names, "parent", "own"])
-
-    schema = "word BIGINT, contexts ARRAY<INT>, customers ARRAY<BIGINT>, total BIGINT, parent DOUBLE, own ARRAY<DOUBLE>"
-    return stored(map_batches(counts, predict, schema), "model"), rooms, contexts
+def _parent(words: DataFrame, seated: DataFrame, before: Parent, seed: int, times: int = 1) -> tuple[DataFrame, Parent]:
+    """(word, total, customers, tables) of the parent for words that occur more than once, and the parent's sums over all words."""
+    above = _with_tables(words.where("customers > 1"), seated, "word").select(
+        "word", F.col("customers").alias("total"), F.col("tables").alias("sent"), F.round("tables").cast("bigint").alias("customers"), F.lit(before.even()).alias("new")
+    )
+    above = stored(_seated(above, PARENT_DISCOUNT, seed, times), "parent")
+    customers, tables, count = above.agg(F.sum("sent"), F.sum("tables"), F.count("*")).first()
+    once = before.words - count
+    return above.select("word", "total", F.col("sent").alias("customers"), "tables"), Parent((customers or 0) + once, (tables or 0) + once, before.words)
+
+
+def train(documents: DataFrame, rounds: int = 4, seatings: int = 5) -> Model:
+    """Learn from every text in ``documents``."""
+    pairs = stored(_pairs(documents), "pairs")
+    contexts, words = _totals(pairs, "context", "contexts"), _totals(pairs, "word", "words")
+    total, size = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count("*")).first()
+    parent = Parent(float(size), float(size), size)
+    seated = pairs.where("customers > 1").withColumn("tables", F.lit(1.0))
+    repeated = contexts.where("customers > tables")
+    for seed in range(rounds + 1):
+        times = seatings if seed == rounds else 1
+        above, parent = _parent(words, seated, parent, 2 * seed)
+        rooms = _with_tables(repeated, seated, "context").select("context", (STRENGTH + DISCOUNT * F.col("tables")).alias("room"))
+        served = above.select("word", parent.chance(F.col("customers"), F.col("tables")).alias("chance"))
+        weighed = seated.drop("tables").join(rooms, "context").join(served, "word")
+        weighed = weighed.select("context", "word", "customers", (F.col("room") * F.col("chance")).alias("new"))
+        seated = stored(_seated(weighed, DISCOUNT, 2 * seed + 1, times), "seated")
+
+    above, parent = _parent(words, seated, parent, 2 * rounds + 2, seatings)
+    one = F.lit(1.0)
+    chances = above.select("word", "total", parent.chance(F.col("customers"), F.col("tables")).alias("chance")).union(
+        words.where("customers = 1").select("word", "customers", parent.chance(one, one))
+    )
+    room = STRENGTH + F.col("customers")
+    rooms = _with_tables(contexts, seated, "context").select("context", room.alias("room"), ((STRENGTH + DISCOUNT * F.col("tables")) / room).alias("escape"))
+    pairs = pairs.where("customers = 1").withColumn("tables", one).unionByName(seated)
+    return Model(pairs, stored(rooms, "rooms"), stored(chances, "chances"), parent, total)
+
+
+def predicted(model: Model, pairs: DataFrame) -> DataFrame:
+    """(context, word, total, score): log10 of the chance of each of the model's ``pairs``."""
+    own = (F.col("customers") - DISCOUNT * F.col("tables")) / F.col("room")
+    return pairs.join(model.contexts, "context").select("context", "word", own.alias("own"), "escape").join(model.words, "word").select(
+        "context", "word", "total", F.log10(F.col("own") + F.col("escape") * F.col("chance")).alias("score")
+    )
 
 
 def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,50 +205,57 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
     are scored as one text. Without training texts, all words are equally
     unlikely.
     """
-    model, rooms, contexts = train(training.select(F.col(text).alias("text")))
-    total = int(rooms.customers.sum())
-    escape = F.lit(rooms.new_table().tolist()).cast("array<double>")
-    unseen = float(rooms.parent_chance(np.zeros(1), np.zeros(1))[0]) if total else 1.0
-    base = F.log10((F.coalesce("total", F.lit(0)) + 0.1) / F.lit(total + 0.1 * (rooms.words + 1)))
-    own = F.get("own", (F.array_position("contexts", F.col("context")) - 1).cast("int"))
-    score = F.log10(F.coalesce(own, F.lit(0.0)) + F.get(escape, F.col("context")) * F.coalesce("parent", F.lit(unseen)))
-
-    # What occurs often is scored where the text is read; the rest meets the model's words in a join.
-    often = model.select("*", F.explode(F.arrays_zip("contexts", "customers")).alias("pair")).where(
-        F.col("pair.customers") >= max(2.0, FREQUENT_SHARE * total)
-    )
-    often = often.withColumn("context", F.col("pair.contexts")).select("word", "context", base.alias("base"), score.alias("score")).toPandas()
-    keys = _keys(often["word"].to_numpy(np.int64).view(np.uint64), often["context"].to_numpy(np.int64))
+    model = train(training.select(F.col(text).alias("text")))
+    base = F.log10((F.coalesce("total", F.lit(0)) + 0.1) / F.lit(model.total + 0.1 * (model.parent.words + 1)))
+
+    # Frequent pairs are scored where the text is read; the rest meets the model's pairs in a join.
+    often = predicted(model, model.pairs.where(F.col("customers") >= max(2.0, FREQUENT_SHARE * model.total)))
+    often = often.select("context", "word", base.alias("base"), "score").toPandas()
+    keys = _keys(often["word"].to_numpy(np.int64).view(np.uint64), often["context"].to_numpy(np.int64).view(np.uint64))
     order = np.argsort(keys)
     table = (keys[order], often["base"].to_numpy(float)[order], often["score"].to_numpy(float)[order])
     source = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    parts = _scored_parts(source, documents.sparkSession.sparkContext.broadcast(table), contexts)
-    whole = F.col("context") < 0
-    return (
-        parts.join(model.drop("customers"), "word", "left")
-        .select(
-            "doc_id", "n_tokens",
-            F.when(whole, F.col("n_known")).otherwise(F.col("total").isNotNull().cast("bigint")).alias("n_known"),
-            F.when(whole, F.col("base")).otherwise(base).alias("base"),
-            F.when(whole, F.col("score")).otherwise(score).alias("score"),
+    parts = _scored_parts(source, documents.sparkSession.sparkContext.broadcast(table))
+
+    # A pair that training hasn't seen is left to the parent; only such rows keep their words.
+    found = parts.join(predicted(model, model.pairs).withColumnRenamed("score", "own"), ["context", "word"], "left")
+    is_open = F.col("n_known").isNull() & F.col("total").isNull()
+    met = stored(
+        found.select(
+            "doc_id", F.when(is_open, F.col("context")).alias("context"), F.when(is_open, F.col("word")).alias("word"), "n_tokens",
+            F.coalesce("n_known", F.lit(1)).alias("n_known"),
+            F.coalesce("base", base).alias("base"), F.coalesce("score", "own").alias("score"),
         )
+        .groupBy("doc_id", "context", "word")
+        .agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")]),
+        "met",
+    )
+    unseen = F.lit(model.parent.even() / (PARENT_STRENGTH + model.parent.customers))
+    chance = F.coalesce("escape", F.lit(1.0)) * F.coalesce("chance", unseen)
+    left = met.where("word is not null").select("doc_id", "context", "word", "n_tokens")
+    left = left.join(model.contexts, "context", "left").join(model.words, "word", "left").select(
+        "doc_id", "n_tokens", F.when(F.col("total").isNotNull(), F.col("n_tokens")).otherwise(0).alias("n_known"),
+        (F.col("n_tokens") * base).alias("base"), (F.col("n_tokens") * F.log10(chance)).alias("score"),
+    )
+    return (
+        met.where("word is null").drop("context", "word").unionByName(left)
         .groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
-        .withColumn("train_tokens", F.lit(total).cast("bigint"))
+        .withColumn("train_tokens", F.lit(model.total).cast("bigint"))
     )
 
 
 def _keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return words + contexts.astype(np.uint64) * _KEY
+    return mix(words + contexts * _KEY)
 
 
-def _scored_parts(documents: DataFrame, often: Broadcast, contexts: np.ndarray) -> DataFrame:
-    """One row for what ``often`` scores of each text, with context -1, and one for each other token."""
+def _scored_parts(documents: DataFrame, often: Broadcast) -> DataFrame:
+    """One row for what ``often`` scores of each text, and one for each other token, where ``n_known`` and the scores are null."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, bases, scores = often.value
         for batch in smaller_batches(batches, "text"):
-            words, context, bounds = tokens(batch.column("text"), contexts)
+            words, context, bounds = tokens(batch.column("text"))
             text, count = np.repeat(np.arange(len(batch)), np.diff(bounds)), len(batch)
             own = _keys(words, context)
             place = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
@@ -255,19 +265,17 @@ def _scored_parts(documents: DataFrame, often: Broadcast, contexts: np.ndarray)
             doc_ids = batch.column("doc_id")
             # The texts' own rows get numbers of their own as words, to spread over the join's partitions.
             spread = mix(np.arange(count, dtype=np.uint64) + (own.sum() if len(own) else np.uint64(0)))
-            zeros = np.zeros(len(rest))
+            whole = lambda values: pa.concat_arrays([pa.array(values), pa.nulls(len(rest), pa.array(values).type)])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.concat_arrays([doc_ids, doc_ids.take(pa.array(text[rest]))]),
+                    pa.array(np.concatenate([spread, context[rest]]).view(np.int64)),
                     pa.array(np.concatenate([spread, words[rest]]).view(np.int64)),
-                    pa.array(np.concatenate([np.full(count, -1), context[rest]]).astype(np.int32)),
                     pa.array(np.concatenate([total(), np.ones(len(rest), np.int64)])),
-                    pa.array(np.concatenate([total(), np.zeros(len(rest), np.int64)])),
-                    pa.array(np.concatenate([total(bases[hit]), zeros])),
-                    pa.array(np.concatenate([total(scores[hit]), zeros])),
+                    whole(total()), whole(total(bases[hit])), whole(total(scores[hit])),
                 ],
-                ["doc_id", "word", "context", "n_tokens", "n_known", "base", "score"],
+                ["doc_id", "context", "word", "n_tokens", "n_known", "base", "score"],
             )
 
-    schema = "doc_id BIGINT, word BIGINT, context INT, n_tokens BIGINT, n_known BIGINT, base DOUBLE, score DOUBLE"
+    schema = "doc_id BIGINT, context BIGINT, word BIGINT, n_tokens BIGINT, n_known BIGINT, base DOUBLE, score DOUBLE"
     return map_batches(documents, score, schema)

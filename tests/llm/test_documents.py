@@ -232,6 +232,25 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark, none):
     assert language_model.score_texts(none, none).count() == 0
 
 
+def test_every_word_predicts_its_followers(spark):
+    # Made-up texts of 600 invented words, none of them frequent, in which each word has one follower.
+    text = lambda i: " ".join(f"w{(i + k) % 600}" for k in range(30))
+    rows = [(i, text(i)) for i in range(600)] + [(600, "w5 w6 w7"), (601, "w5 w300 w7")]
+    documents = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    scored = {r["doc_id"]: r["score"] for r in language_model.score_texts(documents.where("doc_id >= 600"), documents.where("doc_id < 600")).collect()}
+    assert scored[600] > scored[601] + 2
+
+    model = language_model.train(documents)
+    seen = language_model.predicted(model, model.pairs).groupBy("context").agg({"*": "count"})
+    assert seen.count() == model.contexts.count() == 601
+    # After any word, the chances of all words and of an unseen one sum to one.
+    own = model.pairs.join(model.contexts, "context").selectExpr("context", f"(customers - {language_model.DISCOUNT} * tables) / room as own", "escape")
+    sums = own.groupBy("context").agg({"own": "sum", "escape": "max"}).collect()
+    assert all(r["sum(own)"] + r["max(escape)"] == pytest.approx(1) for r in sums)
+    unseen = model.parent.even() / (language_model.PARENT_STRENGTH + model.parent.customers)
+    assert model.words.agg({"chance": "sum"}).first()[0] + unseen == pytest.approx(1)
+
+
 def test_fingerprints_survive_edits(documents, none):
     source = sorted(documents.collect(), key=lambda r: -r["doc_id"])
     got = {r["doc_id"]: r for r in spot_signatures.fingerprint_edits(documents).collect()}
