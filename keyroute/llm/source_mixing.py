@@ -15,21 +15,68 @@ from keyroute.llm.tables import stored, without
 
 MARGINS = ("source", "lang", "topic")
 
-# What a text is mainly about, told by its layout: the first pattern that occurs decides.
-TOPIC_PATTERNS = {
-    "table": r"\|.*\|",
-    "licence": r"(?i)copyright|licen[cs]e|all rights reserved",
-    "contact": r"[\w.+-]+@[\w-]+\.[\w.]+",
-    "dialogue": r"(?m)^\s*[-\x{2013}\x{2014}\"\x{201C}\x{00AB}]",
+# Words that tell what a text is about, in English, German, French and Spanish. A final "s" may follow.
+TOPIC_WORDS = {
+    "business": """bank budget company customer economy industry investment investor market profit revenue sale shareholder trade
+        aktie gewinn handel industrie kunde kunden markt umsatz unternehmen wirtschaft
+        banque bénéfice client commerce entreprise économie investissement marché
+        banco beneficio cliente comercio economía empresa inversión mercado ventas""",
+    "culture": """actor album artist concert film gallery literature museum music novel painting poem poetry song theatre theater
+        dichter gedicht gemälde konzert künstler kunst lied literatur musik roman schauspieler
+        acteur artiste chanson littérature musée musique peinture poème poésie théâtre
+        artista canción concierto literatura museo música novela película pintura poesía teatro""",
+    "health": """cancer clinical disease doctor health hospital infection medical medicine nurse patient surgery symptom therapy treatment vaccine
+        arzt ärzte behandlung gesundheit impfung krankenhaus krankheit medizin patienten therapie
+        hôpital infirmier maladie médecin médecine santé symptôme traitement vaccin
+        enfermedad enfermera médico medicina paciente salud síntoma tratamiento vacuna""",
+    "law": """attorney constitution contract court defendant judge jury law lawsuit lawyer legal plaintiff statute verdict
+        anwalt gericht gesetz gesetze klage recht richter urteil vertrag
+        avocat contrat jugement juridique loi procès tribunal
+        abogado contrato demanda juez jurídico ley leyes sentencia""",
+    "politics": """campaign congress democracy election government minister parliament party policy politician president senate vote voter
+        abgeordnete bundestag demokratie kanzler partei parteien politik regierung wahl wahlen
+        démocratie élection gouvernement ministre parlement politique président
+        congreso democracia elecciones gobierno ministro parlamento partido política presidente""",
+    "science": """astronomy atom biology chemistry experiment galaxy hypothesis laboratory molecule physics planet research scientist species theory
+        biologie chemie forscher forschung labor molekül physik wissenschaft wissenschaftler
+        chercheur chimie expérience laboratoire molécule physique recherche scientifique
+        biología científico ciencia física investigación laboratorio molécula química""",
+    "sport": """athlete ball championship coach football game goal league match olympic player season soccer stadium team tennis tournament
+        fußball mannschaft meisterschaft saison spiel spieler stadion tor trainer
+        but championnat entraîneur équipe joueur stade tournoi
+        campeonato entrenador equipo estadio fútbol jugador jugadores partidos torneo""",
+    "technology": """algorithm app browser code computer data database device internet network processor program programming server software website
+        anwendung daten datenbank gerät netzwerk programm rechner
+        appareil données logiciel ordinateur programmation réseau serveur
+        aplicación datos dispositivo ordenador programación red servidor""",
 }
 
+# A text is about a topic if at least this share of its words belongs to it.
+TOPIC_SHARE = 0.01
 
-def text_topic(text: Column, patterns: dict[str, str] = TOPIC_PATTERNS) -> Column:
-    """The first of ``patterns`` that ``text`` contains, else ``prose``."""
-    topic = F
-    for name, pattern in patterns.items():
-        topic = topic.when(F.regexp_like(text, F.lit(pattern)), name)
-    return topic.otherwise("prose")
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of ``words`` that branches letter by letter, so that few are tried at each place."""
+    rests: dict[str, list[str]] = {}
+    for word in words:
+        rests.setdefault(word[:1], []).append(word[1:])
+    ends = rests.pop("", None)
+    branches = "|".join(letter + _any_of(rest) for letter, rest in sorted(rests.items()))
+    return f"(?:{branches})" + "?" * bool(ends) if branches else ""
+
+
+def text_topic(text: Column, tokens: Column, topics: dict[str, str] = TOPIC_WORDS) -> Column:
+    """The topic that most of the words in ``text`` belong to, or ``other`` if they are too few of its ``tokens``."""
+    words = {name: sorted(set(listed.split())) for name, listed in topics.items()}
+    pattern = rf"(?<!\p{{L}})({_any_of(sorted(set().union(*words.values())))})s?(?!\p{{L}})"
+    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), F.lit(1))
+
+    def best(found: Column) -> Column:
+        counts = [F.struct(F.size(F.filter(found, lambda word: word.isin(own))).cast("double").alias("n"), F.lit(name).alias("topic")) for name, own in words.items()]
+        return F.array_max(F.array(F.struct((TOPIC_SHARE * tokens).alias("n"), F.lit("other").alias("topic")), *counts))["topic"]
+
+    # As the only element of an array, the words are searched for once and counted for each topic.
+    return F.transform(F.array(found), best)[0]
 
 
 def token_weight(text: Column) -> Column:
@@ -85,6 +132,7 @@ def mix_sources(
     text: str = "text",
     doc_id: str = "doc_id",
     seed: int = 17,
+    topic: str | None = None,
 ) -> DataFrame:
     """Add ``topic``, ``tokens``, ``probability`` and ``kept`` to every document.
 
@@ -94,13 +142,17 @@ def mix_sources(
     a number drawn from its id and ``seed``, so that a repeated run, or a
     repeated row, gets the same answer.
 
+    Topics are those in the column ``topic``, if it is given, and else follow
+    from the words of the whole text.
+
     Null sources and languages count as values of their own; empty and null
     texts weigh one token. Input columns with the result's names are replaced.
     """
     kept = without(documents, "topic", "tokens", "probability", "kept").columns
+    tokens = token_weight(F.col(text))
     weighed = stored(documents.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("source"), F.col("lang"),
-        text_topic(F.col(text)).alias("topic"), token_weight(F.col(text)).alias("tokens"), F.xxhash64(doc_id, F.lit(seed)).alias("draw"),
+        (F.col(topic) if topic else text_topic(F.col(text), tokens)).alias("topic"), tokens.alias("tokens"), F.xxhash64(doc_id, F.lit(seed)).alias("draw"),
     ), "weighed")
     cells = stored(weighed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "tokens")
     cells = rake(cells, targets or {margin: smoothed_targets(cells, margin, power) for margin in MARGINS}, budget)

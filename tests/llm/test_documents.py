@@ -103,6 +103,23 @@ def test_raking_meets_targets(spark, none):
     assert source_mixing.mix_sources(none).count() == 0
 
 
+def test_topics_follow_the_whole_text(spark):
+    # Made-up texts and addresses.
+    filler = "and so it went on for a while " * 10
+    texts = {
+        "Copyright by a@example.com | x | " + filler + "The doctor saw Patients in the hospital, then the court": "health",
+        "- Der Richter und das Gericht lesen das Gesetz.": "law",
+        "a@example.com, all rights reserved. " + filler: "other",
+        filler * 5 + "one planet": "other",
+        "Gamers' teamwork": "other",
+        "": "other",
+        None: "other",
+    }
+    documents = spark.createDataFrame([(i, t, "en", "a", "given") for i, t in enumerate(texts)], TEXTS)
+    assert [r["topic"] for r in source_mixing.mix_sources(documents).orderBy("doc_id").collect()] == list(texts.values())
+    assert {r["topic"] for r in source_mixing.mix_sources(documents, topic="n_words").collect()} == {"given"}
+
+
 @pytest.mark.parametrize("size, similarity", [(3, 0.85), (5, 0.8)])
 def test_near_duplicates_match_all_pairs(documents, none, rows, size, similarity):
     sets = {}
