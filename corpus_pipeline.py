@@ -23,9 +23,18 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: s
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group that shares 80 % of its 5-word shingles."""
-    dropped = near_duplicates.near_duplicates(documents, words=5, similarity=0.8).where("not kept").select("doc_id")
-    return documents.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(*documents.columns)
+    """The document with the smallest id of every group that shares 80 % of its 5-word shingles.
+
+    Ids may be missing or repeated, so rows are told apart by numbers of their own.
+    """
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    groups = near_duplicates.near_duplicates(texts, words=5, similarity=0.8).select(F.col("doc_id").alias("row"), "component_id")
+    groups = stored(groups.join(rows.select("row", "document.doc_id"), "row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    firsts = groups.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("members")).where("members > 1")
+    dropped = stored(groups.join(firsts, "component_id").where("row != first").select("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def mix(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from keyroute.llm import byte_bpe, chat_roles, language_model, near_duplicates, quality_rules, source_mixing, spot_signatures
 from keyroute.llm import token_counts, token_shards, tokenizer, url_filter
 
@@ -136,6 +137,14 @@ def test_near_duplicates_match_all_pairs(documents, none, rows, size, similarity
     assert near_duplicates.near_duplicates(none, size, similarity).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up texts; ids are repeated or missing.
+    copied, again, alone = ("a text that others copy word by word", "a row that came twice with one id", "only this row has this text")
+    rows = [(None, copied), (2, copied), (1, copied), (1, alone), (3, again), (3, again), (None, "no id and no copy"), (None, None), (4, "")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id LONG, text STRING"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, copied), (1, alone), (3, again), *rows[6:]])
+
+
 def test_chats_are_repaired_at_least_cost(spark):
     # Made-up chat turns, most of them in an illegal order, and one conversation that spans partitions.
     rng = random.Random(3)
