@@ -17,7 +17,8 @@ _CASED[_SPACES] = 0
 _VALUE = _CASED.copy()
 _VALUE[65:91] += np.uint64(32)
 
-# Odd multipliers by position in the word, which repeat after this many bytes.
+# Odd multipliers by position in the word. Those of each further block of as
+# many bytes are multiplied by an odd number of the block's own.
 _PLACES = 1 << 12
 _FACTOR = np.random.default_rng(20_240_229).integers(0, 1 << 63, _PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -48,7 +49,10 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _PLAIN)
         own = starts[a : a + _RUNS_AT_ONCE]
         end = starts[a + _RUNS_AT_ONCE] if a + _RUNS_AT_ONCE < len(starts) else len(data)
         place = np.arange(own[0], end) - np.repeat(own, np.diff(own, append=end))
-        hashes[a : a + len(own)] = np.add.reduceat(values[data[own[0] : end]] * _FACTOR[place & (_PLACES - 1)], own - own[0])
+        factor = _FACTOR[place & (_PLACES - 1)]
+        far = np.flatnonzero(place >= _PLACES)
+        factor[far] *= mix((place[far] // _PLACES).astype(np.uint64)) | np.uint64(1)
+        hashes[a : a + len(own)] = np.add.reduceat(values[data[own[0] : end]] * factor, own - own[0])
     return mix(hashes)
 
 
