@@ -12,9 +12,11 @@ from keyroute.llm import (
     chat_roles,
     language_model,
     near_duplicates,
+    neighbours,
     quality_rules,
     source_mixing,
     spot_signatures,
+    token_alignment,
     token_counts,
     token_shards,
     url_filter,
@@ -113,3 +115,21 @@ def write_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "token-shards")
     token_shards.write_shards(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder, END_ID)
     return token_shards.read_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align every document's tokens by two tokenizers, and count how common its aligned pairs are."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    groups = F.col("token_groups")
+    digest = F.when(groups != "", F.sha2(groups, 256)).otherwise("").alias("groups_sha256")
+    digested = stored(aligned.select(digest, *aligned.columns).drop("token_groups"), "aligned")
+    return token_alignment.count_links(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    found = neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("row_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("row_id").alias("vec_id"), "score")

@@ -39,9 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the executors' Python, where it may not be installed."""
+    _ship_package(spark.sparkContext.applicationId)
+
+
 @cache
 def _ship_package(application: str) -> None:
-    """Give this package to the executors' Python, where it may not be installed."""
     root = Path(keyroute.__file__).parent
     archive = os.path.join(tempfile.mkdtemp(prefix="keyroute-"), "keyroute.zip")
     with ZipFile(archive, "w") as packed:
@@ -54,5 +58,5 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``rows.mapInArrow`` for functions that use this package."""
-    _ship_package(rows.sparkSession.sparkContext.applicationId)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
