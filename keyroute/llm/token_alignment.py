@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,9 @@ COUNTED = "n_best BIGINT, count_sum BIGINT"
 _LINKS = "batch BIGINT, met ARRAY<INT>, times ARRAY<INT>, pairs ARRAY<STRUCT<a: INT, b: INT, links: BIGINT>>"
 _PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("links", pa.int64())])
 
-# Bytes of text aligned at once.
-_TEXT_AT_ONCE = 1 << 23
+# Bytes of text aligned at once, and distinct stretches that the tokenizers get at once.
+_TEXT_AT_ONCE = 1 << 22
+_STRETCHES_AT_ONCE = 1 << 13
 
 _BLANK = 0x20
 # First bytes of characters that aren't white space. C2, E1, E2 and E3 begin
@@ -46,8 +48,17 @@ class TokenBytes:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
+        self.text = np.frombuffer(b"".join(tokens), np.uint8)
         self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
 
+    def spells(self, ids: np.ndarray, counts: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        """Whether each text consists of the bytes of its ids, which lie in ``ids`` in a row."""
+        ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])[np.concatenate([[0], np.cumsum(counts)])]
+        spelled = spread(self.text, self.lengths, ids).tobytes()
+        if spelled == b"".join(texts) and (np.diff(ends) == np.fromiter(map(len, texts), np.int64, len(texts))).all():
+            return np.ones(len(texts), bool)
+        return np.array([spelled[a:b] == text for text, a, b in zip(texts, ends.tolist(), ends[1:].tolist())], bool)
+
 
 def _byte_characters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
@@ -114,9 +125,16 @@ def _stretches(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for own in lists for i in own), np.int64, int(lengths.sum())), lengths
+def _encode(encoder: ByteLevelEncoder | PieceEncoder, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All stretches' ids in a row, how many each has, and whether they spell it."""
+    ids, counts, whole = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    for a in range(0, len(stretches), _STRETCHES_AT_ONCE):
+        own = stretches[a : a + _STRETCHES_AT_ONCE]
+        found = encoder.encode([stretch.decode() for stretch in own])
+        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int64, int(counts[-1].sum())))
+        whole.append(encoder.vocabulary.spells(ids[-1], counts[-1], own))
+    return np.concatenate(ids), np.concatenate(counts), np.concatenate(whole)
 
 
 def covering(begins: np.ndarray, others: np.ndarray, documents: np.ndarray, other_documents: np.ndarray) -> np.ndarray:
@@ -134,16 +152,11 @@ class AlignedStretches:
 
     def __init__(self, stretches: list[bytes], a: str, b: str):
         first, second, written, written_lengths = _encoders(a, b)
-        texts = [stretch.decode() for stretch in stretches]
-        ids_a, ids_b = first.encode(texts), second.encode(texts)
+        (a_ids, self.n_a, a_whole), (b_ids, self.n_b, b_whole) = (_encode(side, stretches) for side in (first, second))
         token_a, token_b = first.vocabulary.tokens, second.vocabulary.tokens
-        self.whole = np.array(
-            [b"".join([token_a[i] for i in x]) == s == b"".join([token_b[i] for i in y]) for s, x, y in zip(stretches, ids_a, ids_b)], bool
-        )
-        for n in np.flatnonzero(~self.whole):
-            ids_a[n], ids_b[n] = [], []
-        a_ids, self.n_a = _flat(ids_a)
-        b_ids, self.n_b = _flat(ids_b)
+        self.whole = a_whole & b_whole
+        a_ids, b_ids = a_ids[np.repeat(self.whole, self.n_a)], b_ids[np.repeat(self.whole, self.n_b)]
+        self.n_a, self.n_b = self.n_a * self.whole, self.n_b * self.whole
         of_a, of_b = (np.repeat(np.arange(len(stretches)), n) for n in (self.n_a, self.n_b))
         a_ends, b_ends = np.cumsum(first.vocabulary.lengths[a_ids]), np.cumsum(second.vocabulary.lengths[b_ids])
         a_begins, b_begins = a_ends - first.vocabulary.lengths[a_ids], b_ends - second.vocabulary.lengths[b_ids]
