@@ -9,10 +9,13 @@ every job works on distinct records.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 TOPIC_RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -22,6 +25,8 @@ TOPIC_RECORD_SCHEMA = (
 # Record position columns as the jobs name them.
 POSITION_COLUMNS = ("src_partition", "src_offset")
 
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic table (a Parquet file or folder) as a batch DataFrame."""
@@ -113,10 +118,51 @@ def write_kafka_topic(records: DataFrame, bootstrap_servers: str, topic: str | N
 
 
 def drop_stream_copies(records: DataFrame) -> DataFrame:
-    """Drop landed copies of a record from a stream, by (partition, offset).
+    """Drop landed copies of a record from a stream, by (partition, offset), however far apart they land.
+
+    The stream remembers the offsets it has seen as one bitmap per partition
+    and block of 32,768 offsets: 4 KB of state for as many records. Records
+    without an offset have no position to compare and stay.
+
+    Records pass through Python in Arrow batches, where only their bits are
+    looked at. Binary columns travel as they are, all others as one JSON text.
+    """
+    columns = records.schema
+    binary = [field.name for field in columns if isinstance(field.dataType, BinaryType)]
+    others = [field.name for field in columns if field.name not in binary]
+    text = F.to_json(F.struct(*others), {"timestampFormat": _MICROSECONDS})
+    placed = records.select(
+        F.coalesce("partition", F.lit(-1)).alias("__partition"), F.bitmap_bucket_number("offset").alias("__block"),
+        F.coalesce(F.bitmap_bit_position("offset"), F.lit(-1)).alias("__bit"), text.alias("__others"), *binary,
+    )
+    carried = StructType([StructField("__others", StringType()), *[StructField(name, BinaryType()) for name in binary]])
+
+    def unseen(block: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        import numpy as np
+
+        bits = np.zeros(1 << 15, bool)
+        if state.exists:
+            bits = np.unpackbits(np.frombuffer(state.get[0], np.uint8), bitorder="little").astype(bool)
+        for frame in frames:
+            own = frame["__bit"].to_numpy()
+            kept = (own < 0) | ~(bits[own] | frame["__bit"].duplicated().to_numpy())
+            bits[own[own >= 0]] = True
+            yield frame.loc[kept, carried.names]
+        state.update((np.packbits(bits, bitorder="little").tobytes(),))
+
+    fresh = placed.groupBy("__partition", "__block").applyInPandasWithState(
+        unseen, carried, "seen BINARY", "append", GroupStateTimeout.NoTimeout
+    )
+    parsed = F.from_json("__others", StructType([columns[name] for name in others]), {"timestampFormat": _MICROSECONDS})
+    return fresh.withColumn("__others", parsed).select(*[F.col(name if name in binary else f"__others.{name}") for name in columns.names])
+
+
+def offset_blocks(records: DataFrame) -> DataFrame:
+    """The offsets present in a topic table as bitmaps: one row per ``partition`` and ``block`` of 32,768 offsets.
 
-    The stream remembers every position it has seen, so copies are dropped
-    however far apart they land; that state grows with the number of distinct
-    records.
+    Copies set the same bit. Each task sends one bitmap per block, so what is
+    shuffled doesn't grow with the records.
     """
-    return records.dropDuplicates(["partition", "offset"])
+    return records.where(F.col("partition").isNotNull() & F.col("offset").isNotNull()).groupBy(
+        "partition", F.bitmap_bucket_number("offset").alias("block")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("present"))

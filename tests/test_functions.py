@@ -227,6 +227,38 @@ def test_capped_read_is_exact_with_many_copies(spark):
     assert reads.first_records(df, 0).count() == 30
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 40, 41, 42, 59, 60, 61])
+def test_capped_read_across_offset_blocks(spark, n):
+    offsets = [0, 1, 32767, 32768, 32769, 65536, 65537, *range(100_000, 100_013)]
+    rows = [(p, o, b"k", brute.frame(101, str(o))) for p in (7, 1, 3) for o in offsets]
+    df = records(spark, rows + rows[::3] * 2)
+    got = [(r["partition"], r["offset"]) for r in reads.first_records(df, n).orderBy("partition", "offset").collect()]
+    assert got == sorted((p, o) for p, o, *_ in rows)[:n]
+
+
+def test_stream_drops_copies_however_far_apart(spark, tmp_path):
+    from keyroute.sources.topics import drop_stream_copies, stream_topic_files
+
+    # Offsets at the edges of blocks; every record carries odd columns that have to arrive unchanged.
+    offsets = [0, 1, 32768, 32769, 65536, 70_000]
+    rows = [
+        (None if o % 2 else b"\xff", None if p else b"\x00v", "t", p, o, T0.replace(microsecond=o % 1000 + 1), None if o == 1 else 0,
+         [("h\n", b"\xfe"), (None, None)] if o else None)
+        for p in (0, 1) for o in offsets
+    ]
+    landings = [rows[:5] + rows[:2], rows[3:9], rows, rows[::-1] + rows]
+    for run in range(2):
+        for i, landed in list(enumerate(landings))[2 * run : 2 * run + 2]:
+            spark.createDataFrame(landed, TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / f"{i}"))
+        source = stream_topic_files(spark, str(tmp_path / "in"), max_files_per_trigger=1, recursive=True)
+        query = drop_stream_copies(source).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "cp"))
+        query.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert back.schema.simpleString() == spark.createDataFrame([], TOPIC_RECORD_SCHEMA).schema.simpleString()
+    got = sorted(map(repr, back.collect()))
+    assert got == sorted(map(repr, spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).collect()))
+
+
 def test_repeated_failure_frame_needs_both_strings(spark):
     from keyroute.operators.reports import repeated_deliveries
 
@@ -419,6 +451,7 @@ def test_line_parser_takes_one_object_and_keeps_number_text(spark):
     rests = [
         '{"txn_id":"a"} {"b":1}', '{"txn_id":"a"}}', '{"txn_id":"a"},{"txn_id":"b"}', '{"txn_id":"a"}],[{"b":1}', ' {"txn_id":"a"} ',
         '{"txn_id":1.50}', '{"txn_id":1e3}', '{"txn_id":-0}', '{"txn_id":' + "9" * 43 + "}", '{"txn_id":1E400}',
+        '{"x":1,"x":2,"txn_id":"a"}', '{"x":[{"y":1,"y":2}],"txn_id":3.10}', '{"x":' + "1" * 3000 + ',"txn_id":"a"}', '{"txn_id":' + "7" * 3000 + "}",
         '{"n":"-1 \\" 2","txn_id":2.0}', '{"txn_id":"1.50"}', '{"txn_id":' + "7" * 900 + "}", '{"x":"' + "1" * 50_000 + '","txn_id":7}', '{"txn_id":[1]}', '{"txn_id":true}',
     ]
     lines = spark.createDataFrame([(f"k:{rest}",) for rest in rests], "line STRING")
