@@ -30,10 +30,9 @@ from keyroute.streaming.routing import (
 )
 from keyroute.streaming.tables import (
     LANDING_COLUMNS,
-    charge_ledger,
-    key_snapshot,
     landing_rows,
-    live_keys,
+    read_charge_ledger,
+    read_key_snapshot,
     start_charge_ledger,
     start_key_snapshot,
     start_landing,
@@ -131,19 +130,17 @@ def stream_source_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_key_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the latest transaction per key and partition, merged from the input stream."""
     run = new_run_dir(spark, "upsert_key_snapshot_stream")
-    snapshot = key_snapshot(spark, f"{run}/snapshot")
     source = stream_topic_files(spark, tables_dir, INPUT_FILE)
-    run_until_caught_up(start_key_snapshot(source, snapshot, f"{run}/checkpoint"))
-    return live_keys(snapshot)
+    run_until_caught_up(start_key_snapshot(source, f"{run}/changes", f"{run}/checkpoint"))
+    return read_key_snapshot(spark, f"{run}/changes")
 
 
 def charge_ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the charge topic into a ledger: one row per charge, however often it was delivered."""
     run = new_run_dir(spark, "charge_ledger_stream")
-    ledger = charge_ledger(spark, f"{run}/ledger")
     source = stream_topic_files(spark, tables_dir, OUTPUTS_FILE)
-    run_until_caught_up(start_charge_ledger(source, ledger, f"{run}/checkpoint"))
-    return ledger.rows().where(F.col("decode_error").isNull()).select("key", "txn_id", "ts")
+    run_until_caught_up(start_charge_ledger(source, f"{run}/charges", f"{run}/checkpoint"))
+    return read_charge_ledger(spark, f"{run}/charges")
 
 
 def route_registered_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,26 @@
-"""Streams that maintain tables: the raw landing table, the latest record per key, and the charge ledger."""
+"""Streams that maintain tables: the raw landing table, the latest record per key, and the charge ledger.
 
-from __future__ import annotations
+Each stream only appends, through Spark's file sink, whose log makes a restart
+add nothing twice and hides what an interrupted batch left behind. What a table
+keeps of its rows is worked out when it is read, with map-side aggregates.
+"""
 
-import os
-import uuid
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from keyroute.operators.compaction import last_record_per_key
-from keyroute.operators.decode import CHARGE_TOPIC, output_records, transactions
+from keyroute.operators.compaction import compact_topic_snapshot
+from keyroute.operators.decode import CHARGE_TOPIC, output_records
 from keyroute.session import scoped_conf, stream_conf
+from keyroute.sources.tables import read_written
 from keyroute.sources.topics import drop_stream_copies
 
 LANDING_COLUMNS = ("src_partition", "src_offset", "key", "value", "ts", "headers")
-_LAST_RECORD_SCHEMA = "partition INT, key BINARY, offset BIGINT, value BINARY, timestamp TIMESTAMP"
-_LEDGER_SCHEMA = "key BINARY, txn_id STRING, decode_error STRING, src_partition INT, src_offset BIGINT, ts TIMESTAMP"
+_KEYED_SCHEMA = "partition INT, key BINARY, offset BIGINT, value BINARY, timestamp TIMESTAMP"
+_CHARGE_SCHEMA = "key BINARY, txn_id STRING, decode_error STRING, src_partition INT, src_offset BIGINT, ts TIMESTAMP"
 
 
 def landing_rows(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -38,108 +41,43 @@ def landing_rows(records: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def start_landing(rows: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append landing rows to a Parquet table; the checkpoint makes a restart add only new records."""
+    """Append a stream's rows to a Parquet table; the checkpoint makes a restart add only new records."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     with scoped_conf(rows.sparkSession, stream_conf(rows.sparkSession)):
         return writer.start(output)
 
 
-class MergedTable:
-    """A table kept as small folders of changes, which readers merge.
+def start_key_snapshot(records: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the keyed records of an input stream to the table behind a key snapshot. Records without a key are ignored."""
+    keyed = records.where(F.col("key").isNotNull()).select("partition", "key", "offset", "value", "timestamp")
+    return start_landing(keyed, changes, checkpoint, available_now)
 
-    Every micro-batch adds one folder with what it changes, so its cost
-    follows its own size and not the table's. Every ``fold_every`` batches the
-    table as a whole is written once more, and readers start from there.
-    ``merge`` reduces rows to what the table keeps; neither their order nor
-    repeated rows may change its result, so a replayed batch does no harm.
 
-    Readers take only folders whose write has finished. Nothing is deleted:
-    folders older than the newest ``-whole-`` one can go once no reader that
-    started before it is left.
-    """
+def read_key_snapshot(spark: SparkSession, changes: str) -> DataFrame:
+    """The latest transaction of each key and partition, without deleted keys, as of the last committed batch.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame], fold_every: int = 50):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.merge = merge
-        self.fold_every = fold_every
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes of one micro-batch."""
-        self._write(self.merge(changes), batch_id, "changes")
-        if (batch_id + 1) % self.fold_every == 0:
-            self._write(self.rows(), batch_id, "whole")
-
-    def rows(self) -> DataFrame:
-        """The table as of the last finished batch; empty before any."""
-        finished = self._finished()
-        whole = max((name for name in finished if "-whole-" in name), default="")
-        since = whole.partition("-")[0]
-        names = [name for name in finished if "-changes-" in name and name.partition("-")[0] > since]
-        paths = [os.path.join(self.root, name) for name in [*names, whole] if name]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        rows.write.parquet(os.path.join(self.root, f"{batch_id:018d}-{kind}-{uuid.uuid4().hex[:12]}"))
-
-    def _finished(self) -> list[str]:
-        """The folders whose write has left its mark of success."""
-        context = self.spark.sparkContext
-        marks = context._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "*", "_SUCCESS"))
-        found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
-        return sorted(status.getPath().getParent().getName() for status in found or [])
-
-
-def key_snapshot(spark: SparkSession, root: str, fold_every: int = 50) -> MergedTable:
-    """A table of the last record per (partition, key bytes).
-
-    Tombstones stay in it, so that an older record arriving later can't bring
-    a deleted key back; :func:`live_keys` leaves them out.
+    The greatest offset decides, so neither the order of arrival nor records
+    that landed twice matter, and an older record that arrives late can't bring
+    a deleted key back.
     """
-    return MergedTable(spark, root, _LAST_RECORD_SCHEMA, last_record_per_key, fold_every)
-
-
-def live_keys(snapshot: MergedTable) -> DataFrame:
-    """One decoded row for each key of a snapshot that isn't deleted."""
-    live = snapshot.rows().where(F.col("value").isNotNull())
-    decoded = transactions(live.withColumn("topic", F.lit(None).cast("string")))
-    return decoded.select("src_partition", F.col("key_bytes").alias("key"), "src_offset", "txn_id", "decode_error", "ts")
-
-
-def start_key_snapshot(records: DataFrame, snapshot: MergedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of an input stream into ``snapshot``. Records without a key are ignored."""
-    return _start_merging(records.select("partition", "key", "offset", "value", "timestamp"), snapshot, checkpoint, available_now)
+    return compact_topic_snapshot(read_written(spark, changes, _KEYED_SCHEMA))
 
 
-def _merge_charges(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("key", "txn_id", "decode_error", "src_partition", "src_offset").agg(F.min("ts").alias("ts"))
+def start_charge_ledger(records: DataFrame, charges: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the decoded charges of an output-topic stream to the table behind a ledger."""
+    decoded = output_records(records.where(F.col("topic") == CHARGE_TOPIC))
+    columns = [F.col("key_bytes").alias("key"), *StructType.fromDDL(_CHARGE_SCHEMA).names[1:]]
+    return start_landing(decoded.select(*columns), charges, checkpoint, available_now)
 
 
-def charge_ledger(spark: SparkSession, root: str, fold_every: int = 50) -> MergedTable:
-    """A table of charges by key bytes and transaction id, each with its earliest time.
+def read_charge_ledger(spark: SparkSession, charges: str) -> DataFrame:
+    """One row per charge, by key bytes and transaction id, with its earliest time, however often it was delivered."""
+    readable = read_written(spark, charges, _CHARGE_SCHEMA).where(F.col("decode_error").isNull())
+    return readable.groupBy("key", "txn_id").agg(F.min("ts").alias("ts"))
 
-    However often and late a charge is delivered again, it stays one row. A
-    record that can't be decoded keeps its position and its ``decode_error``.
-    """
-    return MergedTable(spark, root, _LEDGER_SCHEMA, _merge_charges, fold_every)
-
-
-def start_charge_ledger(records: DataFrame, ledger: MergedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Load the charges of an output-topic stream into ``ledger``."""
-    charges = output_records(records.where(F.col("topic") == CHARGE_TOPIC))
-    failed = F.col("decode_error").isNotNull()
-    position = [F.when(failed, F.col(name)).alias(name) for name in ("src_partition", "src_offset")]
-    return _start_merging(
-        charges.select(F.col("key_bytes").alias("key"), "txn_id", "decode_error", *position, "ts"), ledger, checkpoint, available_now
-    )
 
-
-def _start_merging(rows: DataFrame, table: MergedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = rows.writeStream.foreachBatch(table.add).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    with scoped_conf(rows.sparkSession, stream_conf(rows.sparkSession)):
-        return writer.start()
+def read_charge_quarantine(spark: SparkSession, charges: str) -> DataFrame:
+    """Records on the charge topic that can't be decoded: position, reason and time, once each."""
+    unreadable = read_written(spark, charges, _CHARGE_SCHEMA).where(F.col("decode_error").isNotNull())
+    return unreadable.select("src_partition", "src_offset", "key", "decode_error", "ts").dropDuplicates(["src_partition", "src_offset"])

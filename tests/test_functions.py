@@ -318,7 +318,7 @@ def test_text_line_files_round_trip(spark, tmp_path, data_root):
 
 def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
     from keyroute.sources.topics import stream_topic_files
-    from keyroute.streaming.tables import key_snapshot, live_keys, start_key_snapshot
+    from keyroute.streaming.tables import read_key_snapshot, start_key_snapshot
 
     def tx(o, k, t):
         return (0, o, k, None if t is None else brute.frame(101, t))
@@ -329,11 +329,12 @@ def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
         [tx(7, b"b", "b7"), tx(2, b"b", "b2"), tx(8, b"d", None), tx(10, b"a", None), tx(11, b"a", "a11")],
     ]
     landed = tmp_path / "landed"
-    snapshot = key_snapshot(spark, str(tmp_path / "snapshot"))
+    changes = str(tmp_path / "changes")
+    assert read_key_snapshot(spark, changes).count() == 0
 
     def run():
         source = stream_topic_files(spark, str(landed), max_files_per_trigger=1, recursive=True)
-        query = start_key_snapshot(source, snapshot, str(tmp_path / "cp"))
+        query = start_key_snapshot(source, changes, str(tmp_path / "cp"))
         query.awaitTermination(120)
         assert query.exception() is None
 
@@ -342,26 +343,31 @@ def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
     run()
     records(spark, batches[2]).coalesce(1).write.parquet(str(landed / "b2"))
     run()
-    got = sorted((bytes(r["key"]), r["src_offset"], r["txn_id"]) for r in live_keys(snapshot).collect())
+    got = sorted((bytes(r["key"]), r["src_offset"], r["txn_id"]) for r in read_key_snapshot(spark, changes).collect())
     assert got == [(b"a", 11, "a11"), (b"b", 7, "b7")]
 
 
-def test_merged_table_folds_and_hides_unfinished_writes(spark, tmp_path):
-    import os
-
-    from keyroute.streaming.tables import key_snapshot, live_keys
-
-    snapshot = key_snapshot(spark, str(tmp_path / "snap"), fold_every=2)
-    assert live_keys(snapshot).count() == 0
-    for batch_id in (0, 1, 2, 2):  # the last batch is replayed
-        rows = records(spark, [(0, batch_id, b"k", brute.frame(101, f"t{batch_id}"))])
-        snapshot.add(rows.select("partition", "key", "offset", "value", "timestamp"), batch_id)
-    assert sum("-whole-" in name for name in os.listdir(tmp_path / "snap")) == 1
-    assert [r["txn_id"] for r in live_keys(snapshot).collect()] == ["t2"]
-    late = records(spark, [(0, 9, b"k", brute.frame(101, "t9"))]).select("partition", "key", "offset", "value", "timestamp")
-    unfinished = tmp_path / "snap" / f"{3:018d}-changes-unfinished"
-    late.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(unfinished))
-    assert [r["txn_id"] for r in live_keys(snapshot).collect()] == ["t2"]
+def test_charge_ledger_across_batches_and_restart(spark, tmp_path):
+    from keyroute.sources.topics import stream_topic_files
+    from keyroute.streaming.tables import read_charge_ledger, read_charge_quarantine, start_charge_ledger
+
+    def charge(offset, key, txn_id, minute):
+        value = brute.frame(205, txn_id) if txn_id else b"\x00"
+        return (key, value, "charge-topic", 0, offset, T0.replace(minute=minute), 0, None)
+
+    # Made-up charges, some delivered again in a later batch, and one frame cut short on purpose.
+    batches = [[charge(1, b"a", "t1", 5), charge(2, None, "t2", 6)], [charge(3, b"a", "t1", 2), charge(4, b"b", None, 7)], [charge(5, None, "t2", 9), charge(1, b"a", "t1", 5)]]
+    charges = str(tmp_path / "charges")
+    assert read_charge_ledger(spark, charges).count() == 0
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landed" / f"b{i}"))
+        source = stream_topic_files(spark, str(tmp_path / "landed"), recursive=True)
+        query = start_charge_ledger(source, charges, str(tmp_path / "cp"))
+        query.awaitTermination()
+        assert query.exception() is None
+    got = {(r["key"] and bytes(r["key"]), r["txn_id"], r["ts"].minute) for r in read_charge_ledger(spark, charges).collect()}
+    assert got == {(b"a", "t1", 2), (None, "t2", 6)}
+    assert [(r["src_offset"], r["decode_error"]) for r in read_charge_quarantine(spark, charges).collect()] == [(4, "short_header")]
 
 
 @settings(max_examples=3, deadline=None)
