@@ -20,7 +20,7 @@ from keyroute.functions.keys import is_bad_key, is_near_bad_key
 from keyroute.functions.wire import utf8_text
 from keyroute.operators import backfill, compaction, decode, lines, migration, positions, reads, reports, routing
 from keyroute.session import new_run_dir
-from keyroute.sources.lines import write_text_lines
+from keyroute.sources.lines import read_numbered_lines, write_text_lines
 from keyroute.sources.tables import read_table, table_path
 from keyroute.sources.topics import distinct_records, read_topic_table
 from keyroute.streaming.routing import RoutingSettings, broker_records, read_routed_output, routed_rows
@@ -156,6 +156,12 @@ def ingest_keyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.ingest_keyed_lines(read_table(spark, tables_dir, "txn_lines"))
 
 
+def ingest_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed transactions parsed from all text files in ``folder``, by file and line number, with the reason a line doesn't parse."""
+    parsed = lines.parse_lines(read_numbered_lines(spark, folder))
+    return parsed.select("file_name", "line_no", "key", "txn_id", "parse_error")
+
+
 def ingest_lines_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unparsable lines per file and reason."""
     return lines.ingest_lines_error_summary(read_table(spark, tables_dir, "txn_lines"))

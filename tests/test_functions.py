@@ -316,6 +316,27 @@ def test_text_line_files_round_trip(spark, tmp_path, data_root):
     assert got == want
 
 
+def test_line_numbers_run_on_across_the_parts_of_a_file(spark, tmp_path):
+    from keyroute.plans.batch import ingest_line_files
+    from keyroute.session import scoped_conf
+    from keyroute.sources.lines import read_numbered_lines
+
+    # Made-up lines of very different lengths, some empty, with and without a line end at the end of the file.
+    files = {f"{n}.txt": [f"k{i}:" + "x" * (i * 37 % 400) if i % 5 else "" for i in range(n)] + ["end"] for n in (0, 3, 900, 2500)}
+    (tmp_path / "in" / "sub").mkdir(parents=True)
+    for name, texts in files.items():
+        (tmp_path / "in" / ("sub" if name == "3.txt" else "") / name).write_text("\n".join(texts) + "\n" * (name != "900.txt"))
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1000"}):
+        lines = read_numbered_lines(spark, str(tmp_path / "in"))
+        assert lines.rdd.getNumPartitions() > 10
+        got = {}
+        for row in lines.collect():
+            got.setdefault(row["file_name"].rsplit("/", 1)[1], []).append((row["line_no"], row["line"]))
+        assert {name: sorted(own) for name, own in got.items()} == {name: list(enumerate(texts)) for name, texts in files.items()}
+        ends = ingest_line_files(spark, str(tmp_path / "in")).where("parse_error = 'no_separator'").groupBy("file_name").agg({"line_no": "max"})
+        assert sorted(row[1] for row in ends.collect()) == [0, 3, 900, 2500]
+
+
 def test_key_snapshot_across_batches_and_restart(spark, tmp_path):
     from keyroute.sources.topics import stream_topic_files
     from keyroute.streaming.tables import read_key_snapshot, start_key_snapshot
