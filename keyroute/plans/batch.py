@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.keys import is_bad_key, is_near_bad_key
 from keyroute.functions.wire import utf8_text
-from keyroute.operators import backfill, compaction, decode, lines, migration, positions, reads, reports, routing
+from keyroute.operators import activity, backfill, compaction, decode, gaps, lines, migration, positions, reads, reports, routing
 from keyroute.session import new_run_dir
 from keyroute.sources.lines import read_numbered_lines, write_text_lines
 from keyroute.sources.tables import read_table, table_path
@@ -304,3 +304,22 @@ def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
 def offset_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that moved a consumer group's position backward."""
     return positions.offset_resets(read_table(spark, tables_dir, "group_offsets"))
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset ranges missing from the stored input and output topics."""
+    position = ["topic", "partition", "offset"]
+    stored = input_records(spark, tables_dir).select(*position)
+    return gaps.offset_gaps(stored.unionByName(output_topic_records(spark, tables_dir).select(*position)))
+
+
+def retry_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts in which one transaction id was sent again within ten minutes."""
+    return activity.retry_bursts(input_records(spark, tables_dir))
+
+
+def hourly_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The heaviest input keys of each day, from stored hourly summaries."""
+    folder = new_run_dir(spark, "hourly_hot_keys")
+    activity.hourly_key_summaries(input_records(spark, tables_dir)).write.parquet(folder)
+    return activity.heaviest_keys_by_day(spark.read.parquet(folder))

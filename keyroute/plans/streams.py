@@ -19,6 +19,7 @@ from keyroute.plans.batch import LEGACY_GROUP, REPLAY_FROM, input_records
 from keyroute.session import new_run_dir
 from keyroute.sources.tables import read_table
 from keyroute.sources.topics import stream_topic_files
+from keyroute.streaming import answers
 from keyroute.streaming import lines as line_streams
 from keyroute.streaming.routing import (
     JobPaths,
@@ -42,6 +43,7 @@ INPUT_FILE = "txn_records.parquet"
 OUTPUTS_FILE = "sink_records.parquet"
 REGION_FILE = "region_records.parquet"
 LINES_FILE = "txn_lines.parquet"
+COMMITS_FILE = "group_offsets.parquet"
 
 
 def run_routing(
@@ -165,3 +167,12 @@ def route_published_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requested.join(routed.drop("ts"), ["src_partition", "src_offset"]).select(
         "batch_id", "row_no", "src_partition", "src_offset", "key", "txn_id", "route", "error", "out_value"
     )
+
+
+def unanswered_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that the routing service had not answered ten minutes after they were created."""
+    run = new_run_dir(spark, "unanswered_transactions_stream")
+    commits = spark.readStream.schema(answers.COMMIT_SCHEMA).option("pathGlobFilter", COMMITS_FILE).parquet(tables_dir)
+    for query in answers.start_watch(stream_topic_files(spark, tables_dir, INPUT_FILE), commits, LEGACY_GROUP, run):
+        run_until_caught_up(query)
+    return answers.append_unanswered(spark, run)

@@ -157,12 +157,12 @@ def drop_stream_copies(records: DataFrame) -> DataFrame:
     return fresh.withColumn("__others", parsed).select(*[F.col(name if name in binary else f"__others.{name}") for name in columns.names])
 
 
-def offset_blocks(records: DataFrame) -> DataFrame:
-    """The offsets present in a topic table as bitmaps: one row per ``partition`` and ``block`` of 32,768 offsets.
+def offset_blocks(records: DataFrame, keys: Sequence[str] = ("partition",)) -> DataFrame:
+    """The offsets present in a topic table as bitmaps: one row per ``keys`` and ``block`` of 32,768 offsets.
 
     Copies set the same bit. Each task sends one bitmap per block, so what is
     shuffled doesn't grow with the records.
     """
     return records.where(F.col("partition").isNotNull() & F.col("offset").isNotNull()).groupBy(
-        "partition", F.bitmap_bucket_number("offset").alias("block")
+        *keys, F.bitmap_bucket_number("offset").alias("block")
     ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("present"))
