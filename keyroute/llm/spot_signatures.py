@@ -3,7 +3,7 @@
 Running text is full of small words; menus, tables and boilerplate aren't.
 Each small word anchors a signature made of the content words that follow it,
 so the set of a document's signatures follows its prose. Sets are compared by
-their Jaccard similarity, after their sizes have ruled out what can't match.
+their Jaccard similarity; sizes can rule out pairs that can't be similar enough.
 """
 
 from __future__ import annotations
@@ -56,22 +56,17 @@ def text_words(text: Column) -> Column:
     )
 
 
-def likeness(one: Column, other: Column, least: float = 0.05) -> Column:
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
     """Jaccard similarity of two signature sets, 0 to 1; two empty sets are alike.
 
-    Sets fall into partitions by length, each ``1 / least`` times as wide as
-    the one before. Sets more than one partition apart, or whose sizes alone
-    keep them below ``least``, count as 0 without being compared.
+    Callers that only look for similar sets can name the ``least`` similarity
+    that matters. Pairs whose sizes alone keep them below it then count as 0
+    without being compared.
     """
     a, b = F.size(one), F.size(other)
-    band = lambda size: F.floor(F.log(F.greatest(size, F.lit(1))) / math.log(1 / least))
     shared = F.size(F.array_intersect(one, other))
-    return (
-        F.when((a == 0) & (b == 0), 1.0)
-        .when(F.abs(band(a) - band(b)) > 1, 0.0)
-        .when(F.least(a, b) < least * F.greatest(a, b), 0.0)
-        .otherwise(shared / (a + b - shared))
-    )
+    too_far = F.least(a, b) < least * F.greatest(a, b)
+    return F.when((a == 0) & (b == 0), 1.0).when(too_far, 0.0).otherwise(shared / (a + b - shared))
 
 
 def in_order(documents: DataFrame, order: str) -> DataFrame:
