@@ -152,3 +152,14 @@ def test_pipeline_keeps_one_of_each_good_text(spark, tables, texts):
     assert len({texts[i] for i in kept}) == len(kept)
     judged = by_id(queries.judge_document_quality(spark, tables))
     assert all(judged[i]["kept"] for i in kept)
+
+
+def test_stages_leave_clashing_columns_alone(spark, texts):
+    names = ["n_words", "kept", "topic", "tokens", "base_failed", "own_0"]
+    rows = [(i, t, "en", None, *[f"{name} {i}" for name in names]) for i, t in texts.items()]
+    documents = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, source STRING, " + ", ".join(f"{n} STRING" for n in names))
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.mix):
+        kept = stage(spark, documents, "")
+        assert kept.columns == documents.columns
+        found = [tuple(r) for r in kept.collect()]
+        assert found and set(found) <= set(rows)
