@@ -7,6 +7,8 @@ with the columns they came with.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,26 @@ from keyroute.llm.tables import stored
 from keyroute.sources.tables import read_table
 
 
+_JUDGED_BY = ("doc_id", "text", "lang", "source")
+
+
+def kept_by(judge: Callable[[DataFrame], DataFrame], documents: DataFrame) -> DataFrame:
+    """The documents that ``judge`` marks as ``kept``, with their own columns.
+
+    Columns that no judge reads are renamed meanwhile, as theirs may have the same names.
+    """
+    names = {c: c if c in _JUDGED_BY else f"own_{i}" for i, c in enumerate(documents.columns)}
+    judged = judge(documents.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]))
+    return judged.where("kept").select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def keep_good_documents(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents within the quality limits of their language and source."""
-    measured = stored(quality_rules.with_measures(documents), "measured")
-    return quality_rules.judge_quality(measured).where("kept").select(*documents.columns)
+    """Documents within the quality limits of their language and source.
+
+    Null texts count as empty and are rejected as too short; null languages and
+    sources form groups of their own. Repeated rows are judged alike.
+    """
+    return kept_by(lambda rows: quality_rules.judge_quality(stored(quality_rules.with_measures(rows), "measured")), documents)
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,12 +56,16 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Half of the tokens, with more weight for small sources, languages and topics."""
-    return source_mixing.mix_sources(documents).where("kept").select(*documents.columns)
+    """Half of the tokens, with more weight for small sources, languages and topics.
+
+    Null sources and languages count as values of their own. The draw follows
+    the id, so rows with one id, or without any, stay or go together.
+    """
+    return kept_by(source_mixing.mix_sources, documents)
 
 
 def encode(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document with its token ids and the bytes they begin at."""
+    """Every document with its token ids and the bytes they begin at; null texts have none."""
     return byte_bpe.encode_texts(documents, tokenizer_file("byte_bpe_50k.tiktoken")).drop("text")
 
 
