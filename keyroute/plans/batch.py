@@ -12,17 +12,18 @@ capped read only probes a bounded number of positions.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyroute.functions.keys import is_bad_key, is_near_bad_key
 from keyroute.functions.wire import utf8_text
-from keyroute.operators import activity, backfill, compaction, decode, gaps, lines, migration, positions, reads, reports, routing
+from keyroute.operators import activity, backfill, compaction, decode, gaps, lines, masking, migration, positions, reads, reports, routing
 from keyroute.session import new_run_dir
 from keyroute.sources.lines import read_numbered_lines, write_text_lines
 from keyroute.sources.tables import read_table, table_path
-from keyroute.sources.topics import distinct_records, read_topic_table
+from keyroute.sources.topics import distinct_records, read_topic_table, with_positions
 from keyroute.streaming.routing import RoutingSettings, broker_records, read_routed_output, routed_rows
 
 LEGACY_GROUP = "txn-router"
@@ -323,3 +324,10 @@ def hourly_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "hourly_hot_keys")
     activity.hourly_key_summaries(input_records(spark, tables_dir)).write.parquet(folder)
     return activity.heaviest_keys_by_day(spark.read.parquet(folder))
+
+
+def masked_topic_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the input topic for a test cluster, with keys and transaction ids masked by a new secret that isn't kept."""
+    folder = new_run_dir(spark, "masked_topic_copy")
+    masking.mask_records(input_records(spark, tables_dir), secrets.token_bytes(32)).write.parquet(folder)
+    return with_positions(read_topic_table(spark, folder)).select("src_partition", "src_offset", "key", "value", "ts")
