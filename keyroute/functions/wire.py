@@ -65,7 +65,7 @@ def header_error(value: Column, expected_id: int | Column) -> Column:
 def _varint_columns(df: DataFrame, value: str, pos: str, tag: str, is_long: Column | None = None) -> DataFrame:
     """Add ``{tag}_k`` (bytes used, -1 unfinished, -2 too long) and ``{tag}_len`` (decoded length).
 
-    Where ``is_long`` holds, the varint may take ten bytes; its value is not decoded in full.
+    Where ``is_long`` holds, the varint may take ten bytes and is a 64-bit number.
     """
     start = F.least(F.col(pos), F.lit(INT_MAX)).cast("int")
     most = MAX_VARINT_BYTES if is_long is None else MAX_LONG_BYTES
@@ -82,10 +82,10 @@ def _varint_columns(df: DataFrame, value: str, pos: str, tag: str, is_long: Colu
     df = df.withColumn(f"{tag}_k", used)
     k = F.col(f"{tag}_k")
     raw = F.lit(0).cast("bigint")
-    for i in range(MAX_VARINT_BYTES):
+    for i in range(most):
         part = F.shiftleft(F.coalesce(byte[i], F.lit(0)).cast("bigint").bitwiseAND(F.lit(127)), 7 * i)
-        raw = raw + F.when(k > i, part).otherwise(F.lit(0).cast("bigint"))
-    zigzag = F.shiftright(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
+        raw = raw.bitwiseOR(F.when(k > i, part).otherwise(F.lit(0).cast("bigint")))
+    zigzag = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
     return df.withColumn(f"{tag}_len", F.when(k > 0, zigzag))
 
 
@@ -153,15 +153,16 @@ def _one_of(value: Column, ids: Sequence[int]) -> Column:
 
 
 def decode_registered_frame(
-    df: DataFrame, value: str, layouts: Mapping[int, Sequence[tuple[str, str]]], field: str, error_col: str = "decode_error"
+    df: DataFrame, value: str, layouts: Mapping[int, Sequence[tuple[str, str]]], *fields: str, error_col: str = "decode_error"
 ) -> DataFrame:
-    """Decode one text field of frames written under any of several schemas.
+    """Decode ``fields`` of frames written under any of several schemas.
 
     ``layouts`` gives the fields of each accepted schema id in order, as
     (name, kind); the kinds are ``string``, ``long`` and ``optional`` (a null
     or a string, behind a varint that is 0 or 1). Every field is checked, and
     the first unreadable one sets ``error_col`` as in :func:`decode_frame`;
-    only ``field`` is returned. It is null where its schema lacks it.
+    only ``fields`` are returned. One is null where its schema lacks it, and
+    a number if it is a ``long`` in the schemas that have it.
     """
     # An optional field takes two steps: which branch it took, then its text.
     steps = {
@@ -173,7 +174,9 @@ def decode_registered_frame(
     own = F.col(f"{tmp}_id")
     accepted = F.when(_one_of(own, list(layouts)), own)
     df = df.withColumn(f"{tmp}_err", header_error(F.col(value), accepted)).withColumn(f"{tmp}_pos0", F.lit(HEADER_BYTES + 1).cast("bigint"))
-    df = df.withColumn(f"{tmp}_text", F.lit(None).cast("binary"))
+    numbers = {name for layout in layouts.values() for name, kind in layout if kind == "long"}
+    for i, field in enumerate(fields):
+        df = df.withColumn(f"{tmp}_field{i}", F.lit(None).cast("bigint" if field in numbers else "binary"))
     for j in range(max(map(len, steps.values()), default=0)):
         def here(kind: str) -> Column:
             return _one_of(own, [number for number, step in steps.items() if len(step) > j and step[j][1] == kind])
@@ -197,11 +200,17 @@ def decode_registered_frame(
         df = df.withColumn(f"{tmp}_err", F.coalesce(f"{tmp}_err", F.when(is_read, error)))
         size = F.when(is_text, F.greatest(length, F.lit(0))).otherwise(F.lit(0))
         df = df.withColumn(f"{tmp}_pos{j + 1}", F.when(is_read, start + size).otherwise(pos))
-        wanted = _one_of(own, [number for number, step in steps.items() if len(step) > j and step[j][0] == field])
         text = F.substring(F.col(value), F.least(start, F.lit(INT_MAX)).cast("int"), F.least(size, F.lit(INT_MAX)).cast("int"))
-        df = df.withColumn(f"{tmp}_text", F.when(wanted & is_text & F.col(f"{tmp}_err").isNull(), text).otherwise(F.col(f"{tmp}_text")))
+        for i, field in enumerate(fields):
+            having = [number for number, step in steps.items() if len(step) > j and step[j][0] == field]
+            if having:
+                found, is_kind = (length, here("long")) if field in numbers else (text, is_text)
+                taken = _one_of(own, having) & is_kind & F.col(f"{tmp}_err").isNull()
+                df = df.withColumn(f"{tmp}_field{i}", F.when(taken, found).otherwise(F.col(f"{tmp}_field{i}")))
     df = df.withColumn(error_col, F.col(f"{tmp}_err"))
-    df = df.withColumn(field, F.when(F.col(error_col).isNull(), utf8_text(F.col(f"{tmp}_text"))))
+    for i, field in enumerate(fields):
+        found = F.col(f"{tmp}_field{i}")
+        df = df.withColumn(field, F.when(F.col(error_col).isNull(), found if field in numbers else utf8_text(found)))
     return df.drop(*[c for c in df.columns if c.startswith(tmp)])
 
 

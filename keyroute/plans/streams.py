@@ -37,6 +37,7 @@ from keyroute.streaming.tables import (
     start_charge_ledger,
     start_key_snapshot,
     start_landing,
+    typed_rows,
 )
 
 INPUT_FILE = "txn_records.parquet"
@@ -176,3 +177,15 @@ def unanswered_transactions_stream(spark: SparkSession, tables_dir: str) -> Data
     for query in answers.start_watch(stream_topic_files(spark, tables_dir, INPUT_FILE), commits, LEGACY_GROUP, run):
         run_until_caught_up(query)
     return answers.append_unanswered(spark, run)
+
+
+def typed_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land a region's transactions with every field that their schema versions ever had.
+
+    Records that can't be decoded are landed in the same table, behind their reason, and left out here.
+    """
+    run = new_run_dir(spark, "typed_transactions_stream")
+    registry = read_table(spark, tables_dir, "region_schemas")
+    rows = typed_rows(stream_topic_files(spark, tables_dir, REGION_FILE), registry, f"{INPUT_TOPIC}-value")
+    run_until_caught_up(start_landing(rows, f"{run}/table", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/table").where(F.col("decode_error").isNull()).drop("decode_error")

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from keyroute.functions.wire import decode_registered_frame, schema_id, utf8_text
 from keyroute.operators.compaction import compact_topic_snapshot
 from keyroute.operators.decode import CHARGE_TOPIC, output_records
 from keyroute.session import scoped_conf, stream_conf
+from keyroute.sources.registry import subject_layouts
 from keyroute.sources.tables import read_written
-from keyroute.sources.topics import drop_stream_copies
+from keyroute.sources.topics import distinct_records, drop_stream_copies, with_positions
 
 LANDING_COLUMNS = ("src_partition", "src_offset", "key", "value", "ts", "headers")
 _KEYED_SCHEMA = "partition INT, key BINARY, offset BIGINT, value BINARY, timestamp TIMESTAMP"
@@ -81,3 +83,23 @@ def read_charge_quarantine(spark: SparkSession, charges: str) -> DataFrame:
     """Records on the charge topic that can't be decoded: position, reason and time, once each."""
     unreadable = read_written(spark, charges, _CHARGE_SCHEMA).where(F.col("decode_error").isNotNull())
     return unreadable.select("src_partition", "src_offset", "key", "decode_error", "ts").dropDuplicates(["src_partition", "src_offset"])
+
+
+def typed_rows(records: DataFrame, registry: DataFrame, subject: str) -> DataFrame:
+    """Records with a column for every field that any registered version of ``subject`` has.
+
+    ``schema_version`` is the version a record was written with. Fields that its
+    version lacks are null. Records that can't be decoded keep their row, with
+    ``decode_error`` naming the reason. Copies are dropped as in :func:`landing_rows`.
+    """
+    layouts = subject_layouts(registry, subject)
+    own = registry.where(F.col("subject") == subject).select("schema_id", "version")
+    versions = {int(row["schema_id"]): int(row["version"]) for row in own.collect()}
+    # In the order in which the versions brought them in.
+    fields = list(dict.fromkeys(name for number in sorted(layouts, key=versions.get) for name, _ in layouts[number]))
+    placed = with_positions(drop_stream_copies(records) if records.isStreaming else distinct_records(records))
+    framed = placed.select("src_partition", "src_offset", F.col("key").alias("key_bytes"), "value", "ts")
+    decoded = decode_registered_frame(framed, "value", layouts, *fields)
+    by_id = F.create_map(*[F.lit(number) for pair in versions.items() for number in pair])
+    version = F.when(F.col("decode_error").isNull(), F.element_at(by_id, schema_id(F.col("value")))).alias("schema_version")
+    return decoded.select("src_partition", "src_offset", utf8_text(F.col("key_bytes")).alias("key"), version, *fields, "ts", "decode_error")
