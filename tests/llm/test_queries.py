@@ -163,3 +163,28 @@ def test_stages_leave_clashing_columns_alone(spark, texts):
         assert kept.columns == documents.columns
         found = [tuple(r) for r in kept.collect()]
         assert found and set(found) <= set(rows)
+
+
+def test_mixed_sources(spark, tables, texts):
+    got = by_id(queries.mix_document_sources(spark, tables))
+    assert set(got) == set(texts)
+    assert all(0 <= r["probability"] <= 1 for r in got.values()) and {r["kept"] for r in got.values()} == {True, False}
+
+
+def test_nearest_vectors(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(400, 8)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(400, None), (420, [0.0] * 8), (440, [float("nan")] * 8)]
+    spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {}
+    for r in queries.find_nearest_vectors(spark, str(tmp_path)).collect():
+        got[r["query_id"], r["rank"]] = (r["vec_id"], r["score"])
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    hits = 0
+    for query in range(0, 400, 20):
+        found = [got[query, rank] for rank in range(1, 21)]
+        assert all(score == pytest.approx(scores[query, i]) for i, score in found)
+        assert found == sorted(found, key=lambda pair: (-pair[1], pair[0]))
+        best = [i for i in np.argsort(-scores[query]) if i != query][:20]
+        hits += len({i for i, _ in found} & set(best))
+    assert len(got) == 400 and hits >= 0.9 * 400
