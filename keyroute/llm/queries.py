@@ -22,7 +22,7 @@ from keyroute.llm import (
     url_filter,
 )
 from keyroute.llm.tables import stored
-from keyroute.session import new_run_dir
+from keyroute.session import new_run_dir, shared_root
 from keyroute.sources.tables import read_table
 
 # Site rules for crawled pages: (host, path, verdict).
@@ -71,10 +71,13 @@ def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count every document's tokens, and flag those that exceed a context of 2,048."""
+    """Count every document's tokens, and flag those that exceed a context of 2,048.
+
+    Counts stay in the shared folder, so later runs only encode texts that are new to them.
+    """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     sized = documents.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
-    counted = token_counts.count_tokens(sized, tokenizer_file("word_bpe_49k.json"), new_run_dir(spark, "token-counts"))
+    counted = token_counts.count_tokens(sized, tokenizer_file("word_bpe_49k.json"), os.path.join(shared_root(spark), "keyroute", "token-counts"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
 
 

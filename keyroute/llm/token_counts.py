@@ -66,7 +66,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, text: str = "
 
     known = read_cache(spark, cache).where(F.col("tokenizer") == version)
     contents = documents.select(digest.alias("content"), plain.alias("plain")).groupBy("content").agg(F.first("plain").alias("plain"))
-    missing = contents.join(known.select("content"), "content", "left_anti")
+    # An anti-join would be moved below the grouping, and send every copy of a frequent text to one task.
+    met = contents.join(known.select("content", F.lit(True).alias("is_known")), "content", "left")
+    missing = met.where("is_known IS NULL").drop("is_known")
     map_batches(missing, count, CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     counts = read_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import os
 import re
 import zlib
 from collections import Counter
@@ -14,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from keyroute.llm import queries
+from keyroute.session import shared_root
 from tests.llm.test_documents import PATTERN, made_up, words
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
@@ -95,6 +97,10 @@ def test_token_counts_and_shards(spark, tables, texts):
         i: (len((texts[i] or "").encode()), len(own), len(own) > 2048) for i, own in ids.items()
     }
     assert {r["over_limit"] for r in counted.values()} == {True, False}
+    cache = os.path.join(shared_root(spark), "keyroute", "token-counts")
+    stored = spark.read.parquet(cache).count()
+    assert by_id(queries.count_document_tokens(spark, tables)) == counted
+    assert spark.read.parquet(cache).count() == stored
     shards, start = by_id(queries.write_token_shards(spark, tables)), 0
     for i in sorted(texts):
         own = np.array([*ids[i], queries.END_ID], "<u4")
