@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyroute.llm.components import components
-from keyroute.llm.slots import packed, shared_table, slots
+from keyroute.llm.slots import shared_table, slots
 from keyroute.llm.tables import map_batches, stored
 from keyroute.llm.words import hash_shingles, hash_words, smaller_batches
 
@@ -36,6 +36,10 @@ SKETCH_SIZE = 64
 # A quoted passage brings others together in fewer.
 MEETINGS = 8
 
+# Flags that mark wanted documents, by the hash of their id: 8 MB whatever the input.
+_FLAGS = 1 << 26
+
+
 def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, content, sketch): the size of each document's set, a digest of it, and its smallest hashes."""
 
@@ -135,25 +139,32 @@ def _similar(pairs: DataFrame, sets: DataFrame, column: str, similarity: float,
     return map_batches(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other"), compare, "a BIGINT, b BIGINT")
 
 
+def _flagged(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents whose flag is set by one of the ``wanted`` ids: all of those, and few others."""
+    flag = F.pmod(F.xxhash64("doc_id"), F.lit(_FLAGS))
+    flags = wanted.groupBy(F.bitmap_bucket_number(flag).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(flag)).alias("flags"))
+    place = F.bitmap_bit_position(flag)
+    byte = F.conv(F.hex(F.substring("flags", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    placed = documents.where("doc_id is not null").withColumn("block", F.bitmap_bucket_number(flag))
+    return placed.join(F.broadcast(flags), "block").where(F.getbit(byte, (place % 8).cast("int")) == 1).select("doc_id", "text")
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, shingles): the whole packed set of each wanted document.
 
-    A table of flags keeps nearly all other documents from being hashed and
-    moved; the join then drops those that share a flag by chance.
+    The texts of nearly all others stay out of Python; the join then drops
+    those that share a flag by chance.
     """
-    flags = documents.sparkSession.sparkContext.broadcast(shared_table(wanted) > 0)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = packed(batch.column("doc_id").fill_null(0))
-            for part in smaller_batches([batch.filter(pa.array(flags.value[slots(ids)]))], "text"):
-                hashes, bounds = hash_words(part.column("text"))
-                sets = [hash_shingles(hashes[a:b], words).tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-                sizes = [len(hashes) // 8 for hashes in sets]
-                columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingles"])
-
-    found = map_batches(documents.select("doc_id", "text"), shingle, "doc_id BIGINT, n_shingles BIGINT, shingles BINARY")
+        for part in smaller_batches(batches, "text"):
+            hashes, bounds = hash_words(part.column("text"))
+            sets = [hash_shingles(hashes[a:b], words).tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+            sizes = [len(hashes) // 8 for hashes in sets]
+            columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shingles"])
+
+    found = map_batches(_flagged(documents, wanted), shingle, "doc_id BIGINT, n_shingles BIGINT, shingles BINARY")
     return found.join(wanted, "doc_id", "left_semi")
 
 
@@ -219,10 +230,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
         "sketches",
     )
     entries = _inverted_lists(sketches, "sketch", similarity).repartition("value")
-    hubs = entries.groupBy("value").agg(F.count("*").alias("members"), F.min(F.struct("rank", "doc_id", "size")).alias("hub"))
+    # Both sides of the join below read the same columns, so that Spark lists and shuffles the entries once.
+    hubs = entries.groupBy("value").agg(F.count("*").alias("members"), F.min(F.struct("rank", "doc_id", "size", "meetings")).alias("hub"))
     lists = stored(
         entries.join(hubs.where("members > 1"), "value").select(
-            "value", "doc_id", "size", "meetings", "members", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")
+            "value", "doc_id", "size", "rank", "meetings", "members", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")
         ),
         "lists",
     )

@@ -297,3 +297,11 @@ def test_signatures_chain_content_words(spark):
 
 def test_crc_of_ids_matches_zlib(spark):
     assert spark.sql("select crc32(X'01000000')").first()[0] == zlib.crc32(b"\x01\0\0\0")
+
+
+def test_few_other_documents_are_read_again(spark):
+    documents = spark.range(-100_000, 300_000).selectExpr("id AS doc_id", "'a b c' AS text").union(spark.sql("SELECT CAST(NULL AS BIGINT), 'a'"))
+    wanted = documents.where("doc_id % 2 = 0").select("doc_id")
+    flagged = near_duplicates._flagged(documents, wanted)
+    assert flagged.where("doc_id % 2 = 0").count() == 200_000
+    assert flagged.where("doc_id IS NULL OR doc_id % 2 != 0").count() < 2_000
