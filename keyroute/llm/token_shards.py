@@ -52,13 +52,19 @@ def compress(ids: np.ndarray, begins: np.ndarray, base: int, least: int = 16, ga
         found = found[(counts >= least) & (found >= 0)]
         if not len(found):
             break
-        rule = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
-        at = np.flatnonzero(found[rule] == pairs)
+        # Few other pairs share a flag with those found, so that only these are looked up.
+        flags = np.zeros(1 << 20, bool)
+        flags[_flag(found)] = True
+        at = np.flatnonzero(flags[_flag(pairs)])
+        rule = np.minimum(np.searchsorted(found, pairs[at]), len(found) - 1)
+        same = found[rule] == pairs[at]
+        at, rule = at[same], rule[same]
         # Of pairs that overlap in a row, every other one is replaced.
         opens = np.diff(at, prepend=-2) > 1
         order = np.arange(len(at))
-        at = at[(order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0]
-        symbols[at] = base + len(left) + rule[at]
+        chosen = (order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0
+        at = at[chosen]
+        symbols[at] = base + len(left) + rule[chosen]
         a, b = found >> 32, found & 0xFFFFFFFF
         size = np.append(lengths, 1)  # the last for ids
         size = size[np.where(a < base, -1, a - base)] + size[np.where(b < base, -1, b - base)]
@@ -72,6 +78,11 @@ def compress(ids: np.ndarray, begins: np.ndarray, base: int, least: int = 16, ga
     return {"symbols": symbols, "begins": _document_begins(first, begins), "left": left, "right": right, "lengths": lengths}
 
 
+def _flag(pairs: np.ndarray) -> np.ndarray:
+    """One of 1 << 20 flags for each pair."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def _document_begins(first: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """The flags' places, once more for each document without ids."""
     return np.flatnonzero(first)[np.unique(begins, return_inverse=True)[1]]

@@ -2,17 +2,72 @@
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from array import array
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from keyroute.llm.words import distinct_words, spread
 
 _CACHED_WORDS = 1 << 19
 
+# Western European letters, and ASCII punctuation behind them: most words look like this.
+_MARKS = r"[!-/:-@\[-`{-~]"
+_PLAIN_WORD = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARKS}*")
+
+# The steps before the merges that PlainWords knows how to do for such words.
+_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+
+class PlainWords:
+    """Encodes many words of letters, with or without punctuation behind them, in one call of the library.
+
+    Of the steps before a tokenizer's merges, these words only need to be
+    lower-cased and parted where the letters end. Each part's last token is
+    marked as the end of a word, which tells where the next part begins.
+    """
+
+    def __init__(self, library: Tokenizer, suffix: str):
+        self._merges = Tokenizer(library.model)
+        self._merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        tokens = library.get_vocab(with_added_tokens=False)
+        self._closes = np.zeros(max(tokens.values()) + 1, bool)
+        self._closes[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, library: Tokenizer) -> PlainWords | None:
+        """None for tokenizers that may treat such words in another way."""
+        made = json.loads(library.to_str())
+        model, suffix = made["model"], made["model"].get("end_of_word_suffix")
+        steps = [(made["normalizer"] or {}).get("normalizers"), (made["pre_tokenizer"] or {}).get("pretokenizers")]
+        if steps != [_NORMALIZERS, _SPLITTERS] or model["type"] != "BPE" or not suffix or model["dropout"] or model["ignore_merges"]:
+            return None
+        every_byte = all(c in model["vocab"] and c + suffix in model["vocab"] for c in pre_tokenizers.ByteLevel.alphabet())
+        inside = any(_PLAIN_WORD.fullmatch("a" + token["content"]) for token in made["added_tokens"])
+        return cls(library, suffix) if every_byte and not inside else None
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these plain words."""
+        if not words:
+            return []
+        parted = re.sub(f"{_MARKS}+", r" \g<0>", " ".join(words)).lower()
+        ids = np.array(self._merges.encode_batch_fast([parted], add_special_tokens=False)[0].ids, np.uint32)
+        last_part = np.cumsum([1 if word[-1].isalpha() else 2 for word in words]) - 1
+        ends, data = (4 * np.flatnonzero(self._closes[ids])[last_part] + 4).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
 
 class WordTokenizer:
     """A tokenizer that drops white space and never joins what it separates.
@@ -26,6 +81,7 @@ class WordTokenizer:
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
+        self._plain = PlainWords.of(self._library)
         self._cache: dict[int, bytes] = {}  # ids by the word's hash
         self.size = self._library.get_vocab_size(with_added_tokens=True)
 
@@ -33,6 +89,10 @@ class WordTokenizer:
         """All texts' ids in a row, and the range of ids of each text; null counts as empty."""
         known = self._cache
         hashes, missing, of, bounds = distinct_words(texts, known)
+        if self._plain:
+            plain = {word: text for word, text in missing.items() if _PLAIN_WORD.fullmatch(text)}
+            known.update(zip(plain, self._plain.encode(list(plain.values()))))
+            missing = {word: text for word, text in missing.items() if word not in plain}
         for word, encoded in zip(missing, self._library.encode_batch_fast(list(missing.values()), add_special_tokens=False)):
             known[word] = array("I", encoded.ids).tobytes()
         ids = [known[word] for word in hashes]
@@ -46,4 +106,6 @@ class WordTokenizer:
 @cache
 def load_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer in a ``.json`` file, loaded once for each worker process."""
+    # Every core has a task of its own, so the library's threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
