@@ -12,6 +12,9 @@ the totals of restaurants and words are joined to them. Each round seats the
 customers of all pairs anew, given the totals of the round before; the last
 round keeps several seatings and averages them. A pair that occurs once has one
 table in any seating, so only the others take part.
+
+Most pairs occur once. Of those, only sorted 64-bit keys are stored. Tokens and
+keys are shuffled in packed blocks, one for each part of the range of keys.
 """
 
 from __future__ import annotations
@@ -26,8 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from keyroute.llm.tables import map_batches, stored
-from keyroute.llm.words import hash_words, mix, smaller_batches
+from keyroute.llm.tables import map_batches, replaced, shuffle_partitions
+from keyroute.llm.words import hash_words, mix, numbered, smaller_batches
+from keyroute.session import new_run_dir
 
 DISCOUNT, STRENGTH = 0.6, 10.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
@@ -36,9 +40,15 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 10.0
 # four million pairs do, which every task can hold.
 FREQUENT_SHARE = 1 / (1 << 22)
 
+# So many of the most frequent words are known to every task; others meet their chances in a join.
+COMMON_WORDS = 1 << 20
+
 # Stands for the end of a text, which is a token as well, and comes before the first word.
 END = np.uint64(1)
 
+# As the context of a word, stands for all contexts: such pairs count words.
+ANY = np.uint64(0)
+
 _KEY = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,17 +71,22 @@ class Parent(NamedTuple):
 class Model(NamedTuple):
     """What training learns.
 
-    ``pairs`` has ``context``, ``word``, ``customers`` and ``tables``;
+    ``pairs`` has ``context``, ``word``, ``customers`` and ``tables``; those
+    that occur once are counted again whenever it is read. ``repeated`` has
+    the others, and ``once`` packed keys of those that occur once, by ``part``;
     ``contexts`` has ``context``, ``room`` (what its chances are divided by)
     and ``escape`` (the chance that the parent predicts the word); ``words``
     has ``word``, ``total`` count and ``chance`` by the parent.
     """
 
     pairs: DataFrame
+    repeated: DataFrame
+    once: DataFrame
     contexts: DataFrame
     words: DataFrame
     parent: Parent
     total: int
+    parts: int
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,25 +134,96 @@ def _seated(rows: DataFrame, discount: float, seed: int, times: int = 1) -> Data
     return map_batches(rows, seat, StructType(rows.drop("new").schema.fields).add("tables", DoubleType()))
 
 
-def _pairs(documents: DataFrame) -> DataFrame:
-    """(context, word, customers): how often each word follows each other."""
+def _keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mix(words + contexts * _KEY)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then their second bytes and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(blocks: list[bytes], kind: type) -> np.ndarray:
+    """The values of all blocks in a row."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(b, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for b in blocks]])
+
+
+def _parted(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings keys of the same part together, the parts that have any, and where each begins and the last ends."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.min_scalar_type(parts))
+    sizes = np.bincount(part, minlength=parts)
+    used = np.flatnonzero(sizes)
+    return np.argsort(part, kind="stable"), used, np.append(0, np.cumsum(sizes[used]))
+
+
+def _blocks(keys: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each part of the keys, with its values of every column packed."""
+    order, used, bounds = _parted(keys, parts)
+    rows = [pa.array(used, pa.int32())]
+    for values in columns.values():
+        values = values[order]
+        rows.append(pa.array([_packed(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()))
+    return pa.RecordBatch.from_arrays(rows, ["part", *columns])
+
+
+def _distinct(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs in the order of their keys: keys, contexts, words and the sum of their counts."""
+    keys = _keys(words, contexts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sums = np.add.reduceat(counts[order], first) if len(first) else counts
+    return keys[first], contexts[order[first]], words[order[first]], sums
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in smaller_batches(batches, "text", 1 << 24):
-            words, context, _ = tokens(batch.column("text"))
-            order = np.lexsort((words, context))
-            words, context = words[order], context[order]
-            first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (context[1:] != context[:-1])))
-            columns = [pa.array(context[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(np.diff(first, append=len(words)))]
-            yield pa.RecordBatch.from_arrays(columns, ["context", "word", "customers"])
 
-    found = map_batches(documents.select("text"), count, "context BIGINT, word BIGINT, customers BIGINT")
-    return found.groupBy("context", "word").agg(F.sum("customers").alias("customers"))
+def _pairs(documents: DataFrame, parts: int, pack_once: bool) -> DataFrame:
+    """(context, word, customers, part, once): how often each word follows each other, and any.
 
+    With ``pack_once``, pairs that occur once have no rows; each ``part`` has
+    one with their keys packed in ``once``.
+    """
 
-def _totals(pairs: DataFrame, key: str, name: str) -> DataFrame:
-    """For each context or word: its ``customers``, and the ``tables`` of the pairs that occur once."""
-    return stored(pairs.groupBy(key).agg(F.sum("customers").alias("customers"), F.count_if(F.col("customers") == 1).cast("double").alias("tables")), name)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in smaller_batches(batches, "text", 1 << 24):
+            words, contexts, _ = tokens(batch.column("text"))
+            own, _, of = numbered(words)
+            keys, contexts, words, counts = _distinct(contexts, words, np.ones(len(words), np.int64))
+            contexts, words = np.append(contexts, np.full(len(own), ANY)), np.append(words, own)
+            counts = np.append(counts, np.bincount(of, minlength=len(own))).astype(np.uint32)
+            yield _blocks(np.append(keys, _keys(own, ANY)), parts, {"context": contexts, "word": words, "customers": counts})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, blocks = None, ([], [], [])
+        for batch in batches:
+            part = batch.column("part")[0].as_py() if len(batch) else part
+            for block, name in zip(blocks, ("context", "word", "customers")):
+                block += batch.column(name).to_pylist()
+        if part is None:
+            return
+        contexts, words, counts = (_unpacked(block, kind) for block, kind in zip(blocks, (np.uint64, np.uint64, np.uint32)))
+        keys, contexts, words, counts = _distinct(contexts, words, counts.astype(np.int64))
+        rows = (counts > 1) | (contexts == ANY) | (not pack_once)
+        columns = [pa.array(contexts[rows].view(np.int64)), pa.array(words[rows].view(np.int64)), pa.array(counts[rows])]
+        names, count = ["context", "word", "customers", "part", "once"], int(rows.sum())
+        yield pa.RecordBatch.from_arrays([*columns, pa.nulls(count, pa.int32()), pa.nulls(count, pa.binary())], names)
+        if pack_once:
+            # Differences of sorted keys are small, so their highest bytes take no room.
+            once = _packed(np.diff(keys[~rows], prepend=np.uint64(0)))
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 3, pa.array([part], pa.int32()), pa.array([once], pa.binary())], names)
+
+    found = map_batches(documents.select("text"), count, "part INT, context BINARY, word BINARY, customers BINARY")
+    return map_batches(found.repartitionById(parts, F.col("part")), add, "context BIGINT, word BIGINT, customers BIGINT, part INT, once BINARY")
+
+
+def _totals(words: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """For each context or word: its ``customers``, and the ``tables`` of the pairs that occur once.
+
+    Every token is the context of another, so contexts have the same customers as words.
+    """
+    every = words.select(F.col("word").alias(key), "customers", F.col("customers").alias("tables"))
+    rows = every.unionByName(repeated.select(key, F.lit(0).cast("bigint").alias("customers"), (-F.col("customers")).alias("tables")))
+    return rows.groupBy(key).agg(F.sum("customers").alias("customers"), F.sum("tables").cast("double").alias("tables"))
 
 
 def _with_tables(totals: DataFrame, seated: DataFrame, key: str) -> DataFrame:
@@ -146,12 +232,12 @@ def _with_tables(totals: DataFrame, seated: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
 
 
-def _parent(words: DataFrame, seated: DataFrame, before: Parent, seed: int, times: int = 1) -> tuple[DataFrame, Parent]:
+def _parent(words: DataFrame, seated: DataFrame, before: Parent, folder: str, seed: int, times: int = 1) -> tuple[DataFrame, Parent]:
     """(word, total, customers, tables) of the parent for words that occur more than once, and the parent's sums over all words."""
     above = _with_tables(words.where("customers > 1"), seated, "word").select(
         "word", F.col("customers").alias("total"), F.col("tables").alias("sent"), F.round("tables").cast("bigint").alias("customers"), F.lit(before.even()).alias("new")
     )
-    above = stored(_seated(above, PARENT_DISCOUNT, seed, times), "parent")
+    above = replaced(_seated(above, PARENT_DISCOUNT, seed, times), "parent", folder)
     customers, tables, count = above.agg(F.sum("sent"), F.sum("tables"), F.count("*")).first()
     once = before.words - count
     return above.select("word", "total", F.col("sent").alias("customers"), "tables"), Parent((customers or 0) + once, (tables or 0) + once, before.words)
@@ -159,30 +245,38 @@ def _parent(words: DataFrame, seated: DataFrame, before: Parent, seed: int, time
 
 def train(documents: DataFrame, rounds: int = 4, seatings: int = 5) -> Model:
     """Learn from every text in ``documents``."""
-    pairs = stored(_pairs(documents), "pairs")
-    contexts, words = _totals(pairs, "context", "contexts"), _totals(pairs, "word", "words")
+    spark = documents.sparkSession
+    folder, parts = new_run_dir(spark, "llm"), shuffle_partitions(spark)
+    counted = replaced(_pairs(documents, parts, pack_once=True), "counted", folder)
+    is_word = F.col("context") == int(ANY)
+    pairs = counted.where(~is_word).select("context", "word", "customers")
+    every = counted.where(is_word).select("word", "customers")
+    contexts, words = (replaced(_totals(every, pairs, key), f"{key}s", folder) for key in ("context", "word"))
     total, size = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count("*")).first()
     parent = Parent(float(size), float(size), size)
-    seated = pairs.where("customers > 1").withColumn("tables", F.lit(1.0))
+    seated = pairs.withColumn("tables", F.lit(1.0))
     repeated = contexts.where("customers > tables")
     for seed in range(rounds + 1):
         times = seatings if seed == rounds else 1
-        above, parent = _parent(words, seated, parent, 2 * seed)
+        above, parent = _parent(words, seated, parent, folder, 2 * seed)
         rooms = _with_tables(repeated, seated, "context").select("context", (STRENGTH + DISCOUNT * F.col("tables")).alias("room"))
         served = above.select("word", parent.chance(F.col("customers"), F.col("tables")).alias("chance"))
-        weighed = seated.drop("tables").join(rooms, "context").join(served, "word")
+        weighed = seated.drop("tables").join(rooms.hint("shuffle_hash"), "context").join(served.hint("shuffle_hash"), "word")
         weighed = weighed.select("context", "word", "customers", (F.col("room") * F.col("chance")).alias("new"))
-        seated = stored(_seated(weighed, DISCOUNT, 2 * seed + 1, times), "seated")
+        seated = replaced(_seated(weighed, DISCOUNT, 2 * seed + 1, times), f"seated-{seed % 2}", folder)
 
-    above, parent = _parent(words, seated, parent, 2 * rounds + 2, seatings)
+    above, parent = _parent(words, seated, parent, folder, 2 * rounds + 2, seatings)
     one = F.lit(1.0)
     chances = above.select("word", "total", parent.chance(F.col("customers"), F.col("tables")).alias("chance")).union(
         words.where("customers = 1").select("word", "customers", parent.chance(one, one))
     )
     room = STRENGTH + F.col("customers")
     rooms = _with_tables(contexts, seated, "context").select("context", room.alias("room"), ((STRENGTH + DISCOUNT * F.col("tables")) / room).alias("escape"))
-    pairs = pairs.where("customers = 1").withColumn("tables", one).unionByName(seated)
-    return Model(pairs, stored(rooms, "rooms"), stored(chances, "chances"), parent, total)
+    once = _pairs(documents, parts, pack_once=False).where(~is_word & (F.col("customers") == 1)).select("context", "word", "customers", one.alias("tables"))
+    return Model(
+        once.unionByName(seated), seated, counted.where("once is not null").select("part", "once"),
+        replaced(rooms, "rooms", folder), replaced(chances, "chances", folder), parent, total, parts,
+    )
 
 
 def predicted(model: Model, pairs: DataFrame) -> DataFrame:
@@ -208,74 +302,155 @@ def score_texts(documents: DataFrame, training: DataFrame, doc_id: str = "doc_id
     model = train(training.select(F.col(text).alias("text")))
     base = F.log10((F.coalesce("total", F.lit(0)) + 0.1) / F.lit(model.total + 0.1 * (model.parent.words + 1)))
 
-    # Frequent pairs are scored where the text is read; the rest meets the model's pairs in a join.
-    often = predicted(model, model.pairs.where(F.col("customers") >= max(2.0, FREQUENT_SHARE * model.total)))
-    often = often.select("context", "word", base.alias("base"), "score").toPandas()
-    keys = _keys(often["word"].to_numpy(np.int64).view(np.uint64), often["context"].to_numpy(np.int64).view(np.uint64))
+    # Frequent pairs are scored where the text is read; the rest meets the model's pairs, part by part.
+    often = predicted(model, model.repeated.where(F.col("customers") >= FREQUENT_SHARE * model.total))
+    often = often.select("context", "word", base.alias("base"), "score").toArrow()
+    keys = _keys(*(often[name].to_numpy().view(np.uint64) for name in ("word", "context")))
     order = np.argsort(keys)
-    table = (keys[order], often["base"].to_numpy(float)[order], often["score"].to_numpy(float)[order])
-    source = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    parts = _scored_parts(source, documents.sparkSession.sparkContext.broadcast(table))
-
-    # A pair that training hasn't seen is left to the parent; only such rows keep their words.
-    found = parts.join(predicted(model, model.pairs).withColumnRenamed("score", "own"), ["context", "word"], "left")
-    is_open = F.col("n_known").isNull() & F.col("total").isNull()
-    met = stored(
-        found.select(
-            "doc_id", F.when(is_open, F.col("context")).alias("context"), F.when(is_open, F.col("word")).alias("word"), "n_tokens",
-            F.coalesce("n_known", F.lit(1)).alias("n_known"),
-            F.coalesce("base", base).alias("base"), F.coalesce("score", "own").alias("score"),
-        )
-        .groupBy("doc_id", "context", "word")
-        .agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")]),
-        "met",
-    )
+    frequent = (keys[order], often["base"].to_numpy()[order], often["score"].to_numpy()[order])
+    common = _common_words(model).join(model.contexts.withColumnRenamed("context", "word"), "word")
+    common = common.select("word", base.alias("base"), "chance", "room", "escape").toArrow()
+    hashes = common["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    known = (hashes[order], *(common[name].to_numpy()[order] for name in ("base", "chance", "room", "escape")))
+
+    source, spark = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")), documents.sparkSession
+    met = replaced(_met(source, model, spark.sparkContext.broadcast((frequent, known))), "met", new_run_dir(spark, "llm"))
+
+    # Only tokens with a rare word, or after one, still lack their chances.
     unseen = F.lit(model.parent.even() / (PARENT_STRENGTH + model.parent.customers))
-    chance = F.coalesce("escape", F.lit(1.0)) * F.coalesce("chance", unseen)
-    left = met.where("word is not null").select("doc_id", "context", "word", "n_tokens")
-    left = left.join(model.contexts, "context", "left").join(model.words, "word", "left").select(
-        "doc_id", "n_tokens", F.when(F.col("total").isNotNull(), F.col("n_tokens")).otherwise(0).alias("n_known"),
-        (F.col("n_tokens") * base).alias("base"), (F.col("n_tokens") * F.log10(chance)).alias("score"),
+    chance = F.coalesce(F.col("own") / F.col("room"), F.lit(0.0)) + F.coalesce("escape", F.lit(1.0)) * F.coalesce("chance", unseen)
+    left = met.where("word is not null").select("doc_id", "context", "word", "own")
+    left = left.join(model.contexts.hint("shuffle_hash"), "context", "left").select("doc_id", "word", "own", "room", "escape")
+    left = left.join(model.words.hint("shuffle_hash"), "word", "left").select(
+        "doc_id", F.lit(1).cast("bigint").alias("n_tokens"), F.col("total").isNotNull().cast("bigint").alias("n_known"),
+        base.alias("base"), F.log10(chance).alias("score"),
     )
     return (
-        met.where("word is null").drop("context", "word").unionByName(left)
+        met.where("word is null").drop("context", "word", "own").unionByName(left)
         .groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
         .withColumn("train_tokens", F.lit(model.total).cast("bigint"))
     )
 
 
-def _keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return mix(words + contexts * _KEY)
+def _common_words(model: Model) -> DataFrame:
+    """The model's most frequent words, at most COMMON_WORDS, and the end of a text."""
+    sizes = model.words.groupBy("total").count().toPandas().sort_values("total", ascending=False)
+    fitting = sizes["total"][sizes["count"].cumsum() <= COMMON_WORDS]
+    least = int(fitting.min()) if len(fitting) else model.total + 1
+    return model.words.where((F.col("total") >= least) | (F.col("word") == int(END)))
+
+
+def _places(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in the sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return place, table[place] == values
+
 
+def _met(documents: DataFrame, model: Model, tables: Broadcast) -> DataFrame:
+    """Sums of what is known of each text's tokens, and one row for each token that is a rare word or follows one.
 
-def _scored_parts(documents: DataFrame, often: Broadcast) -> DataFrame:
-    """One row for what ``often`` scores of each text, and one for each other token, where ``n_known`` and the scores are null."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, bases, scores = often.value
-        for batch in smaller_batches(batches, "text"):
-            words, context, bounds = tokens(batch.column("text"))
-            text, count = np.repeat(np.arange(len(batch)), np.diff(bounds)), len(batch)
-            own = _keys(words, context)
-            place = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-            found = keys[place] == own if len(keys) else np.zeros(len(own), bool)
-            of, hit, rest = text[found], place[found], np.flatnonzero(~found)
-            total = lambda weights=None: np.bincount(of, weights, count)
-            doc_ids = batch.column("doc_id")
-            # The texts' own rows get numbers of their own as words, to spread over the join's partitions.
-            spread = mix(np.arange(count, dtype=np.uint64) + (own.sum() if len(own) else np.uint64(0)))
-            whole = lambda values: pa.concat_arrays([pa.array(values), pa.nulls(len(rest), pa.array(values).type)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([doc_ids, doc_ids.take(pa.array(text[rest]))]),
-                    pa.array(np.concatenate([spread, context[rest]]).view(np.int64)),
-                    pa.array(np.concatenate([spread, words[rest]]).view(np.int64)),
-                    pa.array(np.concatenate([total(), np.ones(len(rest), np.int64)])),
-                    whole(total()), whole(total(bases[hit])), whole(total(scores[hit])),
-                ],
-                ["doc_id", "context", "word", "n_tokens", "n_known", "base", "score"],
-            )
-
-    schema = "doc_id BIGINT, context BIGINT, word BIGINT, n_tokens BIGINT, n_known BIGINT, base DOUBLE, score DOUBLE"
-    return map_batches(documents, score, schema)
+    Such a row has ``context``, ``word`` and ``own``, what the pair weighs in
+    the context's restaurant.
+    """
+    parts = model.parts
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (pairs, bases, scores), (hashes, word_bases, *_) = tables.value
+        names = ["part", "doc_ids", "sizes", "context", "word", "sums"]
+        for batch in smaller_batches(batches, "text", 1 << 23):
+            words, contexts, bounds = tokens(batch.column("text"))
+            text, doc_ids = np.repeat(np.arange(len(batch)), np.diff(bounds)), batch.column("doc_id")
+            keys = _keys(words, contexts)
+            place, often = _places(pairs, keys)
+            # Common words go by their number, which is small, others by their hash.
+            distinct, _, of = numbered(words)
+            number, common = _places(hashes, distinct)
+            codes = np.where(common, number.astype(np.uint64), distinct)[of]
+            # The last token is an end, as is what comes before the first.
+            before, common = np.roll(codes, 1), common[of]
+            based = np.flatnonzero(~often & common & np.roll(common, 1))
+            often, rest = np.flatnonzero(often), np.flatnonzero(~often)
+            total = lambda of_often, of_based: np.bincount(text[often], of_often, len(batch)) + np.bincount(text[based], of_based, len(batch))
+            sums = [total(np.ones(len(often)), np.ones(len(based))), total(bases[place[often]], word_bases[codes[based].astype(np.int64)])]
+            sums = _packed(np.concatenate([*sums, total(scores[place[often]], np.zeros(len(based)))]))
+            whole = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), doc_ids)
+            part = pa.array([int(keys.sum() % np.uint64(parts))], pa.int32())
+            yield pa.RecordBatch.from_arrays([part, whole, *[pa.nulls(1, pa.binary())] * 3, pa.array([sums], pa.binary())], names)
+
+            order, used, bounds = _parted(keys[rest], parts)
+            rest = rest[order]
+            # In each part, tokens of the same text are neighbours.
+            begins = np.diff(text[rest], prepend=-1) != 0
+            begins[bounds[:-1]] = True
+            begins = np.flatnonzero(begins)
+            lists = np.searchsorted(begins, bounds)
+            packed = lambda values, cuts: pa.array([_packed(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+            columns = [
+                pa.array(used, pa.int32()), pa.ListArray.from_arrays(pa.array(lists, pa.int32()), doc_ids.take(pa.array(text[rest[begins]]))),
+                packed(np.diff(begins, append=len(rest)).astype(np.uint32), lists), packed(before[rest], bounds), packed(codes[rest], bounds),
+            ]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(used), pa.binary())], names)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, customers, seated = (batch.column(name).to_numpy() for name in ("context", "word", "customers", "tables"))
+            keys = _keys(word.view(np.uint64), context.view(np.uint64))
+            yield _blocks(keys, parts, {"keys": keys, "own": customers - DISCOUNT * seated})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, (hashes, _, chance, room, escape) = tables.value
+        doc_ids, blocks = [pa.array([], pa.int64())], {name: [] for name in ("sizes", "context", "word", "keys", "own", "once")}
+        for batch in batches:
+            for name, block in blocks.items():
+                block += batch.column(name).drop_null().to_pylist()
+            doc_ids.append(batch.filter(batch.column("sizes").is_valid()).column("doc_ids").flatten())
+            known = batch.filter(batch.column("sums").is_valid())
+            for ids, sums in zip(known.column("doc_ids"), known.column("sums").to_pylist()):
+                count, base, score = _unpacked([sums], np.float64).reshape(3, -1)
+                yield _found(ids.values, n_tokens=count.astype(np.int64), n_known=count.astype(np.int64), base=base, score=score)
+
+        sizes, before, codes = _unpacked(blocks["sizes"], np.uint32), _unpacked(blocks["context"], np.uint64), _unpacked(blocks["word"], np.uint64)
+        if not len(sizes):
+            return
+        text, doc_ids = np.repeat(np.arange(len(sizes)), sizes), pa.concat_arrays(doc_ids)
+        contexts, words = before.copy(), codes.copy()
+        for values in (contexts, words):
+            common = values < len(hashes)
+            values[common] = hashes[values[common].astype(np.int64)]
+        keys, own = _keys(words, contexts), np.zeros(len(words))
+        repeated = _unpacked(blocks["keys"], np.uint64)
+        order = np.argsort(repeated)
+        place, found = _places(repeated[order], keys)
+        own[found] = _unpacked(blocks["own"], np.float64)[order][place[found]]
+        for once in blocks["once"]:
+            own[_places(np.cumsum(_unpacked([once], np.uint64)), keys)[1]] = 1 - DISCOUNT
+
+        common = (before < len(hashes)) & (codes < len(hashes))
+        c, w = before[common].astype(np.int64), codes[common].astype(np.int64)
+        score = np.bincount(text[common], np.log10(own[common] / room[c] + escape[c] * chance[w]), len(sizes))
+        none = np.zeros(len(sizes), np.int64)
+        yield _found(doc_ids, n_tokens=none, n_known=none, base=none.astype(float), score=score)
+        rare = np.flatnonzero(~common)
+        yield _found(doc_ids.take(pa.array(text[rare])), context=contexts[rare].view(np.int64), word=words[rare].view(np.int64), own=own[rare])
+
+    read_texts = map_batches(documents, read, "part INT, doc_ids ARRAY<BIGINT>, sizes BINARY, context BINARY, word BINARY, sums BINARY")
+    weighed = map_batches(model.repeated, weigh, "part INT, keys BINARY, own BINARY")
+    rows = read_texts.unionByName(weighed, allowMissingColumns=True).unionByName(model.once, allowMissingColumns=True)
+    schema = "doc_id BIGINT, " + ", ".join(f"{name} {'DOUBLE' if kind == pa.float64() else 'BIGINT'}" for name, kind in _FOUND.items())
+    return map_batches(rows.repartitionById(parts, F.col("part")), meet, schema)
+
+
+_FOUND = {
+    "context": pa.int64(), "word": pa.int64(), "own": pa.float64(),
+    "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64(),
+}
+
+
+def _found(doc_ids: pa.Array, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_met``, whose other columns are null."""
+    values = [pa.array(columns[name], kind) if name in columns else pa.nulls(len(doc_ids), kind) for name, kind in _FOUND.items()]
+    return pa.RecordBatch.from_arrays([doc_ids, *values], ["doc_id", *_FOUND])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import keyroute
-from keyroute.session import new_run_dir
+from keyroute.session import new_run_dir, scoped_conf
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -29,6 +29,17 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replaced(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Like ``stored``, in place of the table that the same run wrote before under this ``name`` of its own ``folder``.
+
+    What was shuffled on the way is removed from disk at once.
+    """
+    path, spark = os.path.join(folder, name), rows.sparkSession
+    with scoped_conf(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def without(rows: DataFrame, *names: str) -> DataFrame:
     """``rows`` without columns called ``names``, which a result is about to add."""
     taken = {name.lower() for name in names}

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pytest
 import corpus_pipeline
 from keyroute.llm import byte_bpe, chat_roles, language_model, near_duplicates, quality_rules, source_mixing, spot_signatures
 from keyroute.llm import token_counts, token_shards, tokenizer, url_filter
+from keyroute.session import shared_root
 
 TEXTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_words STRING"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -277,6 +279,18 @@ def test_every_word_predicts_its_followers(spark):
     assert model.words.agg({"chance": "sum"}).first()[0] + unseen == pytest.approx(1)
 
 
+def test_language_model_stores_little_of_pairs_that_occur_once(spark):
+    # Made-up texts of invented words, in which hardly any pair of words occurs twice.
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(500))) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    root = Path(shared_root(spark).removeprefix("file:"))
+    stored = lambda: sum(p.stat().st_size for p in root.rglob("*.parquet") if p.is_file())
+    before = stored()
+    assert language_model.score_texts(documents, documents).count() == 400
+    assert stored() - before < 12 * 400 * 500
+
+
 def test_fingerprints_survive_edits(documents, none):
     source = sorted(documents.collect(), key=lambda r: -r["doc_id"])
     got = {r["doc_id"]: r for r in spot_signatures.fingerprint_edits(documents).collect()}
