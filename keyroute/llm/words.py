@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-_SPACES = [9, 10, 11, 12, 13, 32]
+SPACES = [9, 10, 11, 12, 13, 32]
 
 # What each byte adds to the hash of its run, and to that of its word: there
 # white space adds nothing, and A-Z count as a-z.
 _PLAIN = np.arange(1, 257, dtype=np.uint64)
 _CASED = _PLAIN.copy()
-_CASED[_SPACES] = 0
+_CASED[SPACES] = 0
 _VALUE = _CASED.copy()
 _VALUE[65:91] += np.uint64(32)
 
@@ -80,6 +80,11 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_runs(data, starts, _VALUE), bounds
 
 
+def hash_written(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word that begins at one of ``starts``, as written; white space behind it adds nothing."""
+    return hash_runs(data, starts, _CASED)
+
+
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, where each appears first, and each value's number among them."""
     coded = pa.array(values).dictionary_encode()
@@ -88,21 +93,6 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.asarray(coded.dictionary), first, number
 
 
-def distinct_words(texts: pa.Array, known: Container[int]) -> tuple[list[int], dict[int, str], np.ndarray, np.ndarray]:
-    """The hashes of the distinct words as written, and the words whose hash isn't ``known``.
-
-    Also returns the number of each word of the texts among the distinct ones,
-    and the range of words of each text.
-    """
-    data, ends = text_bytes(texts)
-    starts, bounds = word_starts(data, ends)
-    found, first, of = numbered(hash_runs(data, starts, _CASED))
-    raw, stops, hashes = data.tobytes(), np.append(starts[1:], len(data)), found.tolist()
-    new = np.flatnonzero([h not in known for h in hashes])
-    spans = zip(found[new].tolist(), starts[first[new]].tolist(), stops[first[new]].tolist())
-    return hashes, {h: raw[a:b].rstrip(bytes(_SPACES)).decode() for h, a, b in spans}, of, bounds
-
-
 def spread(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Of lists that lie in ``values`` in a row, with these ``lengths``, the ``chosen`` ones in a row."""
     begins, wanted = np.cumsum(lengths) - lengths, lengths[chosen]
