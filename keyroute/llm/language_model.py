@@ -140,7 +140,7 @@ def _keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 
 def _packed(values: np.ndarray) -> bytes:
     """The first bytes of all values, then their second bytes and so on, which compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def _unpacked(blocks: list[bytes], kind: type) -> np.ndarray:
@@ -272,11 +272,12 @@ def train(documents: DataFrame, rounds: int = 4, seatings: int = 5) -> Model:
     )
     room = STRENGTH + F.col("customers")
     rooms = _with_tables(contexts, seated, "context").select("context", room.alias("room"), ((STRENGTH + DISCOUNT * F.col("tables")) / room).alias("escape"))
+    # What the model keeps takes the places of tables that only training needs, so that these don't stay on disk.
+    rooms = replaced(rooms, f"seated-{(rounds + 1) % 2}", folder)
+    packed = replaced(counted.where("once is not null").select("part", "once"), "contexts", folder)
+    chances = replaced(chances, "counted", folder)
     once = _pairs(documents, parts, pack_once=False).where(~is_word & (F.col("customers") == 1)).select("context", "word", "customers", one.alias("tables"))
-    return Model(
-        once.unionByName(seated), seated, counted.where("once is not null").select("part", "once"),
-        replaced(rooms, "rooms", folder), replaced(chances, "chances", folder), parent, total, parts,
-    )
+    return Model(once.unionByName(seated), seated, packed, rooms, chances, parent, total, parts)
 
 
 def predicted(model: Model, pairs: DataFrame) -> DataFrame:
@@ -343,13 +344,21 @@ def _common_words(model: Model) -> DataFrame:
 
 
 def _places(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value is in the sorted table, and whether it is there."""
+    """Where each value is in the sorted table, and whether it is there; much faster for sorted values."""
     if not len(table):
         return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
     place = np.minimum(np.searchsorted(table, values), len(table) - 1)
     return place, table[place] == values
 
 
+def _places_sorting(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_places``, for many values in any order."""
+    order = np.argsort(values)
+    place, found = np.empty(len(values), np.int64), np.empty(len(values), bool)
+    place[order], found[order] = _places(table, values[order])
+    return place, found
+
+
 def _met(documents: DataFrame, model: Model, tables: Broadcast) -> DataFrame:
     """Sums of what is known of each text's tokens, and one row for each token that is a rare word or follows one.
 
@@ -365,10 +374,10 @@ def _met(documents: DataFrame, model: Model, tables: Broadcast) -> DataFrame:
             words, contexts, bounds = tokens(batch.column("text"))
             text, doc_ids = np.repeat(np.arange(len(batch)), np.diff(bounds)), batch.column("doc_id")
             keys = _keys(words, contexts)
-            place, often = _places(pairs, keys)
+            place, often = _places_sorting(pairs, keys)
             # Common words go by their number, which is small, others by their hash.
             distinct, _, of = numbered(words)
-            number, common = _places(hashes, distinct)
+            number, common = _places_sorting(hashes, distinct)
             codes = np.where(common, number.astype(np.uint64), distinct)[of]
             # The last token is an end, as is what comes before the first.
             before, common = np.roll(codes, 1), common[of]
@@ -422,12 +431,14 @@ def _met(documents: DataFrame, model: Model, tables: Broadcast) -> DataFrame:
             common = values < len(hashes)
             values[common] = hashes[values[common].astype(np.int64)]
         keys, own = _keys(words, contexts), np.zeros(len(words))
+        in_order = np.argsort(keys)
+        keys = keys[in_order]
         repeated = _unpacked(blocks["keys"], np.uint64)
         order = np.argsort(repeated)
         place, found = _places(repeated[order], keys)
-        own[found] = _unpacked(blocks["own"], np.float64)[order][place[found]]
+        own[in_order[found]] = _unpacked(blocks["own"], np.float64)[order][place[found]]
         for once in blocks["once"]:
-            own[_places(np.cumsum(_unpacked([once], np.uint64)), keys)[1]] = 1 - DISCOUNT
+            own[in_order[_places(np.cumsum(_unpacked([once], np.uint64)), keys)[1]]] = 1 - DISCOUNT
 
         common = (before < len(hashes)) & (codes < len(hashes))
         c, w = before[common].astype(np.int64), codes[common].astype(np.int64)

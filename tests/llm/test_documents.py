@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -291,6 +292,17 @@ def test_language_model_stores_little_of_pairs_that_occur_once(spark):
     assert stored() - before < 12 * 400 * 500
 
 
+def test_tables_that_only_training_needs_leave_the_disk(spark):
+    documents = spark.createDataFrame([(i, f"a b c{i % 7} a b d{i % 5}") for i in range(50)], "doc_id LONG, text STRING")
+    root = Path(shared_root(spark).removeprefix("file:"))
+    stored = lambda: {p for p in root.rglob("*.parquet") if p.is_file()}
+    before = stored()
+    model = language_model.train(documents)
+    of_pairs = {p.parent for p in stored() - before if {"context", "word"} <= set(pq.read_schema(p).names)}
+    assert len(of_pairs) == 1
+    assert model.repeated.count() > 0
+
+
 def test_fingerprints_survive_edits(documents, none):
     source = sorted(documents.collect(), key=lambda r: -r["doc_id"])
     got = {r["doc_id"]: r for r in spot_signatures.fingerprint_edits(documents).collect()}
